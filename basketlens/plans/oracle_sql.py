@@ -5,6 +5,8 @@ as views under their own names. Tests compare each job with its SQL.
 
 from __future__ import annotations
 
+# NaN is tested through its text form: a NaN comparison can be answered
+# from Parquet statistics otherwise.
 # Clean sale lines: re-delivered copies dropped (only the earliest
 # loaded_at of rows equal in the eight sale columns counts), then the
 # customer, cancellation, quantity and price rules.
@@ -16,21 +18,23 @@ flagged AS (
                                           invoice_date, price, customer_id, country) AS first_load
     FROM invoice_lines
 ),
-clean AS (
+kept AS (
     SELECT invoice AS invoice_no, stock_code, description, quantity,
         CASE WHEN invoice_date LIKE '%/%' THEN strptime(invoice_date, '%m/%d/%Y %H:%M')
              ELSE strptime(invoice_date, '%Y-%m-%d %H:%M:%S') END AS invoice_ts,
         price AS unit_price,
         quantity * price AS revenue,
         CAST(cid_dec AS BIGINT) AS customer_id,
-        country, loaded_at, source_file,
-        CAST(quantity AS DECIMAL(20,0)) * CAST(price AS DECIMAL(18,4)) AS revenue_exact
+        country, loaded_at, source_file
     FROM flagged
     WHERE loaded_at = first_load
       AND cid_dec IS NOT NULL AND cid_dec = floor(cid_dec)
       AND NOT starts_with(invoice, 'C')
       AND quantity > 0
-      AND price IS NOT NULL AND NOT isnan(price) AND price > 0
+      AND price IS NOT NULL AND CAST(price AS VARCHAR) <> 'nan' AND price > 0
+),
+clean AS (
+    SELECT *, CAST(quantity AS DECIMAL(20,0)) * CAST(unit_price AS DECIMAL(18,4)) AS revenue_exact FROM kept
 )"""
 
 CLEAN_TRANSACTIONS = f"""
@@ -73,7 +77,7 @@ rules AS (
         (cid_dec IS NULL OR cid_dec <> floor(cid_dec)) AS missing_customer,
         starts_with(invoice, 'C') AS cancelled,
         quantity <= 0 AS non_positive_quantity,
-        (price IS NULL OR isnan(price) OR price <= 0) AS bad_price
+        (price IS NULL OR CAST(price AS VARCHAR) = 'nan' OR price <= 0) AS bad_price
     FROM flagged
 ),
 reasons AS (
@@ -386,12 +390,12 @@ legacy AS (
     SELECT invoice_no, stock_code, description, quantity,
         strptime(invoice_date, '%m/%d/%Y %H:%M') AS invoice_ts,
         unit_price, quantity * unit_price AS revenue,
-        CASE WHEN NOT isnan(customer_id) AND customer_id = floor(customer_id) THEN CAST(customer_id AS BIGINT) END AS customer_id,
+        CASE WHEN CAST(customer_id AS VARCHAR) <> 'nan' AND customer_id = floor(customer_id) THEN CAST(customer_id AS BIGINT) END AS customer_id,
         country, CAST(NULL AS TIMESTAMP) AS loaded_at, CAST(NULL AS VARCHAR) AS source_file, 'legacy' AS source
     FROM legacy_invoice_lines
-    WHERE customer_id IS NOT NULL AND NOT isnan(customer_id) AND customer_id = floor(customer_id)
+    WHERE customer_id IS NOT NULL AND CAST(customer_id AS VARCHAR) <> 'nan' AND customer_id = floor(customer_id)
       AND NOT starts_with(invoice_no, 'C') AND quantity > 0
-      AND unit_price IS NOT NULL AND NOT isnan(unit_price) AND unit_price > 0
+      AND unit_price IS NOT NULL AND CAST(unit_price AS VARCHAR) <> 'nan' AND unit_price > 0
 )
 SELECT invoice_no, stock_code, description, quantity, invoice_ts, unit_price, revenue, customer_id, country,
        loaded_at, source_file, 'current' AS source FROM clean
