@@ -127,6 +127,12 @@ def approx_rfm_describe(spark: SparkSession, base_dir: str) -> DataFrame:
     return rfm.approx_rfm_describe(rfm.rfm_table(clean))
 
 
+def approx_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    clean = _clean_fixed(spark, base_dir)
+    values = reliable_checkpoint(rfm.rfm_table(clean))
+    return rfm.approx_rfm_scores(values)
+
+
 def standardize_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
     _, _, scores = _scores(spark, base_dir)
     return rfm.standardize_rfm(scores)
@@ -262,6 +268,19 @@ def churn_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return result["comparison"]
 
 
+def end_to_end_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The scheduled refresh, writing every table under a new folder of the
+    session's checkpoint area; returns the manifest of written tables."""
+    import os
+    import uuid
+
+    from basketlens.plans.refresh import end_to_end_refresh as refresh
+    from basketlens.session import checkpoint_dir
+
+    out = os.path.join(checkpoint_dir(spark), f"refresh-{uuid.uuid4().hex}")
+    return refresh(spark, base_dir, out)
+
+
 # --- segmentation -----------------------------------------------------------------
 
 
