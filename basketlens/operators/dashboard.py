@@ -240,6 +240,29 @@ def segment_box_stats(mart: DataFrame, whisker: float = 1.5) -> DataFrame:
     )
 
 
+def revenue_outliers(mart: DataFrame, whisker: float = 1.5) -> DataFrame:
+    """Customers whose monetary value lies outside their segment's box-plot
+    whiskers, with the fences they fall outside of."""
+    stats = segment_box_stats(mart, whisker).select(
+        "segment_label",
+        (F.col("q1") - whisker * (F.col("q3") - F.col("q1"))).alias("lower_fence"),
+        (F.col("q3") + whisker * (F.col("q3") - F.col("q1"))).alias("upper_fence"),
+    )
+    # One row per label, so the fence table is as small as the label list.
+    return (
+        mart.join(F.broadcast(stats), "segment_label")
+        .filter((F.col("monetary") < F.col("lower_fence")) | (F.col("monetary") > F.col("upper_fence")))
+        .select(
+            "customer_id",
+            "segment_label",
+            "monetary",
+            "lower_fence",
+            "upper_fence",
+            F.when(F.col("monetary") > F.col("upper_fence"), F.lit("high")).otherwise(F.lit("low")).alias("side"),
+        )
+    )
+
+
 def at_risk_by_country(mart: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Per (country, label), nulls forming their own groups: customers,
     at-risk customers, their revenue and the at-risk percent."""

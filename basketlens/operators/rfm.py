@@ -120,15 +120,17 @@ def rfm_scores(
     bins: int = 5,
     keep_exact: bool = False,
     checkpoint: bool = True,
+    best_is_high: bool = False,
 ) -> DataFrame:
     """The customer RFM table: recency, frequency, monetary, the three
-    quintile scores (1 best) and their total."""
+    quintile scores (1 best, or 5 best with ``best_is_high``) and their
+    total."""
     rfm = rfm_table(clean, reference_ts)
     if checkpoint:
         rfm = reliable_checkpoint(rfm)
     n = rfm.count()
     ranks = rfm_ranks(rfm, n)
-    scored = scores_from_ranks(rfm.join(ranks, "customer_id"), n, bins)
+    scored = scores_from_ranks(rfm.join(ranks, "customer_id"), n, bins, best_is_high)
     cols = [
         "customer_id",
         "recency",

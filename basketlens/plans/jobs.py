@@ -407,6 +407,10 @@ def segment_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.segment_box_stats(mart_table(spark, base_dir))
 
 
+def revenue_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.revenue_outliers(mart_table(spark, base_dir))
+
+
 def at_risk_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.at_risk_by_country(mart_table(spark, base_dir), RISK_THRESHOLD)
 
@@ -434,6 +438,10 @@ def roc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.roc_curve(scored_table(spark, base_dir))
 
 
+def precision_recall_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.precision_recall_curve(scored_table(spark, base_dir))
+
+
 def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.confusion_matrix(scored_table(spark, base_dir))
 

@@ -489,6 +489,18 @@ FROM f JOIN dashboard_customers d ON d.segment_label = f.segment_label
 GROUP BY f.segment_label, f.customers, f.q1, f.median, f.q3
 """
 
+REVENUE_OUTLIERS = """
+WITH q AS (
+    SELECT segment_label, quantile_cont(monetary, 0.25) AS q1, quantile_cont(monetary, 0.75) AS q3
+    FROM dashboard_customers WHERE segment_label IS NOT NULL GROUP BY segment_label
+),
+f AS (SELECT segment_label, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q)
+SELECT d.customer_id, d.segment_label, d.monetary, f.lower_fence, f.upper_fence,
+    CASE WHEN d.monetary > f.upper_fence THEN 'high' ELSE 'low' END AS side
+FROM dashboard_customers d JOIN f ON d.segment_label = f.segment_label
+WHERE d.monetary < f.lower_fence OR d.monetary > f.upper_fence
+"""
+
 AT_RISK_BY_COUNTRY = """
 SELECT country, segment_label, count(*) AS customers,
     count(*) FILTER (WHERE churn_probability > 0.5) AS at_risk_customers,
@@ -560,6 +572,12 @@ FROM steps
 UNION ALL SELECT DISTINCT model, CAST(NULL AS DOUBLE), 0.0, 0.0 FROM holdout_scores
 """
 
+PRECISION_RECALL_CURVE = f"""
+WITH {AVERAGE_PRECISION_CTE}
+SELECT model, t AS threshold, tp * 1.0 / pp AS precision, CASE WHEN P > 0 THEN tp * 1.0 / P END AS recall
+FROM steps
+"""
+
 CONFUSION_MATRIX = """
 WITH models AS (SELECT DISTINCT model FROM holdout_scores),
 cells AS (SELECT model, a.actual, p.predicted FROM models, (VALUES (0), (1)) a(actual), (VALUES (0), (1)) p(predicted))
@@ -668,6 +686,8 @@ def oracle_queries() -> dict[str, str]:
         "average_precision": AVERAGE_PRECISION,
         "roc_curve": ROC_CURVE,
         "confusion_matrix": CONFUSION_MATRIX,
+        "precision_recall_curve": PRECISION_RECALL_CURVE,
+        "revenue_outliers": REVENUE_OUTLIERS,
         "classification_report": CLASSIFICATION_REPORT,
         "model_leaderboard": MODEL_LEADERBOARD,
         "top_features": TOP_FEATURES,
