@@ -182,9 +182,67 @@ def run_until_caught_up(spark: SparkSession, landing_dir: str, root: str, checkp
 
 # --- current state of the kept tables ---------------------------------------------
 
+# How each merge-on-read table folds its parts: grain and per-column merge.
+_PART_MERGE = {
+    INVOICE_PARTS: (
+        ("invoice_no",),
+        {"customer_id": F.min, "invoice_ts": F.min, "lines": F.sum, "items": F.sum, "revenue": F.sum, "last_loaded_at": F.max},
+    ),
+    DAILY_PARTS: (("sale_date", "country", "invoice_no", "customer_id"), {"revenue": F.sum, "lines": F.sum}),
+    ACTIVITY_PARTS: (
+        ("customer_id", "invoice_no"),
+        {"first_ts": F.min, "last_ts": F.max, "revenue": F.sum, "lines": F.sum},
+    ),
+}
+
+
+def _base_dir(path: str) -> str:
+    return path + "_base"
+
+
+def _latest_base(path: str) -> int | None:
+    """Batch id of the newest committed compaction of ``path``."""
+    base = _base_dir(path)
+    if not os.path.isdir(base):
+        return None
+    done = [int(n[len("_done_"):]) for n in os.listdir(base) if n.startswith("_done_")]
+    return max(done) if done else None
+
+
+def _fold(df: DataFrame, table: str) -> DataFrame:
+    keys, merges = _PART_MERGE[table]
+    return df.groupBy(*keys).agg(*[fn(c).alias(c) for c, fn in merges.items()])
+
 
 def _committed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """Current parts of a merge-on-read table: the newest compacted base
+    plus the batch parts written after it."""
+    parts = spark.read.parquet(path)
+    upto = _latest_base(path)
+    if upto is None:
+        return parts
+    base = spark.read.parquet(os.path.join(_base_dir(path), f"v={upto}"))
+    newer = parts.filter(F.col("batch_id") > upto).drop("batch_id")
+    return base.unionByName(newer).withColumn("batch_id", F.lit(upto).cast("bigint"))
+
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Fold every batch part written so far into a new base of each
+    merge-on-read table, so reads stay proportional to the table, not to
+    the number of batches. A base counts only once its marker is written,
+    so a compaction that stops half-way changes nothing; parts are kept."""
+    paths = _paths(root)
+    for table in _PART_MERGE:
+        path = paths[table]
+        if not os.path.isdir(path):
+            continue
+        upto = spark.read.parquet(path).agg(F.max("batch_id").alias("m")).first()["m"]
+        if upto is None or upto == _latest_base(path):
+            continue
+        current = _committed(spark, path).filter(F.col("batch_id") <= upto).drop("batch_id")
+        _fold(current, table).write.mode("overwrite").parquet(os.path.join(_base_dir(path), f"v={upto}"))
+        with open(os.path.join(_base_dir(path), f"_done_{upto}"), "w") as marker:
+            marker.write(str(upto))
 
 
 def clean_lines_table(spark: SparkSession, root: str) -> DataFrame:
