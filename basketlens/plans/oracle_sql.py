@@ -644,6 +644,173 @@ SELECT model, CAST(rank AS INTEGER) AS rank, feature, importance FROM (
 """
 
 
+def _seeded_key(column: str, salt: str, seed: int = 42) -> str:
+    """SQL for the seeded order key: the first 15 hex digits of
+    md5('<salt>:<seed>:<id>') as a number."""
+    return f"('0x' || substr(md5('{salt}:{seed}:' || CAST({column} AS VARCHAR)), 1, 15))::BIGINT"
+
+
+def _scored_cte(prefix: str, lines: str, ref: str) -> str:
+    """RFM scores of the customers in ``lines`` against the time in ``ref``."""
+    return f"""
+{prefix}_rfm AS (
+    SELECT customer_id,
+        CAST(floor((epoch_us((SELECT r FROM {ref})) - epoch_us(max(invoice_ts))) / 86400000000.0) AS BIGINT) AS recency,
+        count(DISTINCT invoice_no) AS frequency,
+        sum(revenue_exact) AS monetary_exact
+    FROM {lines} GROUP BY customer_id
+),
+{prefix}_ranked AS (
+    SELECT *,
+        row_number() OVER (ORDER BY recency, customer_id) AS rr,
+        row_number() OVER (ORDER BY frequency DESC, customer_id) AS fr,
+        row_number() OVER (ORDER BY monetary_exact DESC, customer_id) AS mr,
+        count(*) OVER () AS n
+    FROM {prefix}_rfm
+),
+{prefix}_scored AS (
+    SELECT customer_id,
+        CASE WHEN n <= 1 THEN 3 ELSE greatest(1, (5 * (rr - 1) + n - 2) // (n - 1))
+            + greatest(1, (5 * (fr - 1) + n - 2) // (n - 1)) + greatest(1, (5 * (mr - 1) + n - 2) // (n - 1)) END AS total
+    FROM {prefix}_ranked
+)"""
+
+
+RFM_SEGMENT_MIGRATION = f"""
+WITH {CLEAN_LINES_CTE},
+ref AS (SELECT max(invoice_ts) + INTERVAL 1 DAY AS r FROM clean),
+ref_before AS (SELECT (SELECT r FROM ref) - INTERVAL 182 DAY AS r),
+lines_before AS (SELECT * FROM clean WHERE invoice_ts < (SELECT r FROM ref_before)),
+{_scored_cte("a", "clean", "ref")},
+{_scored_cte("b", "lines_before", "ref_before")}
+SELECT CAST(b.total AS INTEGER) AS score_before, CAST(a.total AS INTEGER) AS score_after, count(*) AS customers
+FROM a_scored a LEFT JOIN b_scored b USING (customer_id)
+GROUP BY 1, 2
+"""
+
+CHURN_FEATURE_MATRIX = f"""
+WITH {CHURN_FEATURES_CTE}
+SELECT customer_id,
+    [coalesce(CAST(total_orders AS DOUBLE), 0), coalesce(total_revenue, 0), coalesce(CAST(total_items AS DOUBLE), 0),
+     coalesce(CAST(unique_products AS DOUBLE), 0), coalesce(avg_unit_price, 0), coalesce(avg_order_value, 0),
+     coalesce(avg_basket_size, 0), coalesce(CAST(tenure_days AS DOUBLE), 0), coalesce(CAST(recency_days AS DOUBLE), 0),
+     coalesce(orders_per_month, 0), coalesce(weekend_ratio, 0), coalesce(recent_revenue, 0), coalesce(prior_revenue, 0),
+     coalesce(revenue_trend, 0), coalesce(CAST(recency_score AS DOUBLE), 0), coalesce(CAST(frequency_score AS DOUBLE), 0),
+     coalesce(CAST(monetary_score AS DOUBLE), 0), coalesce(CAST(rfm_score AS DOUBLE), 0)] AS features,
+    [coalesce(CAST(total_orders AS DOUBLE), 0), coalesce(total_revenue, 0), coalesce(CAST(total_items AS DOUBLE), 0),
+     coalesce(CAST(unique_products AS DOUBLE), 0), coalesce(avg_unit_price, 0), coalesce(avg_order_value, 0),
+     coalesce(avg_basket_size, 0), coalesce(CAST(tenure_days AS DOUBLE), 0), coalesce(orders_per_month, 0),
+     coalesce(weekend_ratio, 0), coalesce(prior_revenue, 0), coalesce(CAST(frequency_score AS DOUBLE), 0),
+     coalesce(CAST(monetary_score AS DOUBLE), 0)] AS leak_free,
+    is_churned AS label
+FROM churn
+"""
+
+# Test membership: per class, the customers first in the seeded hash order,
+# up to the class's largest-remainder share of ceil(0.25 n).
+SPLIT_CTE = f"""
+{CHURN_FEATURES_CTE},
+base AS (SELECT customer_id, is_churned FROM churn),
+cnt AS (SELECT is_churned, count(*) AS nc FROM base GROUP BY is_churned),
+tot AS (SELECT sum(nc) AS n, CAST(ceil(0.25 * sum(nc) - 1e-12) AS BIGINT) AS t FROM cnt),
+ex AS (SELECT c.is_churned, t.t * c.nc / CAST(t.n AS DOUBLE) AS exact, floor(t.t * c.nc / CAST(t.n AS DOUBLE)) AS fl, t.t FROM cnt c, tot t),
+rem AS (SELECT *, row_number() OVER (ORDER BY exact - fl DESC, is_churned) AS rr, t - sum(fl) OVER () AS left_over FROM ex),
+quota AS (SELECT is_churned, CAST(fl + CASE WHEN rr <= left_over THEN 1 ELSE 0 END AS BIGINT) AS q FROM rem),
+split_order AS (
+    SELECT b.*, row_number() OVER (PARTITION BY b.is_churned ORDER BY {_seeded_key("b.customer_id", "split")}, b.customer_id) AS pos
+    FROM base b
+),
+split AS (
+    SELECT r.customer_id, r.is_churned, CASE WHEN r.pos <= q.q THEN 'test' ELSE 'train' END AS split
+    FROM split_order r JOIN quota q USING (is_churned)
+)"""
+
+STRATIFIED_SPLIT = f"""
+WITH {SPLIT_CTE}
+SELECT customer_id, is_churned, split FROM split
+"""
+
+SPLIT_BALANCE = f"""
+WITH {SPLIT_CTE}
+SELECT split, count(*) AS rows, count(*) FILTER (WHERE is_churned = 1) AS churned,
+    count(*) FILTER (WHERE is_churned = 1) * 100.0 / count(*) AS churned_pct
+FROM split GROUP BY split
+"""
+
+CLASS_WEIGHTS = f"""
+WITH {SPLIT_CTE},
+train AS (SELECT * FROM split WHERE split = 'train'),
+c AS (SELECT is_churned, count(*) AS rows FROM train GROUP BY is_churned),
+m AS (SELECT count(*) AS m, count(*) FILTER (WHERE is_churned = 0) AS neg, count(*) FILTER (WHERE is_churned = 1) AS pos FROM train)
+SELECT CAST(c.is_churned AS INTEGER) AS class, c.rows AS train_rows, m.m / (2.0 * c.rows) AS balanced_weight,
+    CASE WHEN m.pos > 0 THEN m.neg / CAST(m.pos AS DOUBLE) END AS pos_weight
+FROM c, m
+"""
+
+STRATIFIED_FOLDS = f"""
+WITH {SPLIT_CTE}
+SELECT customer_id, is_churned,
+    CAST((row_number() OVER (PARTITION BY is_churned ORDER BY {_seeded_key("customer_id", "fold")}, customer_id) - 1) % 5 AS INTEGER) AS fold
+FROM split WHERE split = 'train'
+"""
+
+# Stand-in clustering of the standardized points, then every pair.
+SILHOUETTE_POINTS_CTE = f"""
+{STANDIN_SEGMENTS_CTE},
+st AS (
+    SELECT avg(recency) AS mr, stddev_pop(recency) AS sr, avg(frequency) AS mf, stddev_pop(frequency) AS sf,
+           avg(CAST(monetary_exact AS DOUBLE)) AS mm, stddev_pop(CAST(monetary_exact AS DOUBLE)) AS sm
+    FROM labelled
+),
+pts AS (
+    SELECT customer_id, segment,
+        (recency - mr) / CASE WHEN sr = 0 THEN 1 ELSE sr END AS x,
+        (frequency - mf) / CASE WHEN sf = 0 THEN 1 ELSE sf END AS y,
+        (CAST(monetary_exact AS DOUBLE) - mm) / CASE WHEN sm = 0 THEN 1 ELSE sm END AS w
+    FROM labelled, st
+)"""
+
+
+def _silhouette_select(targets: str) -> str:
+    return f"""
+sums AS (
+    SELECT t.customer_id, t.segment AS own, o.segment AS cluster,
+        sum(sqrt((t.x - o.x) ^ 2 + (t.y - o.y) ^ 2 + (t.w - o.w) ^ 2)) AS d, count(*) AS m
+    FROM {targets} t, pts o GROUP BY 1, 2, 3
+),
+per AS (
+    SELECT customer_id,
+        max(d) FILTER (WHERE cluster = own) AS own_d, max(m) FILTER (WHERE cluster = own) AS own_m,
+        min(d / m) FILTER (WHERE cluster <> own) AS b
+    FROM sums GROUP BY customer_id
+),
+s AS (
+    SELECT CASE WHEN own_m <= 1 OR b IS NULL THEN 0.0
+                WHEN greatest(own_d / (own_m - 1), b) = 0 THEN 0.0
+                ELSE (b - own_d / (own_m - 1)) / greatest(own_d / (own_m - 1), b) END AS s
+    FROM per
+)"""
+
+
+SILHOUETTE_EXACT = f"""
+WITH {SILHOUETTE_POINTS_CTE},
+{_silhouette_select("pts")}
+SELECT (SELECT count(*) FROM pts) AS customers,
+    CASE WHEN (SELECT count(DISTINCT segment) FROM pts) >= 2 THEN (SELECT avg(s) FROM s) END AS silhouette
+"""
+
+SILHOUETTE_SAMPLED = f"""
+WITH {SILHOUETTE_POINTS_CTE},
+chosen AS (
+    SELECT * FROM pts
+    QUALIFY row_number() OVER (ORDER BY {_seeded_key("customer_id", "silhouette")}, customer_id) <= 2000
+),
+{_silhouette_select("chosen")}
+SELECT (SELECT count(*) FROM chosen) AS sampled, (SELECT count(*) FROM pts) AS customers,
+    CASE WHEN (SELECT count(DISTINCT segment) FROM pts) >= 2 THEN (SELECT avg(s) FROM s) END AS silhouette
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> reference SQL, for the jobs whose result SQL can state."""
     return {
@@ -691,4 +858,12 @@ def oracle_queries() -> dict[str, str]:
         "classification_report": CLASSIFICATION_REPORT,
         "model_leaderboard": MODEL_LEADERBOARD,
         "top_features": TOP_FEATURES,
+        "rfm_segment_migration": RFM_SEGMENT_MIGRATION,
+        "churn_feature_matrix": CHURN_FEATURE_MATRIX,
+        "stratified_split": STRATIFIED_SPLIT,
+        "split_balance": SPLIT_BALANCE,
+        "class_weights": CLASS_WEIGHTS,
+        "stratified_folds": STRATIFIED_FOLDS,
+        "silhouette_exact": SILHOUETTE_EXACT,
+        "silhouette_sampled": SILHOUETTE_SAMPLED,
     }
