@@ -52,6 +52,16 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in row)
 
 
+def _close(u, w, places: int, rel: float) -> bool:
+    if isinstance(u, tuple) and isinstance(w, tuple):
+        return len(u) == len(w) and all(_close(a, b, places, rel) for a, b in zip(u, w))
+    numeric = (int, float)
+    if isinstance(u, numeric) and isinstance(w, numeric) and not isinstance(u, bool) and not isinstance(w, bool):
+        if isinstance(u, float) or isinstance(w, float):
+            return math.isclose(float(u), float(w), rel_tol=rel, abs_tol=10 ** (-places + 1))
+    return u == w
+
+
 def rows_equal(spark_rows, duck_rows, places: int = 6, rel: float = 1e-9):
     """Multiset comparison with float tolerance; returns (ok, message)."""
     if len(spark_rows) != len(duck_rows):
@@ -59,17 +69,8 @@ def rows_equal(spark_rows, duck_rows, places: int = 6, rel: float = 1e-9):
     a = sorted((tuple(_norm(v, places) for v in r) for r in spark_rows), key=_key)
     b = sorted((tuple(_norm(v, places) for v in r) for r in duck_rows), key=_key)
     for x, y in zip(a, b):
-        if len(x) != len(y):
-            return False, f"width {x} vs {y}"
-        for u, w in zip(x, y):
-            if isinstance(u, float) and isinstance(w, (float, int)) and not isinstance(w, bool):
-                if not math.isclose(u, float(w), rel_tol=rel, abs_tol=10 ** (-places + 1)):
-                    return False, f"{x} != {y}"
-            elif isinstance(w, float) and isinstance(u, int) and not isinstance(u, bool):
-                if not math.isclose(float(u), w, rel_tol=rel, abs_tol=10 ** (-places + 1)):
-                    return False, f"{x} != {y}"
-            elif u != w:
-                return False, f"{x} != {y}"
+        if len(x) != len(y) or not all(_close(u, w, places, rel) for u, w in zip(x, y)):
+            return False, f"{x} != {y}"
     return True, "ok"
 
 
