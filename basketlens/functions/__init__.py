@@ -9,6 +9,7 @@ from basketlens.functions.columns import (
     days_before,
     elapsed_days,
     is_weekend,
+    ntz_literal,
     parse_invoice_ts,
     quintile_score,
     round_half_even,
@@ -25,6 +26,7 @@ __all__ = [
     "days_before",
     "elapsed_days",
     "is_weekend",
+    "ntz_literal",
     "parse_invoice_ts",
     "quintile_score",
     "round_half_even",

@@ -65,6 +65,12 @@ def parse_invoice_ts(c: str | Column, label: str = "invoice_date") -> Column:
     )
 
 
+def ntz_literal(value) -> Column:
+    """A naive timestamp literal, independent of any session or driver
+    time zone (built from its text form)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def elapsed_days(start: str | Column, end: str | Column) -> Column:
     """Whole 24-hour days from ``start`` to ``end``, floored (negative when
     ``end`` is earlier)."""

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import days_before, elapsed_days, is_weekend, safe_divide
+from basketlens.functions.columns import days_before, elapsed_days, is_weekend, ntz_literal, safe_divide
 from basketlens.operators.rfm import exact_revenue, reference_time, rfm_scores
 
 # The eighteen churn features, in model vector order.
@@ -46,7 +46,7 @@ LEAK_FREE_FEATURES = tuple(f for f in FEATURES if f not in LEAKING_FEATURES)
 
 def customer_aggregates(clean: DataFrame, reference_ts: dt.datetime, trend_days: int = 90) -> DataFrame:
     """Per customer raw aggregates in a single pass over the clean lines."""
-    ref = F.lit(reference_ts).cast("timestamp_ntz")
+    ref = ntz_literal(reference_ts)
     cutoff = days_before(ref, trend_days)
     rev = exact_revenue()
     recent = F.col("invoice_ts") >= cutoff
@@ -154,7 +154,7 @@ def forward_churn_labels(clean: DataFrame, reference_ts: dt.datetime | None = No
     if reference_ts is None:
         reference_ts = reference_time(clean)
     cutoff_ts = reference_ts - dt.timedelta(days=trend_days)
-    c = F.lit(cutoff_ts).cast("timestamp_ntz")
+    c = ntz_literal(cutoff_ts)
     before = F.col("invoice_ts") < c
     rev = exact_revenue()
     agg = clean.groupBy("customer_id").agg(
@@ -195,7 +195,7 @@ def monthly_churn_rate(clean: DataFrame, reference_ts: dt.datetime | None = None
     schema = "snapshot timestamp_ntz, known_customers bigint, churned bigint, churned_pct double"
     if reference_ts is None:
         return spark.createDataFrame([], schema)
-    ref = F.lit(reference_ts).cast("timestamp_ntz")
+    ref = ntz_literal(reference_ts)
     one_month = F.expr("INTERVAL 1 MONTH")
     monthly = clean.groupBy("customer_id", F.date_trunc("month", "invoice_ts").alias("month")).agg(
         F.max("invoice_ts").alias("last_sale"), F.min("invoice_ts").alias("first_sale")

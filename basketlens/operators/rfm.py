@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import (
+    ntz_literal,
     MONEY,
     days_before,
     elapsed_days,
@@ -55,7 +56,7 @@ def rfm_table(clean: DataFrame, reference_ts: dt.datetime | None = None) -> Data
     (revenue). ``monetary_exact`` keeps the decimal sum for ranking."""
     if reference_ts is None:
         reference_ts = reference_time(clean)
-    ref = F.lit(reference_ts).cast("timestamp_ntz")
+    ref = ntz_literal(reference_ts)
     agg = clean.groupBy("customer_id").agg(
         F.max("invoice_ts").alias("_last"),
         F.count_distinct("invoice_no").alias("frequency"),
@@ -256,7 +257,7 @@ def rfm_segment_migration(clean: DataFrame, reference_ts: dt.datetime | None = N
         reference_ts = reference_time(clean)
     earlier_ts = reference_ts - dt.timedelta(days=lookback_days)
     after = rfm_scores(clean, reference_ts).select("customer_id", F.col("rfm_score").alias("score_after"))
-    earlier_lines = clean.filter(F.col("invoice_ts") < F.lit(earlier_ts).cast("timestamp_ntz"))
+    earlier_lines = clean.filter(F.col("invoice_ts") < ntz_literal(earlier_ts))
     before = rfm_scores(earlier_lines, earlier_ts).select("customer_id", F.col("rfm_score").alias("score_before"))
     return (
         after.join(before, "customer_id", "left")
