@@ -47,6 +47,65 @@ CLEAN_COLUMNS = (
 )
 
 
+# --- rule predicates (shared by cleaning, the quarantine table and streaming) -----
+
+
+def is_cancelled(invoice: str = "invoice", prefix: str = "C") -> F.Column:
+    """Invoice number starts with the upper-case cancellation prefix; a
+    missing invoice number is not a cancellation."""
+    return F.coalesce(F.col(invoice).startswith(prefix), F.lit(False))
+
+
+def is_non_positive(quantity: str = "quantity") -> F.Column:
+    """Quantity <= 0 (a missing quantity fails too)."""
+    return F.coalesce(F.col(quantity) <= 0, F.lit(True))
+
+
+def has_bad_price(price: str = "price") -> F.Column:
+    """Price missing, NaN or <= 0 (NaN compares above every number in Spark,
+    so it is tested explicitly)."""
+    p = F.col(price)
+    return p.isNull() | F.isnan(p) | (p <= 0)
+
+
+# --- single-step operators ----------------------------------------------------------
+
+
+def normalize_columns(raw: DataFrame) -> DataFrame:
+    """Rename whichever accepted header aliases are present to the raw
+    column names (other columns pass through)."""
+    from basketlens.sources.schemas import HEADER_ALIASES
+
+    renames = {c: HEADER_ALIASES[c] for c in raw.columns if c in HEADER_ALIASES and HEADER_ALIASES[c] not in raw.columns}
+    return raw.withColumnsRenamed(renames) if renames else raw
+
+
+def drop_anonymous(raw: DataFrame, column: str = "customer_id") -> DataFrame:
+    """Drop lines without a customer and read the customer number."""
+    return raw.withColumn(column, customer_id_from_text(column)).filter(F.col(column).isNotNull())
+
+
+def drop_cancellations(raw: DataFrame, invoice: str = "invoice", prefix: str = "C") -> DataFrame:
+    """Drop invoices starting with the upper-case prefix; the original sale
+    is not netted off."""
+    return raw.filter(~is_cancelled(invoice, prefix))
+
+
+def keep_positive_lines(raw: DataFrame, quantity: str = "quantity", price: str = "price") -> DataFrame:
+    """Keep lines with quantity > 0 and a price that is present and > 0."""
+    return raw.filter(~is_non_positive(quantity) & ~has_bad_price(price))
+
+
+def parse_invoice_time(raw: DataFrame, column: str = "invoice_date", out: str = "invoice_ts") -> DataFrame:
+    """Add the naive sale time; text in neither format stops the job."""
+    return raw.withColumn(out, parse_invoice_ts(column))
+
+
+def line_revenue(lines: DataFrame, quantity: str = "quantity", price: str = "unit_price", out: str = "revenue") -> DataFrame:
+    """Quantity times unit price."""
+    return lines.withColumn(out, F.col(quantity) * F.col(price))
+
+
 def flag_redelivered(raw: DataFrame, out: str = "redelivered") -> DataFrame:
     """Mark rows that repeat a sale first loaded earlier (a re-sent file)."""
     first_load = F.min("loaded_at").over(Window.partitionBy(*SALE_COLUMNS))
@@ -54,14 +113,13 @@ def flag_redelivered(raw: DataFrame, out: str = "redelivered") -> DataFrame:
 
 
 def _rule_flags(df: DataFrame, invoice_col: str, price_col: str, customer: F.Column) -> DataFrame:
-    price = F.col(price_col)
     return df.withColumns(
         {
             "_customer": customer,
             "missing_customer": customer.isNull(),
-            "cancelled": F.coalesce(F.col(invoice_col).startswith("C"), F.lit(False)),
-            "non_positive_quantity": F.coalesce(F.col("quantity") <= 0, F.lit(True)),
-            "bad_price": price.isNull() | F.isnan(price) | (price <= 0),
+            "cancelled": is_cancelled(invoice_col),
+            "non_positive_quantity": is_non_positive("quantity"),
+            "bad_price": has_bad_price(price_col),
         }
     )
 
@@ -209,6 +267,15 @@ def country_reach(clean: DataFrame, relative_error: float = 0.02) -> DataFrame:
 
 __all__ = [
     "CLEAN_COLUMNS",
+    "drop_anonymous",
+    "drop_cancellations",
+    "has_bad_price",
+    "is_cancelled",
+    "is_non_positive",
+    "keep_positive_lines",
+    "line_revenue",
+    "normalize_columns",
+    "parse_invoice_time",
     "REJECT_REASONS",
     "clean_legacy_lines",
     "clean_profile",

@@ -80,6 +80,28 @@ def customer_aggregates(clean: DataFrame, reference_ts: dt.datetime, trend_days:
     )
 
 
+def weekend_flag(lines: DataFrame, ts: str = "invoice_ts", out: str = "is_weekend") -> DataFrame:
+    """True on Saturday and Sunday, false for a missing time."""
+    return lines.withColumn(out, is_weekend(ts))
+
+
+def revenue_period(lines: DataFrame, reference_ts: dt.datetime, trend_days: int = 90, out: str = "period") -> DataFrame:
+    """'recent' for lines at or after the reference time minus
+    ``trend_days`` days, 'prior' for earlier ones."""
+    cutoff = days_before(ntz_literal(reference_ts), trend_days)
+    return lines.withColumn(out, F.when(F.col("invoice_ts") >= cutoff, "recent").otherwise("prior"))
+
+
+def fill_missing_features(df: DataFrame, cols=FEATURES) -> DataFrame:
+    """Missing feature values become 0."""
+    return df.fillna(0, subset=list(cols))
+
+
+def churn_label(df: DataFrame, churn_days: int = 90, recency: str = "recency_days", out: str = "is_churned") -> DataFrame:
+    """1 when recency is strictly above ``churn_days``, else 0."""
+    return df.withColumn(out, (F.col(recency) > churn_days).cast("int"))
+
+
 def churn_features(
     clean: DataFrame,
     scores: DataFrame | None = None,

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlens.functions.columns import MONEY, customer_id_from_text, parse_invoice_ts
-from basketlens.operators.cleaning import CLEAN_COLUMNS
+from basketlens.operators.cleaning import CLEAN_COLUMNS, has_bad_price, is_cancelled, is_non_positive
 from basketlens.sources.schemas import INVOICE_LINES, SALE_COLUMNS
 
 CLEAN = "clean_lines"
@@ -60,13 +60,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: tupl
 def _candidates(batch: DataFrame) -> DataFrame:
     """Lines that pass every rule except re-delivery, with their sale day."""
     customer = customer_id_from_text("customer_id")
-    price = F.col("price")
-    keep = (
-        customer.isNotNull()
-        & ~F.coalesce(F.col("invoice").startswith("C"), F.lit(False))
-        & F.coalesce(F.col("quantity") > 0, F.lit(False))
-        & ~(price.isNull() | F.isnan(price) | (price <= 0))
-    )
+    keep = customer.isNotNull() & ~is_cancelled("invoice") & ~is_non_positive("quantity") & ~has_bad_price("price")
     ts = parse_invoice_ts("invoice_date")
     return batch.filter(keep).withColumns({"_customer": customer, "invoice_ts": ts}).withColumn(
         "sale_day", F.to_date("invoice_ts").cast("string")
