@@ -103,10 +103,13 @@ def reference_date(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- RFM --------------------------------------------------------------------------
 
 
-def _scores(spark: SparkSession, base_dir: str, keep_exact: bool = False):
+def _scores(spark: SparkSession, base_dir: str):
+    """Clean lines (materialised), the reference time and the RFM scores.
+    The scores are a join of two materialised tables, so reading them more
+    than once costs no recomputation of the lines."""
     clean = _clean_fixed(spark, base_dir)
     ref = rfm.reference_time(clean)
-    scores = reliable_checkpoint(rfm.rfm_scores(clean, ref, keep_exact=True))
+    scores = rfm.rfm_scores(clean, ref, keep_exact=True)
     return clean, ref, scores
 
 
@@ -151,9 +154,11 @@ def rfm_segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- churn features ---------------------------------------------------------------
 
 
-def _features(spark: SparkSession, base_dir: str) -> DataFrame:
+def _features(spark: SparkSession, base_dir: str, reused: bool = False) -> DataFrame:
+    """The churn table; materialised when the caller reads it repeatedly."""
     clean, ref, scores = _scores(spark, base_dir)
-    return reliable_checkpoint(features.churn_features(clean, scores, ref))
+    feats = features.churn_features(clean, scores, ref)
+    return reliable_checkpoint(feats) if reused else feats
 
 
 def churn_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,7 +185,7 @@ def monthly_churn_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, base_dir: str):
-    feats = _features(spark, base_dir)
+    feats = _features(spark, base_dir, reused=True)
     split = reliable_checkpoint(sampling.stratified_split(feats.select("customer_id", "is_churned")))
     return feats, split
 
@@ -293,7 +298,7 @@ def _standin(spark: SparkSession, base_dir: str) -> DataFrame:
     """RFM rows with the score-based stand-in segment and z-scores."""
     _, _, scores = _scores(spark, base_dir)
     z = rfm.standardize(scores, ["recency", "frequency", "monetary"])
-    return reliable_checkpoint(z.withColumn("segment", segmentation.standin_segment()))
+    return z.withColumn("segment", segmentation.standin_segment())
 
 
 def segment_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
