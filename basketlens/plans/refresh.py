@@ -74,7 +74,8 @@ def compare_models(feats: DataFrame, split: DataFrame, params: dict | None = Non
 
 def _write(df: DataFrame, out_dir: str, name: str) -> DataFrame:
     path = os.path.join(out_dir, name)
-    df.write.mode("overwrite").parquet(path)
+    # The refresh writes into a new folder and never replaces existing data.
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

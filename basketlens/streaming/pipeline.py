@@ -2,12 +2,15 @@
 date from the clean line stream.
 
 The stream reads landed files (Parquet or CSV with the raw invoice-line
-schema) in arrival order. Each micro-batch is handled by ``foreachBatch``
-and every write it makes goes to a folder named by the batch id and
-overwrites it. Structured Streaming replays a batch with the same files
-and the same id after a failure, so a replay rewrites exactly what the
-failed attempt wrote: every table is exactly-once across stops and
-restarts.
+schema) in arrival order. Each micro-batch is handled by ``foreachBatch``.
+Every attempt at a batch appends its output under its own attempt id and,
+once all of it is written, publishes a commit marker naming the batch and
+the attempt. Readers take exactly one committed attempt per batch.
+Structured Streaming replays a batch with the same files and the same id
+after a failure, so any committed attempt of a batch holds the same rows,
+and an attempt that failed half-way is never read: every table is
+exactly-once across stops and restarts, and nothing is ever deleted or
+overwritten.
 
 Re-delivered copies (rows equal in the eight sale columns to a row loaded
 earlier) are recognised across batches through a key table of the sales
@@ -25,6 +28,8 @@ parts at (group, invoice) or (group, customer) grain.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,22 +46,62 @@ DAILY_PARTS = "daily_parts"
 ACTIVITY_PARTS = "activity_parts"
 
 
+COMMITS = "_commits"
+
+
 def _paths(root: str) -> dict[str, str]:
     return {name: os.path.join(root, name) for name in (CLEAN, SEEN, INVOICE_PARTS, DAILY_PARTS, ACTIVITY_PARTS)}
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
-    """Write ``df`` as the partition(s) of batch ``batch_id``, replacing only
-    what this batch wrote before (dynamic partition overwrite)."""
+def _new_attempt() -> str:
+    """A fresh attempt id; later attempts sort after earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int, attempt: str, extra_partitions: tuple[str, ...] = ()) -> None:
+    """Append ``df`` as the rows of one attempt at batch ``batch_id``."""
     (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*extra_partitions, "batch_id")
+        df.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(attempt)})
+        .write.mode("append")
+        .partitionBy(*extra_partitions, "batch_id", "attempt")
         .parquet(path)
     )
 
 
+def _commit(root: str, batch_id: int, attempt: str) -> None:
+    folder = os.path.join(root, COMMITS)
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, f"{batch_id}__{attempt}"), "x") as marker:
+        marker.write(attempt)
+
+
+def committed_attempts(root: str) -> dict[int, str]:
+    """Batch id -> the attempt readers use (the latest committed one)."""
+    folder = os.path.join(root, COMMITS)
+    chosen: dict[int, str] = {}
+    if not os.path.isdir(folder):
+        return chosen
+    for name in os.listdir(folder):
+        batch, _, attempt = name.partition("__")
+        if batch.isdigit() and attempt:
+            b = int(batch)
+            if attempt > chosen.get(b, ""):
+                chosen[b] = attempt
+    return chosen
+
+
+def _read_committed(spark: SparkSession, path: str, root: str, below: int | None = None) -> DataFrame | None:
+    """Rows of committed attempts only (optionally of batches before
+    ``below``). The table of chosen attempts has one row per batch."""
+    chosen = committed_attempts(root)
+    if below is not None:
+        chosen = {b: a for b, a in chosen.items() if b < below}
+    if not chosen or not os.path.isdir(path):
+        return None
+    keys = spark.createDataFrame(sorted(chosen.items()), "batch_id bigint, attempt string")
+    return spark.read.parquet(path).join(F.broadcast(keys), ["batch_id", "attempt"], "left_semi")
+
+
 def _candidates(batch: DataFrame) -> DataFrame:
     """Lines that pass every rule except re-delivery, with their sale day."""
     customer = customer_id_from_text("customer_id")
@@ -76,9 +121,11 @@ def _sale_key_match(left: str, right: str) -> F.Column:
 
 
 def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Clean one micro-batch and append its results under ``root``."""
+    """Clean one micro-batch and append its results under ``root`` as one
+    attempt, published by a commit marker once everything is written."""
     spark = batch.sparkSession
     paths = _paths(root)
+    attempt = _new_attempt()
     cand = _candidates(batch)
     # Within the batch: only rows with their group's earliest loaded_at count.
     first = F.min("loaded_at").over(Window.partitionBy(*SALE_COLUMNS))
@@ -86,15 +133,12 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     cand = cand.cache()
     days = [r["sale_day"] for r in cand.select("sale_day").distinct().collect()]
     kept = cand
-    if days and os.path.exists(paths[SEEN]):
-        seen = (
-            spark.read.parquet(paths[SEEN])
-            .filter(F.col("sale_day").isin(days) & (F.col("batch_id") < batch_id))
-            .select(*SALE_COLUMNS, "sale_day", F.col("first_loaded_at"))
-        )
+    earlier = _read_committed(spark, paths[SEEN], root, below=batch_id) if days else None
+    if earlier is not None:
+        seen = earlier.filter(F.col("sale_day").isin(days)).select(*SALE_COLUMNS, "sale_day", F.col("first_loaded_at"))
         kept = cand.alias("c").join(seen.alias("s"), _sale_key_match("c", "s"), "left_anti")
     new_keys = kept.groupBy(*SALE_COLUMNS, "sale_day").agg(F.min("loaded_at").alias("first_loaded_at"))
-    _write_batch(new_keys, paths[SEEN], batch_id, ("sale_day",))
+    _write_batch(new_keys, paths[SEEN], batch_id, attempt, ("sale_day",))
     clean = kept.select(
         F.col("invoice").alias("invoice_no"),
         "stock_code",
@@ -109,8 +153,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         "source_file",
     )
     clean_path = paths[CLEAN]
-    _write_batch(clean, clean_path, batch_id)
-    written = spark.read.parquet(clean_path).filter(F.col("batch_id") == batch_id)
+    _write_batch(clean, clean_path, batch_id, attempt)
+    written = spark.read.parquet(clean_path).filter((F.col("batch_id") == batch_id) & (F.col("attempt") == attempt))
     rev = F.col("quantity").cast("decimal(20,0)") * F.col("unit_price").cast(MONEY)
     _write_batch(
         written.groupBy("invoice_no").agg(
@@ -123,6 +167,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         ),
         paths[INVOICE_PARTS],
         batch_id,
+        attempt,
     )
     _write_batch(
         written.groupBy(F.to_date("invoice_ts").alias("sale_date"), "country", "invoice_no", "customer_id").agg(
@@ -130,6 +175,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         ),
         paths[DAILY_PARTS],
         batch_id,
+        attempt,
     )
     _write_batch(
         written.groupBy("customer_id", "invoice_no").agg(
@@ -140,8 +186,10 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         ),
         paths[ACTIVITY_PARTS],
         batch_id,
+        attempt,
     )
     cand.unpersist()
+    _commit(root, batch_id, attempt)
 
 
 def start_clean_stream(
@@ -194,13 +242,20 @@ def _base_dir(path: str) -> str:
     return path + "_base"
 
 
-def _latest_base(path: str) -> int | None:
-    """Batch id of the newest committed compaction of ``path``."""
+def _latest_base(path: str) -> tuple[int, str] | None:
+    """(batch id, folder) of the newest committed compaction of ``path``."""
     base = _base_dir(path)
     if not os.path.isdir(base):
         return None
-    done = [int(n[len("_done_"):]) for n in os.listdir(base) if n.startswith("_done_")]
-    return max(done) if done else None
+    done = []
+    for name in os.listdir(base):
+        if name.startswith("_done_"):
+            upto, _, attempt = name[len("_done_"):].partition("__")
+            done.append((int(upto), attempt))
+    if not done:
+        return None
+    upto, attempt = max(done)
+    return upto, os.path.join(base, f"v={upto}-{attempt}")
 
 
 def _fold(df: DataFrame, table: str) -> DataFrame:
@@ -208,45 +263,52 @@ def _fold(df: DataFrame, table: str) -> DataFrame:
     return df.groupBy(*keys).agg(*[fn(c).alias(c) for c, fn in merges.items()])
 
 
-def _committed(spark: SparkSession, path: str) -> DataFrame:
-    """Current parts of a merge-on-read table: the newest compacted base
-    plus the batch parts written after it."""
-    parts = spark.read.parquet(path)
-    upto = _latest_base(path)
-    if upto is None:
-        return parts
-    base = spark.read.parquet(os.path.join(_base_dir(path), f"v={upto}"))
-    newer = parts.filter(F.col("batch_id") > upto).drop("batch_id")
-    return base.unionByName(newer).withColumn("batch_id", F.lit(upto).cast("bigint"))
+def _committed(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Current rows of a kept table: the newest compacted base (if any) plus
+    the committed batch attempts written after it."""
+    path = _paths(root)[table]
+    parts = _read_committed(spark, path, root)
+    base = _latest_base(path)
+    if base is None:
+        if parts is None:
+            raise RuntimeError(f"no committed batch under {root}")
+        return parts.drop("attempt")
+    upto, folder = base
+    folded = spark.read.parquet(folder)
+    if parts is not None:
+        folded = folded.unionByName(parts.filter(F.col("batch_id") > upto).drop("batch_id", "attempt"))
+    return folded.withColumn("batch_id", F.lit(upto).cast("bigint"))
 
 
 def compact(spark: SparkSession, root: str) -> None:
-    """Fold every batch part written so far into a new base of each
+    """Fold every committed batch so far into a new base of each
     merge-on-read table, so reads stay proportional to the table, not to
-    the number of batches. A base counts only once its marker is written,
-    so a compaction that stops half-way changes nothing; parts are kept."""
-    paths = _paths(root)
+    the number of batches. A base counts only once its marker exists, so a
+    compaction that stops half-way changes nothing; nothing is removed."""
+    chosen = committed_attempts(root)
+    if not chosen:
+        return
+    upto = max(chosen)
     for table in _PART_MERGE:
-        path = paths[table]
-        if not os.path.isdir(path):
-            continue
-        upto = spark.read.parquet(path).agg(F.max("batch_id").alias("m")).first()["m"]
-        if upto is None or upto == _latest_base(path):
+        path = _paths(root)[table]
+        latest = _latest_base(path)
+        if not os.path.isdir(path) or (latest is not None and latest[0] >= upto):
             continue
-        current = _committed(spark, path).filter(F.col("batch_id") <= upto).drop("batch_id")
-        _fold(current, table).write.mode("overwrite").parquet(os.path.join(_base_dir(path), f"v={upto}"))
-        with open(os.path.join(_base_dir(path), f"_done_{upto}"), "w") as marker:
-            marker.write(str(upto))
+        current = _committed(spark, root, table).filter(F.col("batch_id") <= upto).drop("batch_id")
+        attempt = _new_attempt()
+        _fold(current, table).write.mode("errorifexists").parquet(os.path.join(_base_dir(path), f"v={upto}-{attempt}"))
+        with open(os.path.join(_base_dir(path), f"_done_{upto}__{attempt}"), "x") as marker:
+            marker.write(attempt)
 
 
 def clean_lines_table(spark: SparkSession, root: str) -> DataFrame:
-    return _committed(spark, _paths(root)[CLEAN]).select(*CLEAN_COLUMNS)
+    return _committed(spark, root, CLEAN).select(*CLEAN_COLUMNS)
 
 
 def invoice_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per invoice: smallest customer, earliest sale time, lines, items,
     revenue and latest load time, over every batch so far."""
-    parts = _committed(spark, _paths(root)[INVOICE_PARTS])
+    parts = _committed(spark, root, INVOICE_PARTS)
     return parts.groupBy("invoice_no").agg(
         F.min("customer_id").alias("customer_id"),
         F.min("invoice_ts").alias("invoice_ts"),
@@ -260,7 +322,7 @@ def invoice_totals(spark: SparkSession, root: str) -> DataFrame:
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Per sale date and country: distinct orders and customers, revenue
     and lines; a late line counts on the day of its sale."""
-    parts = _committed(spark, _paths(root)[DAILY_PARTS])
+    parts = _committed(spark, root, DAILY_PARTS)
     return parts.groupBy("sale_date", "country").agg(
         F.count_distinct("invoice_no").alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
@@ -272,7 +334,7 @@ def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 def customer_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: first and last purchase, distinct invoices (an invoice
     spread over several deliveries counts once), revenue and lines."""
-    parts = _committed(spark, _paths(root)[ACTIVITY_PARTS])
+    parts = _committed(spark, root, ACTIVITY_PARTS)
     per_invoice = parts.groupBy("customer_id", "invoice_no").agg(
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
