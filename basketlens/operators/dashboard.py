@@ -248,9 +248,10 @@ def revenue_outliers(mart: DataFrame, whisker: float = 1.5) -> DataFrame:
         (F.col("q1") - whisker * (F.col("q3") - F.col("q1"))).alias("lower_fence"),
         (F.col("q3") + whisker * (F.col("q3") - F.col("q1"))).alias("upper_fence"),
     )
-    # One row per label, so the fence table is as small as the label list.
+    # One row per label; adaptive execution broadcasts it when its measured
+    # size allows.
     return (
-        mart.join(F.broadcast(stats), "segment_label")
+        mart.join(stats, "segment_label")
         .filter((F.col("monetary") < F.col("lower_fence")) | (F.col("monetary") > F.col("upper_fence")))
         .select(
             "customer_id",
