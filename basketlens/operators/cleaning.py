@@ -213,6 +213,38 @@ def cleaning_rejects(raw: DataFrame) -> DataFrame:
     return stacked.filter(F.col("failing_rows") > 0)
 
 
+def customer_returns(raw: DataFrame) -> DataFrame:
+    """Per customer: clean sale lines, cancellation lines, the share of
+    lines that are cancellations, and the value cancelled against the value
+    sold (|quantity| x price; lines without a usable price add no value).
+
+    Re-delivered copies and anonymous lines are left out first; a
+    cancellation counts whatever its quantity sign.
+    """
+    flagged = flag_redelivered(_rule_flags(raw, "invoice", "price", customer_id_from_text("customer_id")))
+    base = flagged.filter(~F.col("redelivered") & ~F.col("missing_customer"))
+    value = F.abs(F.col("quantity")).cast("decimal(20,0)") * F.col("price").cast(MONEY)
+    sale = ~F.col("cancelled") & ~F.col("non_positive_quantity") & ~F.col("bad_price")
+    returned = F.col("cancelled")
+    agg = base.groupBy(F.col("_customer").alias("customer_id")).agg(
+        F.count_if(sale).alias("sale_lines"),
+        F.count_if(returned).alias("cancelled_lines"),
+        F.sum(F.when(sale, value)).alias("_sold"),
+        F.sum(F.when(returned & ~F.col("bad_price"), value)).alias("_returned"),
+    )
+    sold = F.coalesce(F.col("_sold"), F.lit(0)).cast("double")
+    back = F.coalesce(F.col("_returned"), F.lit(0)).cast("double")
+    return agg.select(
+        "customer_id",
+        F.col("sale_lines").cast("bigint").alias("sale_lines"),
+        F.col("cancelled_lines").cast("bigint").alias("cancelled_lines"),
+        (F.col("cancelled_lines") / (F.col("sale_lines") + F.col("cancelled_lines")).cast("double")).alias("return_rate"),
+        sold.alias("sold_value"),
+        back.alias("returned_value"),
+        F.when(sold > 0, back / sold).alias("returned_value_share"),
+    )
+
+
 def raw_profile(raw: DataFrame) -> DataFrame:
     """Rows, columns and rows missing a customer (null or blank text)."""
     n_cols = len(raw.columns)

@@ -96,6 +96,10 @@ def approx_country_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.country_reach(clean_lines(spark, base_dir))
 
 
+def customer_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.customer_returns(raw_lines(spark, base_dir))
+
+
 def reference_date(spark: SparkSession, base_dir: str) -> DataFrame:
     return rfm.reference_frame(clean_lines(spark, base_dir))
 

@@ -101,6 +101,39 @@ stacked AS (
 SELECT reason, rejected_rows, failing_rows FROM stacked WHERE failing_rows > 0
 """
 
+CUSTOMER_RETURNS = """
+WITH flagged AS (
+    SELECT *,
+        TRY_CAST(trim(customer_id) AS DECIMAL(38,6)) AS cid_dec,
+        loaded_at > min(loaded_at) OVER (PARTITION BY invoice, stock_code, description, quantity,
+                                                      invoice_date, price, customer_id, country) AS redelivered
+    FROM invoice_lines
+),
+base AS (
+    SELECT CAST(cid_dec AS BIGINT) AS customer_id,
+        starts_with(invoice, 'C') AS cancelled,
+        (price IS NULL OR CAST(price AS VARCHAR) = 'nan' OR price <= 0) AS bad_price,
+        quantity <= 0 AS non_positive,
+        CASE WHEN price IS NULL OR CAST(price AS VARCHAR) = 'nan' THEN NULL
+             ELSE CAST(abs(quantity) AS DECIMAL(20,0)) * CAST(price AS DECIMAL(18,4)) END AS value
+    FROM flagged
+    WHERE NOT redelivered AND cid_dec IS NOT NULL AND cid_dec = floor(cid_dec)
+),
+agg AS (
+    SELECT customer_id,
+        count(*) FILTER (WHERE NOT cancelled AND NOT non_positive AND NOT bad_price) AS sale_lines,
+        count(*) FILTER (WHERE cancelled) AS cancelled_lines,
+        CAST(coalesce(sum(value) FILTER (WHERE NOT cancelled AND NOT non_positive AND NOT bad_price), 0) AS DOUBLE) AS sold_value,
+        CAST(coalesce(sum(value) FILTER (WHERE cancelled AND NOT bad_price), 0) AS DOUBLE) AS returned_value
+    FROM base GROUP BY customer_id
+)
+SELECT customer_id, sale_lines, cancelled_lines,
+    cancelled_lines / CAST(sale_lines + cancelled_lines AS DOUBLE) AS return_rate,
+    sold_value, returned_value,
+    CASE WHEN sold_value > 0 THEN returned_value / sold_value END AS returned_value_share
+FROM agg
+"""
+
 LOAD_AUDIT = """
 WITH parsed AS (
     SELECT *,
@@ -820,6 +853,7 @@ def oracle_queries() -> dict[str, str]:
         "clean_profile": CLEAN_PROFILE,
         "cleaning_rejects": CLEANING_REJECTS,
         "load_audit": LOAD_AUDIT,
+        "customer_returns": CUSTOMER_RETURNS,
         "reference_date": REFERENCE_DATE,
         "rfm_scores": RFM_SCORES,
         "rfm_ranks": RFM_RANKS,
