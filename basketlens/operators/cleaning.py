@@ -245,6 +245,18 @@ def customer_returns(raw: DataFrame) -> DataFrame:
     )
 
 
+def latest_clean_sale(raw: DataFrame):
+    """Latest sale time among lines that pass the customer, cancellation,
+    quantity and price rules. A re-delivered copy carries the same sale
+    columns as the earlier row it repeats, which passes the same rules, so
+    this equals the latest clean sale time without the re-delivery window:
+    one filtered scan and a partial max, no shuffle. One scalar is
+    collected."""
+    flagged = _rule_flags(raw, "invoice", "price", customer_id_from_text("customer_id"))
+    row = flagged.filter(_keep(flagged)).agg(F.max(parse_invoice_ts("invoice_date")).alias("m")).first()
+    return row["m"] if row else None
+
+
 def raw_profile(raw: DataFrame) -> DataFrame:
     """Rows, columns and rows missing a customer (null or blank text)."""
     n_cols = len(raw.columns)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.columns import days_before, elapsed_days, is_weekend, ntz_literal, safe_divide
 from basketlens.operators.rfm import exact_revenue, reference_time, rfm_scores
+from basketlens.session import reliable_checkpoint
 
 # The eighteen churn features, in model vector order.
 FEATURES = (
@@ -45,7 +46,11 @@ LEAK_FREE_FEATURES = tuple(f for f in FEATURES if f not in LEAKING_FEATURES)
 
 
 def customer_aggregates(clean: DataFrame, reference_ts: dt.datetime, trend_days: int = 90) -> DataFrame:
-    """Per customer raw aggregates in a single pass over the clean lines."""
+    """Per customer raw aggregates in a single pass over the clean lines:
+    everything RFM, the churn features and the customer mart need
+    (``monetary_exact`` is the decimal revenue sum; ``latest_country`` the
+    country of the latest line that has one, equal times resolved by the
+    greatest name)."""
     ref = ntz_literal(reference_ts)
     cutoff = days_before(ref, trend_days)
     rev = exact_revenue()
@@ -61,6 +66,7 @@ def customer_aggregates(clean: DataFrame, reference_ts: dt.datetime, trend_days:
         F.avg(is_weekend("invoice_ts").cast("double")).alias("weekend_ratio"),
         F.sum(F.when(recent, rev)).alias("_recent"),
         F.sum(F.when(~recent, rev)).alias("_prior"),
+        F.max_by(F.col("country"), F.when(F.col("country").isNotNull(), F.struct("invoice_ts", "country"))).alias("latest_country"),
     )
     zero = F.lit(0).cast("double")
     return agg.select(
@@ -77,6 +83,8 @@ def customer_aggregates(clean: DataFrame, reference_ts: dt.datetime, trend_days:
         F.coalesce(F.col("_prior").cast("double"), zero).alias("prior_revenue"),
         elapsed_days("first_purchase", ref).alias("tenure_days"),
         elapsed_days("last_purchase", ref).alias("recency_days"),
+        F.col("_revenue").alias("monetary_exact"),
+        "latest_country",
     )
 
 
@@ -102,6 +110,40 @@ def churn_label(df: DataFrame, churn_days: int = 90, recency: str = "recency_day
     return df.withColumn(out, (F.col(recency) > churn_days).cast("int"))
 
 
+def rfm_values(aggregates: DataFrame) -> DataFrame:
+    """The RFM table (customer_id, recency, frequency, monetary and the exact
+    monetary sum) read off the customer aggregates."""
+    return aggregates.select(
+        "customer_id",
+        F.col("recency_days").alias("recency"),
+        F.col("total_orders").alias("frequency"),
+        F.col("total_revenue").alias("monetary"),
+        "monetary_exact",
+    )
+
+
+def features_from_aggregates(aggregates: DataFrame, scores: DataFrame, churn_days: int = 90) -> DataFrame:
+    """Derived features, label and scores on top of ``customer_aggregates``."""
+    zero = F.lit(0.0)
+    derived = aggregates.withColumns(
+        {
+            "avg_order_value": F.coalesce(safe_divide("total_revenue", "total_orders"), zero),
+            "avg_basket_size": F.coalesce(safe_divide("total_items", "total_orders"), zero),
+            "orders_per_month": F.coalesce(
+                safe_divide(F.col("total_orders"), F.col("tenure_days") / F.lit(30.0) + F.lit(1.0)), zero
+            ),
+            "revenue_trend": F.coalesce(safe_divide("recent_revenue", F.col("prior_revenue") + F.lit(1.0)), zero),
+            "is_churned": (F.col("recency_days") > churn_days).cast("int"),
+        }
+    )
+    joined = derived.join(
+        scores.select("customer_id", "recency_score", "frequency_score", "monetary_score", "rfm_score"),
+        "customer_id",
+        "left",
+    )
+    return joined.select("customer_id", "first_purchase", "last_purchase", *FEATURES, "is_churned")
+
+
 def churn_features(
     clean: DataFrame,
     scores: DataFrame | None = None,
@@ -120,30 +162,7 @@ def churn_features(
     if scores is None:
         scores = rfm_scores(clean, reference_ts)
     base = customer_aggregates(clean, reference_ts, trend_days)
-    zero = F.lit(0.0)
-    derived = base.withColumns(
-        {
-            "avg_order_value": F.coalesce(safe_divide("total_revenue", "total_orders"), zero),
-            "avg_basket_size": F.coalesce(safe_divide("total_items", "total_orders"), zero),
-            "orders_per_month": F.coalesce(
-                safe_divide(F.col("total_orders"), F.col("tenure_days") / F.lit(30.0) + F.lit(1.0)), zero
-            ),
-            "revenue_trend": F.coalesce(safe_divide("recent_revenue", F.col("prior_revenue") + F.lit(1.0)), zero),
-            "is_churned": (F.col("recency_days") > churn_days).cast("int"),
-        }
-    )
-    joined = derived.join(
-        scores.select("customer_id", "recency_score", "frequency_score", "monetary_score", "rfm_score"),
-        "customer_id",
-        "left",
-    )
-    return joined.select(
-        "customer_id",
-        "first_purchase",
-        "last_purchase",
-        *FEATURES,
-        "is_churned",
-    )
+    return features_from_aggregates(base, scores, churn_days)
 
 
 def churn_rate(features: DataFrame) -> DataFrame:
@@ -219,8 +238,11 @@ def monthly_churn_rate(clean: DataFrame, reference_ts: dt.datetime | None = None
         return spark.createDataFrame([], schema)
     ref = ntz_literal(reference_ts)
     one_month = F.expr("INTERVAL 1 MONTH")
-    monthly = clean.groupBy("customer_id", F.date_trunc("month", "invoice_ts").alias("month")).agg(
-        F.max("invoice_ts").alias("last_sale"), F.min("invoice_ts").alias("first_sale")
+    # Customer-month grain, read twice below, so it is materialised once.
+    monthly = reliable_checkpoint(
+        clean.groupBy("customer_id", F.date_trunc("month", "invoice_ts").alias("month")).agg(
+            F.max("invoice_ts").alias("last_sale"), F.min("invoice_ts").alias("first_sale")
+        )
     )
     w = Window.partitionBy("customer_id").orderBy("month")
     ready = F.col("last_sale") + F.make_dt_interval(F.lit(churn_days + 1))
@@ -251,7 +273,7 @@ def monthly_churn_rate(clean: DataFrame, reference_ts: dt.datetime | None = None
         .groupBy("at")
         .agg(F.sum("known").alias("known"), F.sum("churned").alias("churned"))
     )
-    first_sale = clean.agg(F.min("invoice_ts").alias("f"))
+    first_sale = monthly.agg(F.min("first_sale").alias("f"))
     months = first_sale.select(
         F.explode(F.sequence(F.date_trunc("month", "f") + one_month, F.date_trunc("month", ref), one_month)).alias("at")
     ).select(F.col("at").cast("timestamp_ntz").alias("at"), F.lit(0).alias("known"), F.lit(0).alias("churned"), F.lit(True).alias("snap"))

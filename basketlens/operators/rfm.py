@@ -126,7 +126,18 @@ def rfm_scores(
     """The customer RFM table: recency, frequency, monetary, the three
     quintile scores (1 best, or 5 best with ``best_is_high``) and their
     total."""
-    rfm = rfm_table(clean, reference_ts)
+    return score_rfm(rfm_table(clean, reference_ts), bins, keep_exact, checkpoint, best_is_high)
+
+
+def score_rfm(
+    rfm: DataFrame,
+    bins: int = 5,
+    keep_exact: bool = False,
+    checkpoint: bool = True,
+    best_is_high: bool = False,
+) -> DataFrame:
+    """Exact ranks and quintile scores for an RFM table (customer_id,
+    recency, frequency, monetary and optionally monetary_exact)."""
     if checkpoint:
         rfm = reliable_checkpoint(rfm)
     n = rfm.count()

@@ -8,6 +8,8 @@ operators of ``basketlens.operators``; any writing of tables is left to
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,14 +109,28 @@ def reference_date(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- RFM --------------------------------------------------------------------------
 
 
+def _reference(spark: SparkSession, base_dir: str):
+    """Reference time: latest clean sale plus one day (a filtered scan of the
+    raw lines, without the re-delivery shuffle)."""
+    latest = cleaning.latest_clean_sale(raw_lines(spark, base_dir))
+    return None if latest is None else latest + dt.timedelta(days=1)
+
+
+def _customer_table(spark: SparkSession, base_dir: str):
+    """Reference time and the per-customer aggregates, from a single pass
+    over the clean lines; only the customer-grain table is materialised."""
+    ref = _reference(spark, base_dir)
+    agg = features.customer_aggregates(clean_lines(spark, base_dir), ref)
+    return ref, reliable_checkpoint(agg)
+
+
 def _scores(spark: SparkSession, base_dir: str):
-    """Clean lines (materialised), the reference time and the RFM scores.
-    The scores are a join of two materialised tables, so reading them more
-    than once costs no recomputation of the lines."""
-    clean = _clean_fixed(spark, base_dir)
-    ref = rfm.reference_time(clean)
-    scores = rfm.rfm_scores(clean, ref, keep_exact=True)
-    return clean, ref, scores
+    """Customer aggregates, the reference time and the RFM scores (ranks
+    included). The scores join two materialised tables, so reading them more
+    than once recomputes nothing upstream."""
+    ref, agg = _customer_table(spark, base_dir)
+    scores = rfm.score_rfm(features.rfm_values(agg), keep_exact=True, checkpoint=False)
+    return agg, ref, scores
 
 
 def rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,14 +151,13 @@ def rfm_describe(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_rfm_describe(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = _clean_fixed(spark, base_dir)
-    return rfm.approx_rfm_describe(rfm.rfm_table(clean))
+    _, agg = _customer_table(spark, base_dir)
+    return rfm.approx_rfm_describe(features.rfm_values(agg))
 
 
 def approx_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = _clean_fixed(spark, base_dir)
-    values = reliable_checkpoint(rfm.rfm_table(clean))
-    return rfm.approx_rfm_scores(values)
+    _, agg = _customer_table(spark, base_dir)
+    return rfm.approx_rfm_scores(features.rfm_values(agg))
 
 
 def standardize_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,8 +175,8 @@ def rfm_segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _features(spark: SparkSession, base_dir: str, reused: bool = False) -> DataFrame:
     """The churn table; materialised when the caller reads it repeatedly."""
-    clean, ref, scores = _scores(spark, base_dir)
-    feats = features.churn_features(clean, scores, ref)
+    agg, _, scores = _scores(spark, base_dir)
+    feats = features.features_from_aggregates(agg, scores)
     return reliable_checkpoint(feats) if reused else feats
 
 
@@ -178,11 +193,11 @@ def churn_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forward_churn_labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features.forward_churn_labels(_clean_fixed(spark, base_dir))
+    return features.forward_churn_labels(clean_lines(spark, base_dir), _reference(spark, base_dir))
 
 
 def monthly_churn_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features.monthly_churn_rate(_clean_fixed(spark, base_dir))
+    return features.monthly_churn_rate(clean_lines(spark, base_dir), _reference(spark, base_dir))
 
 
 # --- splits -----------------------------------------------------------------------
@@ -357,11 +372,12 @@ def rfm_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_mart(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean, _, scores = _scores(spark, base_dir)
+    agg, _, scores = _scores(spark, base_dir)
     standin = scores.withColumn("segment", segmentation.standin_segment())
     labels = segmentation.label_segments(standin.select("customer_id", "segment", "monetary"))
     probs = scores.select("customer_id", standin_churn_probability().alias("churn_probability"))
-    return build_mart(scores, labels, probs, clean)
+    countries = agg.select("customer_id", F.col("latest_country").alias("country"))
+    return build_mart(scores, labels, probs, countries=countries)
 
 
 # --- dashboard over the mart ------------------------------------------------------
