@@ -257,6 +257,18 @@ def latest_clean_sale(raw: DataFrame):
     return row["m"] if row else None
 
 
+def latest_countries(raw: DataFrame) -> DataFrame:
+    """Per customer, the country of its latest clean line that has one
+    (equal times resolved by the greatest name). A maximum cannot be moved
+    by re-delivered copies, which repeat rows that pass the same rules, so
+    the rule filters suffice and no re-delivery shuffle is needed."""
+    flagged = _rule_flags(raw, "invoice", "price", customer_id_from_text("customer_id"))
+    kept = flagged.filter(_keep(flagged) & F.col("country").isNotNull())
+    return kept.groupBy(F.col("_customer").alias("customer_id")).agg(
+        F.max_by("country", F.struct(parse_invoice_ts("invoice_date"), F.col("country"))).alias("country")
+    )
+
+
 def raw_profile(raw: DataFrame) -> DataFrame:
     """Rows, columns and rows missing a customer (null or blank text)."""
     n_cols = len(raw.columns)

@@ -47,10 +47,8 @@ LEAK_FREE_FEATURES = tuple(f for f in FEATURES if f not in LEAKING_FEATURES)
 
 def customer_aggregates(clean: DataFrame, reference_ts: dt.datetime, trend_days: int = 90) -> DataFrame:
     """Per customer raw aggregates in a single pass over the clean lines:
-    everything RFM, the churn features and the customer mart need
-    (``monetary_exact`` is the decimal revenue sum; ``latest_country`` the
-    country of the latest line that has one, equal times resolved by the
-    greatest name)."""
+    everything RFM and the churn features need (``monetary_exact`` is the
+    decimal revenue sum)."""
     ref = ntz_literal(reference_ts)
     cutoff = days_before(ref, trend_days)
     rev = exact_revenue()
@@ -66,7 +64,6 @@ def customer_aggregates(clean: DataFrame, reference_ts: dt.datetime, trend_days:
         F.avg(is_weekend("invoice_ts").cast("double")).alias("weekend_ratio"),
         F.sum(F.when(recent, rev)).alias("_recent"),
         F.sum(F.when(~recent, rev)).alias("_prior"),
-        F.max_by(F.col("country"), F.when(F.col("country").isNotNull(), F.struct("invoice_ts", "country"))).alias("latest_country"),
     )
     zero = F.lit(0).cast("double")
     return agg.select(
@@ -84,7 +81,6 @@ def customer_aggregates(clean: DataFrame, reference_ts: dt.datetime, trend_days:
         elapsed_days("first_purchase", ref).alias("tenure_days"),
         elapsed_days("last_purchase", ref).alias("recency_days"),
         F.col("_revenue").alias("monetary_exact"),
-        "latest_country",
     )
 
 

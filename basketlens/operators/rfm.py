@@ -50,27 +50,52 @@ def reference_frame(clean: DataFrame, trend_days: int = 90) -> DataFrame:
     )
 
 
-def rfm_table(clean: DataFrame, reference_ts: dt.datetime | None = None) -> DataFrame:
-    """Per customer: ``recency`` (whole days from the last purchase to the
-    reference time), ``frequency`` (distinct invoices) and ``monetary``
-    (revenue). ``monetary_exact`` keeps the decimal sum for ranking."""
-    if reference_ts is None:
-        reference_ts = reference_time(clean)
-    ref = ntz_literal(reference_ts)
-    agg = clean.groupBy("customer_id").agg(
+def _rfm_aggregate(clean: DataFrame) -> DataFrame:
+    return clean.groupBy("customer_id").agg(
         F.max("invoice_ts").alias("_last"),
         F.count_distinct("invoice_no").alias("frequency"),
         F.sum(exact_revenue()).alias("monetary_exact"),
     )
+
+
+def _rfm_columns(agg: DataFrame, reference_ts: dt.datetime) -> DataFrame:
     return agg.select(
         "customer_id",
-        elapsed_days("_last", ref).alias("recency"),
+        elapsed_days("_last", ntz_literal(reference_ts)).alias("recency"),
         F.col("frequency").cast("bigint").alias("frequency"),
         F.col("monetary_exact").cast("double").alias("monetary"),
         "monetary_exact",
     )
 
 
+def rfm_table(clean: DataFrame, reference_ts: dt.datetime | None = None) -> DataFrame:
+    """Per customer: ``recency`` (whole days from the last purchase to the
+    reference time), ``frequency`` (distinct invoices) and ``monetary``
+    (revenue). ``monetary_exact`` keeps the decimal sum for ranking."""
+    if reference_ts is None:
+        return rfm_table_and_reference(clean)[0]
+    return _rfm_columns(_rfm_aggregate(clean), reference_ts)
+
+
+def rfm_table_and_reference(clean: DataFrame) -> tuple[DataFrame, dt.datetime | None]:
+    """The RFM table and its reference time (latest sale plus one day) from
+    one pass over the clean lines: the per-customer aggregate is
+    materialised, and the reference time is read off it (the latest sale is
+    the latest of the customers' last purchases)."""
+    agg = reliable_checkpoint(_rfm_aggregate(clean))
+    latest = agg.agg(F.max("_last").alias("m")).first()["m"]
+    reference_ts = None if latest is None else latest + dt.timedelta(days=1)
+    if reference_ts is None:
+        return agg.select(
+            "customer_id",
+            F.lit(None).cast("bigint").alias("recency"),
+            F.col("frequency").cast("bigint").alias("frequency"),
+            F.col("monetary_exact").cast("double").alias("monetary"),
+            "monetary_exact",
+        ), None
+    return _rfm_columns(agg, reference_ts), reference_ts
+
+
 def _metric_keys(rfm: DataFrame) -> DataFrame:
     """One row per (customer, metric) with a sort value in which smaller is
     better: recency ascending, frequency and monetary descending."""

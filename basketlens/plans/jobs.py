@@ -117,20 +117,27 @@ def _reference(spark: SparkSession, base_dir: str):
 
 
 def _customer_table(spark: SparkSession, base_dir: str):
-    """Reference time and the per-customer aggregates, from a single pass
-    over the clean lines; only the customer-grain table is materialised."""
+    """Reference time and the full per-customer aggregates (RFM and churn
+    features) from a single pass over the clean lines; only the
+    customer-grain table is materialised."""
     ref = _reference(spark, base_dir)
     agg = features.customer_aggregates(clean_lines(spark, base_dir), ref)
     return ref, reliable_checkpoint(agg)
 
 
+def _rfm_values(spark: SparkSession, base_dir: str):
+    """RFM values and reference time from one pass over the clean lines."""
+    values, ref = rfm.rfm_table_and_reference(clean_lines(spark, base_dir))
+    return values, ref
+
+
 def _scores(spark: SparkSession, base_dir: str):
-    """Customer aggregates, the reference time and the RFM scores (ranks
-    included). The scores join two materialised tables, so reading them more
-    than once recomputes nothing upstream."""
-    ref, agg = _customer_table(spark, base_dir)
-    scores = rfm.score_rfm(features.rfm_values(agg), keep_exact=True, checkpoint=False)
-    return agg, ref, scores
+    """RFM values, reference time and scores (ranks included). The scores
+    join two materialised tables, so reading them more than once recomputes
+    nothing upstream."""
+    values, ref = _rfm_values(spark, base_dir)
+    scores = rfm.score_rfm(values, keep_exact=True, checkpoint=False)
+    return values, ref, scores
 
 
 def rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,13 +158,13 @@ def rfm_describe(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_rfm_describe(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, agg = _customer_table(spark, base_dir)
-    return rfm.approx_rfm_describe(features.rfm_values(agg))
+    values, _ = _rfm_values(spark, base_dir)
+    return rfm.approx_rfm_describe(values)
 
 
 def approx_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, agg = _customer_table(spark, base_dir)
-    return rfm.approx_rfm_scores(features.rfm_values(agg))
+    values, _ = _rfm_values(spark, base_dir)
+    return rfm.approx_rfm_scores(values)
 
 
 def standardize_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,7 +182,8 @@ def rfm_segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _features(spark: SparkSession, base_dir: str, reused: bool = False) -> DataFrame:
     """The churn table; materialised when the caller reads it repeatedly."""
-    agg, _, scores = _scores(spark, base_dir)
+    _, agg = _customer_table(spark, base_dir)
+    scores = rfm.score_rfm(features.rfm_values(agg), checkpoint=False)
     feats = features.features_from_aggregates(agg, scores)
     return reliable_checkpoint(feats) if reused else feats
 
@@ -372,11 +380,11 @@ def rfm_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_mart(spark: SparkSession, base_dir: str) -> DataFrame:
-    agg, _, scores = _scores(spark, base_dir)
+    _, _, scores = _scores(spark, base_dir)
     standin = scores.withColumn("segment", segmentation.standin_segment())
     labels = segmentation.label_segments(standin.select("customer_id", "segment", "monetary"))
     probs = scores.select("customer_id", standin_churn_probability().alias("churn_probability"))
-    countries = agg.select("customer_id", F.col("latest_country").alias("country"))
+    countries = cleaning.latest_countries(raw_lines(spark, base_dir))
     return build_mart(scores, labels, probs, countries=countries)
 
 
