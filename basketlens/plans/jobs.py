@@ -46,16 +46,6 @@ def clean_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_transactions(raw_lines(spark, base_dir))
 
 
-# Clean-line columns the customer-level jobs read.
-CUSTOMER_LINE_COLUMNS = ("invoice_no", "stock_code", "quantity", "invoice_ts", "unit_price", "revenue", "customer_id", "country")
-
-
-def _clean_fixed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean lines materialised once (only the columns customer-level jobs
-    read) for jobs that scan them several times."""
-    return reliable_checkpoint(clean_lines(spark, base_dir).select(*CUSTOMER_LINE_COLUMNS))
-
-
 def mart_table(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare_session(spark)
     return read_customer_mart(spark, table_path(base_dir, "dashboard_customers"))
@@ -173,8 +163,7 @@ def standardize_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rfm_segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = _clean_fixed(spark, base_dir)
-    return rfm.rfm_segment_migration(clean)
+    return rfm.rfm_segment_migration(clean_lines(spark, base_dir), _reference(spark, base_dir))
 
 
 # --- churn features ---------------------------------------------------------------
