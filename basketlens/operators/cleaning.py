@@ -257,6 +257,20 @@ def latest_clean_sale(raw: DataFrame):
     return row["m"] if row else None
 
 
+def reference_frame_of_raw(raw: DataFrame, trend_days: int = 90) -> DataFrame:
+    """One row: ``reference_ts`` = latest clean sale plus one day and
+    ``trend_cutoff`` = that minus ``trend_days`` days, from a filtered scan
+    of the raw lines (see ``latest_clean_sale``); a global aggregate with
+    no shuffle of the lines."""
+    flagged = _rule_flags(raw, "invoice", "price", customer_id_from_text("customer_id"))
+    ref = F.max(parse_invoice_ts("invoice_date")) + F.make_dt_interval(F.lit(1))
+    return (
+        flagged.filter(_keep(flagged))
+        .agg(ref.alias("reference_ts"))
+        .select("reference_ts", (F.col("reference_ts") - F.make_dt_interval(F.lit(trend_days))).alias("trend_cutoff"))
+    )
+
+
 def latest_countries(raw: DataFrame) -> DataFrame:
     """Per customer, the country of its latest clean line that has one
     (equal times resolved by the greatest name). A maximum cannot be moved

@@ -324,3 +324,90 @@ def rfm_segment_migration(clean: DataFrame, reference_ts: dt.datetime | None = N
         .groupBy("score_before", "score_after")
         .agg(F.count(F.lit(1)).alias("customers"))
     )
+
+
+def first_rank_of_score(score: int, n: int, bins: int = 5) -> int:
+    """Smallest rank r (1-based, of n) whose quintile score is ``score``."""
+    if score <= 1 or n <= 1:
+        return 1
+    return 1 + -(-((score - 1) * (n - 1) + 1) // bins)
+
+
+def approx_rfm_scores(rfm_values: DataFrame, n: int | None = None, accuracy: int = 10_000, bins: int = 5) -> DataFrame:
+    """Quintile scores from approximate cut points instead of exact ranks.
+
+    For each metric the order key is (value, customer_id) with smaller =
+    better. Each cut point is found in two bounded aggregates: the value at
+    the cut comes from ``percentile_approx`` (rank error at most
+    n / ``accuracy``), then exact counts below and at that value fix how
+    many of its tied customers fall before the cut, and a second
+    ``percentile_approx`` over those customers' ids splits the tie. No sort
+    or shuffle of the customer table is needed; the table is read three
+    times.
+    """
+    if n is None:
+        n = rfm_values.count()
+    sv = {
+        "recency": F.col("recency").cast("double"),
+        "frequency": -F.col("frequency").cast("double"),
+        "monetary": -F.col("monetary").cast("double"),
+    }
+    targets = {s: first_rank_of_score(s, n, bins) for s in range(2, bins + 1)}
+    frac = {s: (targets[s] - 1) / max(n - 1, 1) for s in targets}
+    first = rfm_values.agg(
+        *[F.percentile_approx(sv[m], [frac[s] for s in targets], accuracy).alias(m) for m in METRICS]
+    ).first()
+    cuts = {m: dict(zip(targets, first[m] or [])) for m in METRICS}
+    counts = rfm_values.agg(
+        *[
+            agg
+            for m in METRICS
+            for s in targets
+            if cuts[m]
+            for agg in (
+                F.count_if(sv[m] < F.lit(cuts[m][s])).alias(f"b_{m}_{s}"),
+                F.count_if(sv[m] == F.lit(cuts[m][s])).alias(f"a_{m}_{s}"),
+            )
+        ]
+    ).first() if n > 0 else None
+    id_aggs, needed = [], {}
+    for m in METRICS:
+        for s in targets:
+            if not cuts[m]:
+                continue
+            below, at = counts[f"b_{m}_{s}"], counts[f"a_{m}_{s}"]
+            k = min(max(targets[s] - 1 - below, 0), at)
+            needed[(m, s)] = (k, at)
+            if 0 < k < at:
+                q = (k - 0.5) / at
+                ids = F.when(sv[m] == F.lit(cuts[m][s]), F.col("customer_id").cast("double"))
+                id_aggs.append(F.percentile_approx(ids, q, accuracy).alias(f"i_{m}_{s}"))
+    ids_row = rfm_values.agg(*id_aggs).first() if id_aggs else None
+    scores = {}
+    for m in METRICS:
+        passed = F.lit(0)
+        for s in targets:
+            if not cuts[m]:
+                continue
+            v = F.lit(cuts[m][s])
+            k, at = needed[(m, s)]
+            if k <= 0:
+                after = sv[m] >= v
+            elif k >= at:
+                after = sv[m] > v
+            else:
+                cut_id = ids_row[f"i_{m}_{s}"]
+                after = (sv[m] > v) | ((sv[m] == v) & (F.col("customer_id").cast("double") > F.lit(cut_id)))
+            passed = passed + after.cast("int")
+        scores[f"{m}_score"] = (F.lit(1) + passed).cast("int")
+    out = rfm_values.withColumns(scores)
+    return out.select(
+        "customer_id",
+        "recency",
+        "frequency",
+        "monetary",
+        "recency_score",
+        "frequency_score",
+        "monetary_score",
+        (F.col("recency_score") + F.col("frequency_score") + F.col("monetary_score")).cast("int").alias("rfm_score"),
+    )

@@ -93,7 +93,7 @@ def customer_returns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reference_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rfm.reference_frame(clean_lines(spark, base_dir))
+    return cleaning.reference_frame_of_raw(raw_lines(spark, base_dir))
 
 
 # --- RFM --------------------------------------------------------------------------
