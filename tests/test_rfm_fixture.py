@@ -55,10 +55,22 @@ def test_rows_kept(clean):
     assert clean.count() == 9
 
 
-def test_reference_ignores_later_cancellation(clean):
+def test_reference_ignores_later_cancellation(spark, clean, tmp_path_factory):
     import datetime as dt
 
+    from basketlens.operators.cleaning import latest_clean_sale, latest_countries, reference_frame_of_raw
+
     assert reference_time(clean) == dt.datetime(2024, 6, 29, 12, 0)
+    # The window-free forms over the raw lines agree.
+    path = os.path.join(str(tmp_path_factory.mktemp("landed2")), "lines.csv")
+    with open(path, "w") as f:
+        f.write(CSV)
+    raw = read_invoice_lines(spark, path)
+    assert latest_clean_sale(raw) == dt.datetime(2024, 6, 28, 12, 0)
+    row = reference_frame_of_raw(raw).first()
+    assert (row.reference_ts, row.trend_cutoff) == (dt.datetime(2024, 6, 29, 12, 0), dt.datetime(2024, 3, 31, 12, 0))
+    countries = {r.customer_id: r.country for r in latest_countries(raw).collect()}
+    assert countries == {1: "UK", 2: "France", 3: "Spain", 4: "Germany", 5: "UK", 6: "UK", 7: "Netherlands"}
 
 
 def test_rfm_and_features(clean):
