@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import cleaning, features, metrics, rfm, sampling, segmentation
+from basketlens.operators import cleaning, dashboard, features, metrics, rfm, sampling, segmentation
 from basketlens.operators import churn as churn_models
 from basketlens.operators.mart import customer_mart
 from basketlens.session import prepare_session, reliable_checkpoint
@@ -127,5 +127,8 @@ def end_to_end_refresh(spark: SparkSession, base_dir: str, out_dir: str, params:
         scored_customers.select("customer_id", F.col("probability").alias("churn_probability")),
         clean,
     )
-    put(mart, "customer_mart")
+    mart = put(mart, "customer_mart")
+    put(dashboard.campaign_target_list(mart), "campaign_targets")
+    put(dashboard.segment_playbook(mart), "segment_playbook")
+    put(dashboard.dashboard_refresh(mart), "dashboard_headline")
     return spark.createDataFrame(written, "table string, rows bigint")
