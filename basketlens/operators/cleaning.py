@@ -323,9 +323,11 @@ def load_audit(raw: DataFrame, late_hours: int = 72) -> DataFrame:
     )
 
 
-def country_reach(clean: DataFrame, relative_error: float = 0.02) -> DataFrame:
+def country_reach(clean: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Per country: exact lines and revenue, approximate distinct customers
-    and invoices (HyperLogLog++, no exact distinct shuffle)."""
+    and invoices (HyperLogLog++, no exact distinct shuffle). A relative
+    standard deviation of 1% keeps a 5% error bound five deviations away,
+    for 16 KB of registers per country."""
     exact_revenue = F.sum(F.col("quantity").cast("decimal(20,0)") * F.col("unit_price").cast(MONEY))
     return clean.groupBy("country").agg(
         F.count(F.lit(1)).alias("lines"),
