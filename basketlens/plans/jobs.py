@@ -338,8 +338,12 @@ def segment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def segment_churn_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
-    feats = _features(spark, base_dir)
-    labelled = segmentation.label_segments(_standin(spark, base_dir)).select("customer_id", "segment_label")
+    # Features and stand-in segments both come from one customer table.
+    _, agg = _customer_table(spark, base_dir)
+    scores = rfm.score_rfm(features.rfm_values(agg), checkpoint=False)
+    feats = features.features_from_aggregates(agg, scores)
+    standin = scores.select("customer_id", "monetary", segmentation.standin_segment().alias("segment"))
+    labelled = segmentation.label_segments(standin).select("customer_id", "segment_label")
     return (
         feats.join(labelled, "customer_id")
         .groupBy("segment_label", "is_churned")
