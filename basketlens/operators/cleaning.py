@@ -10,16 +10,17 @@ Rules, in the order a rejected line is attributed to them:
 4. ``non_positive_quantity``: quantity <= 0.
 5. ``bad_price``: price null, NaN or <= 0.
 
-The re-delivery rule is a window over the sale columns (one shuffle keyed
-by the sale itself, so a hot customer or country does not concentrate in
-one task). Filters on the other rules are on window partition columns, so
-Catalyst applies them below the window and the shuffle only carries
-candidate lines.
+The re-delivery rule needs each sale's earliest load time. It is taken
+from an aggregate keyed by the sale itself, with partial aggregation, so
+neither a hot customer, country or file nor a sale repeated many times
+concentrates in one task; lines meet it through a join with the small
+table of sales loaded more than once. The other rules are plain filters
+applied first, so only candidate lines take part.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import (
@@ -107,9 +108,29 @@ def line_revenue(lines: DataFrame, quantity: str = "quantity", price: str = "uni
 
 
 def flag_redelivered(raw: DataFrame, out: str = "redelivered") -> DataFrame:
-    """Mark rows that repeat a sale first loaded earlier (a re-sent file)."""
-    first_load = F.min("loaded_at").over(Window.partitionBy(*SALE_COLUMNS))
-    return raw.withColumn(out, F.coalesce(F.col("loaded_at") > first_load, F.lit(False)))
+    """Mark rows that repeat a sale first loaded earlier (a re-sent file).
+
+    Only sales loaded at more than one time can have copies. Their earliest
+    load comes from an aggregate per sale (partial aggregation collapses a
+    sale repeated any number of times before the shuffle), and the lines are
+    left-joined to that table of re-sent sales, which is small: adaptive
+    execution broadcasts it when its measured size allows and otherwise
+    splits skewed join partitions. No task ever holds a whole group of
+    copies, and the lines themselves are never sorted.
+    """
+    loads = raw.groupBy(*SALE_COLUMNS).agg(
+        F.min("loaded_at").alias("_first_load"), F.max("loaded_at").alias("_last_load")
+    )
+    resent = loads.filter(F.col("_first_load") < F.col("_last_load")).select(
+        *[F.col(c).alias(f"_sale_{c}") for c in SALE_COLUMNS], "_first_load"
+    )
+    cond = None
+    for c in SALE_COLUMNS:
+        term = F.col(c).eqNullSafe(F.col(f"_sale_{c}"))
+        cond = term if cond is None else cond & term
+    joined = raw.join(resent, cond, "left")
+    flag = F.coalesce(F.col("loaded_at") > F.col("_first_load"), F.lit(False))
+    return joined.select(*raw.columns, flag.alias(out))
 
 
 def _rule_flags(df: DataFrame, invoice_col: str, price_col: str, customer: F.Column) -> DataFrame:

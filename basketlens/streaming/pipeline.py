@@ -31,12 +31,12 @@ import os
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlens.functions.columns import MONEY, customer_id_from_text, parse_invoice_ts
-from basketlens.operators.cleaning import CLEAN_COLUMNS, has_bad_price, is_cancelled, is_non_positive
+from basketlens.operators.cleaning import CLEAN_COLUMNS, flag_redelivered, has_bad_price, is_cancelled, is_non_positive
 from basketlens.sources.schemas import INVOICE_LINES, SALE_COLUMNS
 
 CLEAN = "clean_lines"
@@ -128,10 +128,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     paths = _paths(root)
     attempt = _new_attempt()
     cand = _candidates(batch)
-    # Within the batch: only rows with their group's earliest loaded_at count.
-    first = F.min("loaded_at").over(Window.partitionBy(*SALE_COLUMNS))
-    cand = cand.withColumn("_first", first).filter(F.col("loaded_at") == F.col("_first")).drop("_first")
-    cand = cand.cache()
+    # Within the batch: only rows with their sale's earliest loaded_at count.
+    cand = flag_redelivered(cand).filter(~F.col("redelivered")).drop("redelivered").cache()
     days = [r["sale_day"] for r in cand.select("sale_day").distinct().collect()]
     kept = cand
     earlier = _read_committed(spark, paths[SEEN], root, below=batch_id) if days else None
