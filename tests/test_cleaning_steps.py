@@ -52,3 +52,35 @@ def test_feature_steps(spark):
     assert [r.is_weekend for r in weekend_flag(lines).orderBy("invoice_ts").collect()] == [True, True, True]
     labels = churn_label(spark.createDataFrame([(90,), (91,)], "recency_days long")).collect()
     assert [r.is_churned for r in labels] == [0, 1]
+
+
+def test_hot_group_of_copies(spark):
+    """One sale repeated thousands of times at two load times (made-up
+    rows), with nulls and NaN in the sale columns: only the earliest load's
+    rows stay, exact repeats included, and no window holds the group."""
+    import pandas as pd
+
+    t1, t2 = dt.datetime(2024, 1, 1, 8), dt.datetime(2024, 1, 3, 9)
+    hot = ("100", "A1", None, 2, "2024-01-01 07:00:00", 1.5, "42", "UK")
+    rows = [hot + (t1, "f1")] * 3000 + [hot + (t2, "f1")] * 2000
+    rows += [("101", "B2", "Plate", 1, "1/2/2024 9:00", float("nan"), "43.0", None, t1, "f1")] * 3
+    rows += [("101", "B2", "Plate", 1, "1/2/2024 9:00", float("nan"), "43.0", None, t2, "f1")]
+    rows += [(str(200 + i), "C3", "Lamp", 1, "2024-01-02 10:00:00", 2.0, "44", "FR", t1, "f1") for i in range(50)]
+    schema = (
+        "invoice string, stock_code string, description string, quantity long, invoice_date string, "
+        "price double, customer_id string, country string, loaded_at timestamp_ntz, source_file string"
+    )
+    raw = spark.createDataFrame(rows, schema).repartition(7)
+    flagged = cleaning.flag_redelivered(raw)
+    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
+    got = flagged.groupBy("invoice", "redelivered").count().collect()
+    pdf = pd.DataFrame(rows, columns=[f.split()[0] for f in schema.split(", ")])
+    keys = ["invoice", "stock_code", "description", "quantity", "invoice_date", "price", "customer_id", "country"]
+    first = pdf.fillna({"description": "<null>", "country": "<null>", "price": -1.0}).groupby(
+        [k for k in keys], dropna=False
+    )["loaded_at"].transform("min")
+    pdf["redelivered"] = pdf["loaded_at"] > first
+    expected = pdf.groupby(["invoice", "redelivered"]).size().to_dict()
+    assert {(r.invoice, r.redelivered): r["count"] for r in got} == expected
+    assert cleaning.clean_transactions(raw).filter(F.col("invoice_no") == "100").count() == 3000
