@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.byte_bpe import decode_ids, encode_texts
 from basketlens.llm.common import table
+from basketlens.llm.decontaminate import find_benchmark_items, is_contaminated
+from basketlens.llm.exact_dedup import exact_groups
 from basketlens.llm.language_id import identify_languages, learn_languages
 from basketlens.llm.licenses import scan_licenses
+from basketlens.llm.line_dedup import drop_repeated_lines
+from basketlens.llm.lm_scoring import score_texts
+from basketlens.llm.passage_dedup import remove_repeated_passages
 from basketlens.llm.simhash import near_duplicates
 from basketlens.llm.token_counts import token_counts
 from basketlens.session import prepare_session
@@ -82,3 +87,42 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = learn_languages(docs.where(~held_out(5, 0)))
     found = identify_languages(docs, model)
     return found.select("doc_id", held_out(5, 0).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of identical texts every document belongs to."""
+    return exact_groups(_documents(spark, folder))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every text under models learned from the six sevenths
+    of the documents that are not held out."""
+    docs = _documents(spark, folder)
+    return score_texts(docs, docs.where(~held_out(7, 2))).select(
+        "doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages in every document, and whether they contaminate it."""
+    found = find_benchmark_items(_documents(spark, folder), table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        is_contaminated().alias("contaminated"),
+    )
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that every document loses because many documents hold them."""
+    kept = drop_repeated_lines(_documents(spark, folder).select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that every document loses because an earlier one holds the passage."""
+    kept = remove_repeated_passages(_documents(spark, folder).select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
