@@ -69,6 +69,7 @@ class _Code:
             self.low.append(low)
             self.high.append(high)
             heapq.heappush(heap, (a + b, self.symbols + len(self.low) - 1))
+        self.low, self.high = np.array(self.low, np.int64), np.array(self.high, np.int64)
 
     def decisions(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often each context took either side of each decision."""
@@ -148,8 +149,9 @@ class ContextTree:
         symbols = len(seen) + (len(seen) < 256)
         code = _Code([*of_byte[seen].tolist(), 0][:symbols])
         self.contexts, counts = [], []
-        for grams, n in levels:
+        for d, (grams, n) in enumerate(levels):
             contexts, row = np.unique(grams >> np.uint64(8), return_inverse=True)
+            contexts = contexts if d else np.zeros(1, np.uint64)  # also without any text
             table = np.zeros((len(contexts), symbols), np.int64)
             np.add.at(table, (row, self.symbol[(grams & np.uint64(255)).astype(int)]), n)
             self.contexts.append(contexts)

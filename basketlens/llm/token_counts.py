@@ -27,8 +27,8 @@ def _tokenizer(path: str):
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    apart, joined = (len(tokenizer.encode(s, add_special_tokens=False)) for s in ("a b", "a"))
-    if apart != 2 * joined:
+    ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    if ids("a \n b") != ids("a") + ids("b"):
         raise ValueError("this tokenizer keeps white space in its tokens; pieces can't be counted apart")
     return tokenizer, {}
 
