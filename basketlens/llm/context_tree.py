@@ -14,6 +14,7 @@ in a context is coded by one estimate that its other continuations share.
 from __future__ import annotations
 
 import heapq
+from functools import cached_property
 
 import numpy as np
 
@@ -163,9 +164,8 @@ class ContextTree:
         self.rows = np.concatenate(self._weigh(code, counts, parents))
         if len(seen) < 256:
             self.rows[:, len(seen)] -= np.float32(np.log10(256 - len(seen)))
+        self.rows = self.rows.astype(np.float16)  # within one part in 2,000; halves what is sent
         self.first_row = np.cumsum([0, *map(len, self.contexts)])
-        self.places = [_Places(c) for c in self.contexts]
-        del self.contexts
 
     def _weigh(self, code: _Code, counts: list[np.ndarray], parents: list[np.ndarray]) -> list[np.ndarray]:
         """Per depth, the log10 probability of each symbol in each context."""
@@ -189,6 +189,10 @@ class ContextTree:
             tables.append(code.log10_symbols(mixed + left * code.ones(rest[d]) if d < depth else mixed))
         return tables
 
+    @cached_property
+    def places(self) -> list[_Places]:
+        return [_Places(c) for c in self.contexts]
+
     def log10(self, texts: list[bytes]) -> np.ndarray:
         """Log10 probability of each text."""
         codes, sizes = gram_codes(texts)

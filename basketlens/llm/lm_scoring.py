@@ -8,11 +8,12 @@ gives the score to compare it with. Both learn from all training texts.
 from __future__ import annotations
 
 import math
+import pickle
 from collections import Counter
 
 import numpy as np
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.common import map_texts, spaced_words, stored
@@ -24,6 +25,8 @@ END = b"\n"
 COMMON_WORDS, COMMON_BYTES = 1 << 17, 64
 #: Bytes of text turned into numbers at a time.
 CHUNK_BYTES = 4_000_000
+#: Distinct contexts with their next byte that a task counts before it sends them.
+KEPT_GRAMS = 2_000_000
 
 
 def _tokens(text: bytes | None) -> list[bytes]:
@@ -47,8 +50,8 @@ def _joined(tokens: list[bytes]) -> bytes:
     return b" ".join(tokens[:-1]) + END
 
 
-def learn_contexts(training: DataFrame, most_contexts: int = 1 << 17, text_col: str = "text") -> ContextTree:
-    """The context tree of all training texts.
+def learn_contexts(training: DataFrame, most_contexts: int = 1 << 16, text_col: str = "text") -> bytes:
+    """The context tree of all training texts, pickled.
 
     All contexts are counted. The tree keeps those seen at least ``t`` times,
     ``t`` being the smallest power of two that leaves ``most_contexts`` or
@@ -56,31 +59,46 @@ def learn_contexts(training: DataFrame, most_contexts: int = 1 << 17, text_col:
     """
 
     def count(batches):
+        grams, n = np.empty(0, np.uint64), np.empty(0, np.int64)
         for batch in batches:
             for chunk in _chunks([_joined(_tokens(t)) for t in batch[text_col]]):
-                grams, n = np.unique(gram_codes(chunk)[0], return_counts=True)
-                yield {"gram": grams.astype(np.int64), "n": n}
+                found, times = np.unique(gram_codes(chunk)[0], return_counts=True)
+                grams, n = np.append(grams, found), np.append(n, times)
+                order = np.argsort(grams, kind="stable")
+                grams, n = grams[order], n[order]
+                starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+                grams, n = grams[starts], np.add.reduceat(n, starts)
+                if len(grams) > KEPT_GRAMS:
+                    yield {"gram": grams.astype(np.int64), "n": n}
+                    grams, n = grams[:0], n[:0]
+        yield {"gram": grams.astype(np.int64), "n": n}
 
     grams = map_texts(training, (text_col,), count, "gram long, n long")
     levels = None
     for depth in range(DEPTH, -1, -1):
         shorter = F.col("gram").bitwiseAND(F.lit((1 << (8 * (depth + 1))) - 1))
         grams = stored(grams.groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n")))
-        level = grams.withColumn("depth", F.lit(depth))
+        level = grams.select(F.lit(depth).alias("depth"), F.shiftright("gram", 8).alias("context"), "gram", "n")
         levels = level if levels is None else levels.union(level)
-    context = Window.partitionBy("depth", F.shiftright("gram", 8))  # at most 256 rows
-    size = F.floor(F.log2(F.sum("n").over(context).cast("double"))).cast("int")
-    levels = stored(levels.withColumn("size", size).withColumn("first", F.row_number().over(context.orderBy("gram")) == 1))
-    sizes = levels.where("first").groupBy("size").count().orderBy(F.desc("size")).collect()
+    seen = levels.groupBy("depth", "context").agg(F.floor(F.log2(F.sum("n"))).cast("int").alias("size"))
+    seen = stored(seen)
     least, kept = 64, 0
-    for row in sizes:
+    for row in seen.groupBy("size").count().orderBy(F.desc("size")).collect():
         kept += row["count"]
         if kept > most_contexts:
             break
         least = row["size"]
-    rows = levels.where(F.col("size") >= least).select("depth", "gram", "n").toPandas()
-    by_depth = [rows[rows["depth"] == d] for d in range(DEPTH + 1)]
-    return ContextTree([(x["gram"].to_numpy(np.uint64), x["n"].to_numpy(np.int64)) for x in by_depth])
+    rows = levels.join(seen.where(F.col("size") >= least), ["depth", "context"], "left_semi")
+
+    def build(batches):
+        # One task builds the tree: ``most_contexts`` bounds what it reads.
+        rows = [np.concatenate([np.empty(0, np.int64), *c]) for c in zip(*((b["depth"], b["gram"], b["n"]) for b in batches), strict=True)]
+        depth, gram, n = rows or [np.empty(0, np.int64)] * 3
+        yield {"tree": [pickle.dumps(ContextTree([(gram[depth == d].astype(np.uint64), n[depth == d]) for d in range(DEPTH + 1)]))]}
+
+    built = map_texts(stored(rows).coalesce(1), ("depth", "gram", "n"), build, "tree binary", lists=False)
+    found = built.first()
+    return bytes(found["tree"]) if found else pickle.dumps(ContextTree([(np.empty(0, np.uint64), np.empty(0, np.int64))] * (DEPTH + 1)))
 
 
 def learn_words(training: DataFrame, text_col: str = "text") -> DataFrame:
@@ -109,16 +127,19 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     n_all, n_distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     top = words.where(F.length("word") <= COMMON_BYTES).orderBy(F.desc("c"), "word").limit(COMMON_WORDS)
     common = spark.sparkContext.broadcast({bytes(w): c for w, c in top.toPandas().itertuples(index=False)})
-    tree = spark.sparkContext.broadcast(learn_contexts(training, text_col=text_col))
+    pickled = spark.sparkContext.broadcast(learn_contexts(training, text_col=text_col))
 
     def score(batches):
-        first = TaskContext.get().partitionId() << 33
+        tree, first = pickle.loads(pickled.value), TaskContext.get().partitionId() << 33
         for batch in batches:
-            tokens = [_tokens(t) for t in batch[text_col]]
-            joined = [_joined(t) for t in tokens]
-            out = {id_col: batch[id_col], "row": range(first, first + len(tokens)), "known": [], "logs": [], "rare": []}
-            first += len(tokens)
-            for own in tokens:
+            size = len(batch[id_col])
+            out = {id_col: batch[id_col], "row": range(first, first + size), "n_tokens": [], "known": [], "logs": [], "rare": []}
+            first += size
+            joined = []
+            for text in batch[text_col]:
+                own = _tokens(text)
+                joined.append(_joined(own))
+                out["n_tokens"].append(len(own))
                 known, logs, rare = 0, 0.0, []
                 for word, n in Counter(own).items():
                     if c := common.value.get(word):
@@ -129,8 +150,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                 out["known"].append(known)
                 out["logs"].append(logs)
                 out["rare"].append(rare)
-            scores = [tree.value.log10(chunk) for chunk in _chunks(joined)]
-            yield {**out, "n_tokens": [len(t) for t in tokens], "n_bytes": [len(t) for t in joined], "score": np.concatenate(scores)}
+            scores = [tree.log10(chunk) for chunk in _chunks(joined)]
+            yield {**out, "n_bytes": [len(t) for t in joined], "score": np.concatenate(scores)}
 
     schema = (
         f"{id_col} {dict(docs.dtypes)[id_col]}, row long, n_tokens long, n_bytes long, known long, logs double, score double, "

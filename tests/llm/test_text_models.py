@@ -138,7 +138,7 @@ def test_context_tree_is_a_distribution_and_learns():
         levels.append((grams, n))
     tree = ContextTree(levels)
     every = tree.rows[:, tree.symbol].astype(float)
-    assert np.allclose((10**every).sum(axis=1), 1, atol=1e-3)
+    assert np.allclose((10**every).sum(axis=1), 1, atol=5e-3)
     seen, foreign = tree.log10([b"abcabcabcabd\n", b"dcbadcbadcba\n"])
     assert seen > foreign + 5
     assert tree.log10([b"abcabcabcabd\n"] * 3) == pytest.approx([seen] * 3)
