@@ -38,7 +38,9 @@ def customer_id_from_text(c: str | Column) -> Column:
     """
     txt = F.trim(_col(c))
     dec = txt.try_cast("decimal(38,6)")
-    return F.when(dec == F.floor(dec), dec.try_cast("bigint"))
+    # The cast rounds: a fraction is seen in the text alone.
+    fraction = txt.rlike(r"^[+-]?\d*\.\d*[1-9]\d*$")
+    return F.when(~fraction & (dec == F.floor(dec)), dec.try_cast("bigint"))
 
 
 def customer_id_from_float(c: str | Column) -> Column:

@@ -29,6 +29,7 @@ from basketlens.functions.columns import (
     customer_id_from_text,
     parse_invoice_ts,
 )
+from basketlens.session import written
 from basketlens.sources.schemas import SALE_COLUMNS
 
 REJECT_REASONS = ("redelivered", "missing_customer", "cancelled", "non_positive_quantity", "bad_price")
@@ -110,20 +111,18 @@ def line_revenue(lines: DataFrame, quantity: str = "quantity", price: str = "uni
 def flag_redelivered(raw: DataFrame, out: str = "redelivered") -> DataFrame:
     """Mark rows that repeat a sale first loaded earlier (a re-sent file).
 
-    Only sales loaded at more than one time can have copies. Their earliest
-    load comes from an aggregate per sale (partial aggregation collapses a
-    sale repeated any number of times before the shuffle), and the lines are
-    left-joined to that table of re-sent sales, which is small: adaptive
-    execution broadcasts it when its measured size allows and otherwise
-    splits skewed join partitions. No task ever holds a whole group of
-    copies, and the lines themselves are never sorted.
+    Copies share their invoice, and few invoices are ever loaded more than
+    once. Those are found first, from two columns; only their lines are then
+    grouped by all sale columns to find each sale's earliest load. Both small
+    tables are written, so their size is known when the lines are joined to
+    them: in the usual case the lines themselves are never shuffled. Sums and
+    joins alone are used, so no task holds a whole group of copies.
     """
-    loads = raw.groupBy(*SALE_COLUMNS).agg(
-        F.min("loaded_at").alias("_first_load"), F.max("loaded_at").alias("_last_load")
-    )
-    resent = loads.filter(F.col("_first_load") < F.col("_last_load")).select(
-        *[F.col(c).alias(f"_sale_{c}") for c in SALE_COLUMNS], "_first_load"
-    )
+    loads = (F.min("loaded_at").alias("_first_load"), F.max("loaded_at").alias("_last_load"))
+    again = F.col("_first_load") < F.col("_last_load")
+    invoices = written(raw.groupBy("invoice").agg(*loads).filter(again).select("invoice"))
+    sales = raw.join(invoices, "invoice", "left_semi").groupBy(*SALE_COLUMNS).agg(*loads).filter(again)
+    resent = written(sales.select(*[F.col(c).alias(f"_sale_{c}") for c in SALE_COLUMNS], "_first_load"))
     cond = None
     for c in SALE_COLUMNS:
         term = F.col(c).eqNullSafe(F.col(f"_sale_{c}"))

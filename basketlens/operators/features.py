@@ -270,8 +270,9 @@ def monthly_churn_rate(clean: DataFrame, reference_ts: dt.datetime | None = None
         .agg(F.sum("known").alias("known"), F.sum("churned").alias("churned"))
     )
     first_sale = monthly.agg(F.min("first_sale").alias("f"))
+    first_month, last_month = F.date_trunc("month", "f") + one_month, F.date_trunc("month", ref)
     months = first_sale.select(
-        F.explode(F.sequence(F.date_trunc("month", "f") + one_month, F.date_trunc("month", ref), one_month)).alias("at")
+        F.explode(F.when(first_month <= last_month, F.sequence(first_month, last_month, one_month))).alias("at")
     ).select(F.col("at").cast("timestamp_ntz").alias("at"), F.lit(0).alias("known"), F.lit(0).alias("churned"), F.lit(True).alias("snap"))
     # Months span at most the sales period, so this table is small however
     # many lines or customers there are.
@@ -293,7 +294,7 @@ def monthly_churn_rate(clean: DataFrame, reference_ts: dt.datetime | None = None
         counted.filter("snap")
         .filter(F.col("at") <= ref)
         .select(
-            F.col("at").alias("snapshot"),
+            F.col("at").cast("timestamp_ntz").alias("snapshot"),
             F.col("known_customers").cast("bigint").alias("known_customers"),
             F.col("churned").cast("bigint").alias("churned"),
             (F.col("churned") * 100.0 / F.col("known_customers")).alias("churned_pct"),

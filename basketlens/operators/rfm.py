@@ -352,12 +352,13 @@ def approx_rfm_scores(rfm_values: DataFrame, n: int | None = None, accuracy: int
         "frequency": -F.col("frequency").cast("double"),
         "monetary": -F.col("monetary").cast("double"),
     }
-    targets = {s: first_rank_of_score(s, n, bins) for s in range(2, bins + 1)}
+    # A single customer scores 1 throughout: there is nothing to cut.
+    targets = {s: first_rank_of_score(s, n, bins) for s in range(2, bins + 1)} if n > 1 else {}
     frac = {s: (targets[s] - 1) / max(n - 1, 1) for s in targets}
     first = rfm_values.agg(
         *[F.percentile_approx(sv[m], [frac[s] for s in targets], accuracy).alias(m) for m in METRICS]
-    ).first()
-    cuts = {m: dict(zip(targets, first[m] or [])) for m in METRICS}
+    ).first() if targets else {}
+    cuts = {m: dict(zip(targets, first[m] or [])) if targets else {} for m in METRICS}
     counts = rfm_values.agg(
         *[
             agg
@@ -369,7 +370,7 @@ def approx_rfm_scores(rfm_values: DataFrame, n: int | None = None, accuracy: int
                 F.count_if(sv[m] == F.lit(cuts[m][s])).alias(f"a_{m}_{s}"),
             )
         ]
-    ).first() if n > 0 else None
+    ).first() if targets else None
     id_aggs, needed = [], {}
     for m in METRICS:
         for s in targets:

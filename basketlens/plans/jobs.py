@@ -103,7 +103,8 @@ def _reference(spark: SparkSession, base_dir: str):
     """Reference time: latest clean sale plus one day (a filtered scan of the
     raw lines, without the re-delivery shuffle)."""
     latest = cleaning.latest_clean_sale(raw_lines(spark, base_dir))
-    return None if latest is None else latest + dt.timedelta(days=1)
+    # Without a clean sale there are no customers, and any time will do.
+    return (latest or dt.datetime(1970, 1, 1)) + dt.timedelta(days=1)
 
 
 def _customer_table(spark: SparkSession, base_dir: str):

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,6 +98,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    Like a checkpoint, but compact, and Spark knows the size of the result:
+    joins with a small one are planned without shuffling the other side. The
+    files go with the checkpoint folder.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and cut its lineage.
 

@@ -68,25 +68,42 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, attempt: str, extra_pa
     )
 
 
+def _file_system(path: str):
+    """Hadoop's file system for ``path`` (local, HDFS, object store) and the
+    path as it takes it."""
+    spark = SparkSession.getActiveSession()
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def _exists(path: str) -> bool:
+    files, target = _file_system(path)
+    return files.exists(target)
+
+
+def _names(folder: str) -> list[str]:
+    """Names in a folder; none if it doesn't exist."""
+    files, target = _file_system(folder)
+    return [s.getPath().getName() for s in files.listStatus(target)] if files.exists(target) else []
+
+
+def _mark(path: str) -> None:
+    """Create an empty marker file, which must not exist yet."""
+    files, target = _file_system(path)
+    files.create(target, False).close()
+
+
 def _commit(root: str, batch_id: int, attempt: str) -> None:
-    folder = os.path.join(root, COMMITS)
-    os.makedirs(folder, exist_ok=True)
-    with open(os.path.join(folder, f"{batch_id}__{attempt}"), "x") as marker:
-        marker.write(attempt)
+    _mark(os.path.join(root, COMMITS, f"{batch_id}__{attempt}"))
 
 
 def committed_attempts(root: str) -> dict[int, str]:
     """Batch id -> the attempt readers use (the latest committed one)."""
-    folder = os.path.join(root, COMMITS)
     chosen: dict[int, str] = {}
-    if not os.path.isdir(folder):
-        return chosen
-    for name in os.listdir(folder):
+    for name in _names(os.path.join(root, COMMITS)):
         batch, _, attempt = name.partition("__")
         if batch.isdigit() and attempt:
-            b = int(batch)
-            if attempt > chosen.get(b, ""):
-                chosen[b] = attempt
+            chosen[int(batch)] = max(attempt, chosen.get(int(batch), ""))
     return chosen
 
 
@@ -97,7 +114,7 @@ def _read_committed(spark: SparkSession, path: str, root: str, below: int | None
     chosen = committed_attempts(root)
     if below is not None:
         chosen = {b: a for b, a in chosen.items() if b < below}
-    if not chosen or not os.path.isdir(path):
+    if not chosen or not _exists(path):
         return None
     keys = spark.createDataFrame(sorted(chosen.items()), "batch_id bigint, attempt string")
     return spark.read.parquet(path).join(keys, ["batch_id", "attempt"], "left_semi")
@@ -137,6 +154,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         seen = earlier.filter(F.col("sale_day").isin(days)).select(*SALE_COLUMNS, "sale_day", F.col("first_loaded_at"))
         kept = cand.alias("c").join(seen.alias("s"), _sale_key_match("c", "s"), "left_anti")
     new_keys = kept.groupBy(*SALE_COLUMNS, "sale_day").agg(F.min("loaded_at").alias("first_loaded_at"))
+    new_keys = new_keys.repartition("sale_day")  # one file per day and batch
     _write_batch(new_keys, paths[SEEN], batch_id, attempt, ("sale_day",))
     clean = kept.select(
         F.col("invoice").alias("invoice_no"),
@@ -244,10 +262,8 @@ def _base_dir(path: str) -> str:
 def _latest_base(path: str) -> tuple[int, str] | None:
     """(batch id, folder) of the newest committed compaction of ``path``."""
     base = _base_dir(path)
-    if not os.path.isdir(base):
-        return None
     done = []
-    for name in os.listdir(base):
+    for name in _names(base):
         if name.startswith("_done_"):
             upto, _, attempt = name[len("_done_"):].partition("__")
             done.append((int(upto), attempt))
@@ -291,13 +307,12 @@ def compact(spark: SparkSession, root: str) -> None:
     for table in _PART_MERGE:
         path = _paths(root)[table]
         latest = _latest_base(path)
-        if not os.path.isdir(path) or (latest is not None and latest[0] >= upto):
+        if not _exists(path) or (latest is not None and latest[0] >= upto):
             continue
         current = _committed(spark, root, table).filter(F.col("batch_id") <= upto).drop("batch_id")
         attempt = _new_attempt()
         _fold(current, table).write.mode("errorifexists").parquet(os.path.join(_base_dir(path), f"v={upto}-{attempt}"))
-        with open(os.path.join(_base_dir(path), f"_done_{upto}__{attempt}"), "x") as marker:
-            marker.write(attempt)
+        _mark(os.path.join(_base_dir(path), f"_done_{upto}__{attempt}"))
 
 
 def clean_lines_table(spark: SparkSession, root: str) -> DataFrame:
