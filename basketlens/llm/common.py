@@ -7,8 +7,6 @@ exactly, whatever other scripts a text holds.
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from basketlens.session import checkpoint_dir
+from basketlens.session import written
 
 _WORD_BYTES = bytes(
     b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else b + 32 if 0x41 <= b <= 0x5A else 0x20 for b in range(256)
@@ -71,11 +69,5 @@ def map_texts(
     return chosen.mapInArrow(run, schema)
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` as Parquet under the session's shared checkpoint folder
-    and read it back: later steps reread the files and never recompute, also
-    after the loss of an executor. The files go with the checkpoint folder."""
-    spark = df.sparkSession
-    path = os.path.join(checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+#: Tables that later steps reread: never recomputed, also after a lost executor.
+stored = written
