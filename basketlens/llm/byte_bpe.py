@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -27,9 +28,10 @@ from basketlens.llm.common import map_texts
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded pieces kept per Python worker; beyond it the table starts anew.
-KEPT_PIECES = 400_000
-#: Pieces in one query, and tokens in one decoding query: bounds on its memory.
-PIECES_AT_ONCE, TOKENS_AT_ONCE = 50_000, 1_000_000
+KEPT_PIECES = 300_000
+#: Bytes of text split at a time, pieces in one encoding query and tokens in
+#: one decoding query: bounds on a task's memory.
+BYTES_AT_ONCE, PIECES_AT_ONCE, TOKENS_AT_ONCE = 2_000_000, 20_000, 400_000
 #: A piece of more bytes takes as many rounds as it has merges, each over all
 #: of its bytes; tiktoken's own merge routine handles those few.
 LONG_PIECE = 200
@@ -75,18 +77,27 @@ class ByteBpe:
     def __init__(self, ranks_file: str, pattern: str) -> None:
         with open(ranks_file, "rb") as lines:
             self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-        self.split = regex.compile(pattern).findall
-        self.whole = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
-        merges = [
-            (self.ranks[t[:i]], self.ranks[t[i:]], rank)
-            for t, rank in self.ranks.items()
-            for i in range(1, len(t))
-            if t[:i] in self.ranks and t[i:] in self.ranks
-        ]
-        self._table("merges", ("left_id", "right_id", "id"), zip(*merges, strict=True))
-        self._table("vocabulary", ("id", "bytes"), (self.ranks.values(), [t.decode("latin-1") for t in self.ranks]))
+        self.pattern, self.split = pattern, regex.compile(pattern).findall
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self.codes: dict[str, bytes] = {}
+        self.tables: set[str] = set()
+
+    @cached_property
+    def whole(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
+
+    def _need_merges(self) -> None:
+        if "merges" not in self.tables:
+            ranks = self.ranks
+            splits = ((t[:i], t[i:], rank) for t, rank in ranks.items() for i in range(1, len(t)))
+            merges = np.array([(ranks[a], ranks[b], rank) for a, b, rank in splits if a in ranks and b in ranks], np.int32)
+            self._table("merges", ("left_id", "right_id", "id"), merges.T.copy())
+            self.tables.add("merges")
+
+    def _need_vocabulary(self) -> None:
+        if "vocabulary" not in self.tables:
+            self._table("vocabulary", ("id", "bytes"), (list(self.ranks.values()), [t.decode("latin-1") for t in self.ranks]))
+            self.tables.add("vocabulary")
 
     def _table(self, name: str, columns: Iterable[str], values: Iterable) -> None:
         rows = pa.table({c: pa.array(v) for c, v in zip(columns, values, strict=True)})
@@ -96,6 +107,7 @@ class ByteBpe:
 
     def encode_pieces(self, pieces: list[str]) -> dict[str, list[int]]:
         """Token ids of each distinct piece."""
+        self._need_merges()
         out, rest = {}, []
         for piece in pieces:
             raw = piece.encode()
@@ -129,6 +141,7 @@ class ByteBpe:
         """Bytes of texts whose token ids stand one after the other in
         ``ids``, each up to its place in ``ends``. One query takes a bounded
         number of tokens; a text that spans queries is put together again."""
+        self._need_vocabulary()
         out: list[list[str]] = [[] for _ in ends]
         for start in range(0, len(ids), TOKENS_AT_ONCE):
             pos = np.arange(start, min(start + TOKENS_AT_ONCE, len(ids)))
@@ -152,11 +165,14 @@ def encode_texts(
 
     def encode(batches):
         for batch in batches:
-            texts = [(t or b"").decode() for t in batch[text_col].to_pylist()]
-            ids = tokenizer(ranks_file, pattern).encode(texts)
-            ends = np.cumsum([0, *map(len, ids)])
-            values = np.concatenate([np.empty(0, np.int32), *ids])
-            yield {id_col: batch[id_col], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))}
+            share = pc.binary_length(batch[text_col]).fill_null(0).to_numpy().cumsum(dtype=np.int64) // BYTES_AT_ONCE
+            starts = np.flatnonzero(np.diff(share, prepend=-1)).tolist()
+            for start, end in zip(starts, [*starts[1:], len(share)], strict=False):
+                texts = [(t or b"").decode() for t in batch[text_col][start:end].to_pylist()]
+                ids = tokenizer(ranks_file, pattern).encode(texts)
+                offsets = np.cumsum([0, *map(len, ids)])
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids)))
+                yield {id_col: batch[id_col][start:end], "ids": lists}
 
     return map_texts(docs, (id_col, text_col), encode, f"{id_col} {dict(docs.dtypes)[id_col]}, ids array<int>", lists=False)
 
