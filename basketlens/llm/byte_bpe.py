@@ -37,27 +37,21 @@ BYTES_AT_ONCE, PIECES_AT_ONCE, TOKENS_AT_ONCE = 2_000_000, 20_000, 400_000
 LONG_PIECE = 200
 
 ENCODE = """
-WITH RECURSIVE tokens(piece, pos, id, round) AS (
-    SELECT piece, pos, id, 0 FROM piece_bytes
+WITH RECURSIVE tokens(piece, pos, id, done) AS (
+    SELECT piece, pos, id, false FROM piece_bytes
     UNION ALL
-    SELECT piece, pos, CASE WHEN pos = least % 1000 THEN merged ELSE id END, round + 1
+    SELECT piece, pos, CASE WHEN pos = least % 1000 THEN least // 1000 ELSE id END, least IS NULL
     FROM (
-        SELECT *, lag(pos) OVER (PARTITION BY piece ORDER BY pos) AS before
+        SELECT *, lag(pos) OVER (PARTITION BY piece ORDER BY pos) AS before, min(found) OVER (PARTITION BY piece) AS least
         FROM (
-            SELECT *, min(found) OVER (PARTITION BY piece) AS least
-            FROM (
-                SELECT t.*, m.id AS merged, m.id * 1000 + t.pos AS found
-                FROM (SELECT *, lead(id) OVER (PARTITION BY piece ORDER BY pos) AS right_id FROM tokens) t
-                LEFT JOIN merges m ON m.left_id = t.id AND m.right_id = t.right_id
-            )
+            SELECT t.*, m.id * 1000 + t.pos AS found
+            FROM (SELECT *, lead(id) OVER (PARTITION BY piece ORDER BY pos) AS right_id FROM tokens WHERE NOT done) t
+            LEFT JOIN merges m ON m.left_id = t.id AND m.right_id = t.right_id
         )
-        WHERE least IS NOT NULL
     )
-    WHERE before IS NULL OR before <> least % 1000
+    WHERE least IS NULL OR before IS NULL OR before <> least % 1000
 )
-SELECT piece, list(id ORDER BY pos) AS ids
-FROM tokens JOIN (SELECT piece, max(round) AS round FROM tokens GROUP BY piece) USING (piece, round)
-GROUP BY piece
+SELECT piece, list(id ORDER BY pos) AS ids FROM tokens WHERE done GROUP BY piece
 """
 
 DECODE = """
@@ -117,6 +111,7 @@ class ByteBpe:
                 out[piece] = self.whole._encode_single_piece(raw)
             else:
                 rest.append(raw)
+        rest.sort(key=len)  # pieces of a query then take about the same number of rounds
         of_byte = [self.ranks[bytes([b])] for b in range(256)]
         for i in range(0, len(rest), PIECES_AT_ONCE):
             part = rest[i : i + PIECES_AT_ONCE]

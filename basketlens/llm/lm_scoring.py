@@ -24,9 +24,9 @@ END = b"\n"
 #: The most frequent words' counts are sent to the tasks; others are joined.
 COMMON_WORDS, COMMON_BYTES = 1 << 17, 64
 #: Bytes of text turned into numbers at a time.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_500_000
 #: Distinct contexts with their next byte that a task counts before it sends them.
-KEPT_GRAMS = 2_000_000
+KEPT_GRAMS = 1_000_000
 
 
 def _tokens(text: bytes | None) -> list[bytes]:
