@@ -9,11 +9,13 @@ a chart are small (one row per label, bin or country).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.operators.ordering import global_row_number
+from basketlens.session import written
 
 # Segment labels by tier, from the highest mean spend down, and the three
 # campaign actions recommended for each.
@@ -175,13 +177,20 @@ def customer_landscape(mart: DataFrame) -> DataFrame:
 
 
 def segment_distribution(mart: DataFrame) -> DataFrame:
-    """Customers and percent per non-null label, largest first."""
+    """Customers and percent per non-null label; ``position`` is 1 for the
+    largest (equal ones by label)."""
     counts = mart.filter(F.col("segment_label").isNotNull()).groupBy("segment_label").agg(
         F.count(F.lit(1)).alias("customers")
     )
     # Share of total over the aggregated rows: one row per label.
     total = F.sum("customers").over(Window.partitionBy())
-    return counts.select("segment_label", "customers", (F.col("customers") * 100.0 / total).alias("pct"))
+    largest_first = Window.orderBy(F.desc("customers"), "segment_label")
+    return counts.select(
+        "segment_label",
+        "customers",
+        (F.col("customers") * 100.0 / total).alias("pct"),
+        F.row_number().over(largest_first).alias("position"),
+    )
 
 
 def segment_box_stats(mart: DataFrame, whisker: float = 1.5) -> DataFrame:
@@ -295,16 +304,39 @@ def default_selection(mart: DataFrame) -> tuple[DataFrame, DataFrame]:
     return selected, cap
 
 
-def dashboard_panels(mart: DataFrame, threshold: float = 0.5) -> dict[str, DataFrame]:
-    """Every panel of the dashboard for its default selection."""
-    selected, cap = default_selection(mart)
-    return {
-        "segment_distribution": segment_distribution(selected),
-        "revenue_by_segment": revenue_by_segment(selected),
-        "churn_histogram": churn_histogram(selected),
-        "top_at_risk": top_at_risk(selected, threshold),
-        "segment_playbook": segment_playbook(selected),
+PANEL_SCHEMA = {
+    "segment_label": "string",
+    "position": "int",
+    "customer_id": "bigint",
+    "customers": "bigint",
+    "amount": "double",
+    "average": "double",
+    "pct": "double",
+    "recency": "bigint",
+    "churn_probability": "double",
+    "actions": "array<string>",
+}
+
+
+def dashboard_panels(selected: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """All panels of the dashboard for the selected customers, as one table:
+    ``panel`` names the panel, and columns it doesn't use are null."""
+    selected = written(selected)
+    panels = {
+        "kpis": (customer_kpis(selected, threshold), {"amount": "total_revenue", "average": "avg_order_value", "pct": "churn_risk_pct"}),
+        "segments": (segment_distribution(selected), {}),
+        "revenue": (revenue_by_segment(selected), {"amount": "total_revenue", "average": "avg_revenue"}),
+        "histogram": (churn_histogram(selected), {"position": "bin"}),
+        "at_risk": (revenue_at_risk(selected, threshold), {"customers": "at_risk_customers", "amount": "revenue_at_risk"}),
+        "top_at_risk": (top_at_risk(selected, threshold), {"amount": "monetary"}),
+        "playbook": (segment_playbook(selected), {"position": "tier"}),
     }
+    parts = []
+    for name, (rows, sources) in panels.items():
+        values = {c: sources.get(c, c) for c in PANEL_SCHEMA}
+        columns = [(F.col(v) if v in rows.columns else F.lit(None)).cast(PANEL_SCHEMA[c]).alias(c) for c, v in values.items()]
+        parts.append(rows.select(F.lit(name).alias("panel"), *columns))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def dashboard_refresh(mart: DataFrame, threshold: float = 0.5) -> DataFrame:

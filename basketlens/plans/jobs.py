@@ -13,11 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import cleaning, dashboard, features, metrics, rfm, sampling, segmentation
+from basketlens.operators import baskets, cleaning, dashboard, features, history, metrics, rfm, sampling, segmentation
 from basketlens.operators import churn as churn_models
 from basketlens.operators.mart import customer_mart as build_mart
 from basketlens.operators.mart import standin_churn_probability
-from basketlens.session import prepare_session, reliable_checkpoint
+from basketlens.session import prepare_session, reliable_checkpoint, written
 from basketlens.sources import (
     read_customer_mart,
     read_importances,
@@ -32,6 +32,8 @@ DEFAULT_SEGMENTS = ("Champions", "At Risk")
 DEFAULT_COUNTRIES = ("United Kingdom", "Germany", "France")
 DEFAULT_MONETARY = (100.0, 5000.0)
 RISK_THRESHOLD = 0.5
+# How far back customers' earlier state is compared with today's.
+HALF_YEAR = dt.timedelta(days=182)
 
 
 # --- inputs -----------------------------------------------------------------------
@@ -370,6 +372,63 @@ def rfm_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
     return segmentation.rfm_segmentation(base)
 
 
+def segment_migration_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Segments of half a year ago against today's, each clustered anew."""
+    clean = written(clean_lines(spark, base_dir).select("customer_id", "invoice_no", "invoice_ts", "quantity", "unit_price"))
+    values, ref = rfm.rfm_table_and_reference(clean)
+    if ref is None:
+        return spark.createDataFrame([], "label_before string, label_now string, customers bigint")
+    then = ref - HALF_YEAR
+    earlier = reliable_checkpoint(rfm.rfm_table(clean.filter(F.col("invoice_ts") < F.lit(then).cast("timestamp_ntz")), then))
+    if earlier.isEmpty():
+        before = spark.createDataFrame([], "customer_id bigint, segment_label string")
+    else:
+        before = segmentation.rfm_segmentation(earlier)
+    return segmentation.segment_migration(segmentation.rfm_segmentation(values), before)
+
+
+# --- behaviour over time and baskets ----------------------------------------------
+
+
+def comeback_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.comeback_rates(clean_lines(spark, base_dir), _reference(spark, base_dir))
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.cohort_retention(ingest_legacy_export(spark, base_dir))
+
+
+def churn_feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    clean, ref = written(clean_lines(spark, base_dir)), _reference(spark, base_dir)
+    return history.feature_drift(history.features_as_of(clean, ref - HALF_YEAR), history.features_as_of(clean, ref))
+
+
+def churn_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.churn_forecast(written(clean_lines(spark, base_dir)), _reference(spark, base_dir))
+
+
+def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.bought_together(clean_lines(spark, base_dir))
+
+
+def cross_sell_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offers for the customers of the Loyal segment."""
+    clean = written(clean_lines(spark, base_dir).select("invoice_no", "customer_id", "stock_code"))
+    loyal = mart_table(spark, base_dir).filter(F.col("segment_label") == "Loyal")
+    return baskets.cross_sell_offers(clean, loyal, baskets.bought_together(clean))
+
+
+def cancellation_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.cancellation_matches(raw_lines(spark, base_dir))
+
+
+def export_file_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RFM scores from one eight-column export alone."""
+    prepare_session(spark)
+    lines = cleaning.clean_legacy_lines(read_legacy_export(spark, table_path(base_dir, "legacy_invoice_lines")))
+    return rfm.score_rfm(rfm.rfm_table_and_reference(lines)[0], checkpoint=False)
+
+
 # --- customer mart ----------------------------------------------------------------
 
 
@@ -446,6 +505,10 @@ def campaign_target_list(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.campaign_target_list(mart_table(spark, base_dir), RISK_THRESHOLD)
 
 
+def dashboard_panels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.dashboard_panels(filter_customers(spark, base_dir), RISK_THRESHOLD)
+
+
 def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.dashboard_refresh(mart_table(spark, base_dir), RISK_THRESHOLD)
 

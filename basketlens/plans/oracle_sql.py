@@ -503,7 +503,8 @@ SELECT customer_id, segment_label, recency, frequency, monetary, avg_order_value
 
 SEGMENT_DISTRIBUTION = """
 SELECT segment_label, count(*) AS customers,
-    100.0 * count(*) / (SELECT count(*) FROM dashboard_customers WHERE segment_label IS NOT NULL) AS pct
+    100.0 * count(*) / (SELECT count(*) FROM dashboard_customers WHERE segment_label IS NOT NULL) AS pct,
+    CAST(row_number() OVER (ORDER BY count(*) DESC, segment_label) AS INTEGER) AS position
 FROM dashboard_customers WHERE segment_label IS NOT NULL GROUP BY segment_label
 """
 
