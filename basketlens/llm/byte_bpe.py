@@ -28,7 +28,7 @@ from basketlens.llm.common import map_texts
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded pieces kept per Python worker; beyond it the table starts anew.
-KEPT_PIECES = 300_000
+KEPT_PIECES = 700_000
 #: Bytes of text split at a time, pieces in one encoding query and tokens in
 #: one decoding query: bounds on a task's memory.
 BYTES_AT_ONCE, PIECES_AT_ONCE, TOKENS_AT_ONCE = 2_000_000, 20_000, 400_000
