@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.operators.ordering import global_row_number
+from basketlens.operators.ordering import global_row_number, join_per_group
 from basketlens.session import written
 
 # Segment labels by tier, from the highest mean spend down, and the three
@@ -208,7 +208,7 @@ def segment_box_stats(mart: DataFrame, whisker: float = 1.5) -> DataFrame:
     )
     pos = F.col("_g") - F.col("_start") + 1
     n = F.col("customers")
-    j = numbered.join(per_label, "segment_label")
+    j = join_per_group(numbered, per_label, ["segment_label"])
 
     def quantile(p: float):
         h = F.lit(p) * (n - 1)
@@ -232,12 +232,12 @@ def segment_box_stats(mart: DataFrame, whisker: float = 1.5) -> DataFrame:
         }
     )
     m = F.col("monetary")
-    whiskers = rows.join(fences.select("segment_label", "_lo", "_hi"), "segment_label").groupBy("segment_label").agg(
+    whiskers = join_per_group(rows, fences, ["segment_label"]).groupBy(*fences.columns).agg(
         F.min(F.when(m >= F.col("_lo"), m)).alias("lower_whisker"),
         F.max(F.when(m <= F.col("_hi"), m)).alias("upper_whisker"),
         F.count_if((m < F.col("_lo")) | (m > F.col("_hi"))).alias("outliers"),
     )
-    return fences.join(whiskers, "segment_label").select(
+    return whiskers.select(
         "segment_label",
         F.col("customers").cast("bigint").alias("customers"),
         "q1",
@@ -257,10 +257,8 @@ def revenue_outliers(mart: DataFrame, whisker: float = 1.5) -> DataFrame:
         (F.col("q1") - whisker * (F.col("q3") - F.col("q1"))).alias("lower_fence"),
         (F.col("q3") + whisker * (F.col("q3") - F.col("q1"))).alias("upper_fence"),
     )
-    # One row per label; adaptive execution broadcasts it when its measured
-    # size allows.
     return (
-        mart.join(stats, "segment_label")
+        join_per_group(mart, stats, ["segment_label"])
         .filter((F.col("monetary") < F.col("lower_fence")) | (F.col("monetary") > F.col("upper_fence")))
         .select(
             "customer_id",

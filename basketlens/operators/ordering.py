@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.session import reliable_checkpoint
+from basketlens.session import reliable_checkpoint, written
 
 _POS_BITS = 33
 _POS_MASK = (1 << _POS_BITS) - 1
@@ -48,6 +48,18 @@ def _offsets(per_part: DataFrame, value_cols: Sequence[str]) -> DataFrame:
     )
 
 
+def join_per_group(rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str = "inner", most_groups: int = 100_000) -> DataFrame:
+    """Join ``groups``, a table of one row per group, to every row.
+
+    The groups are counted first. Up to ``most_groups`` of them are sent to all
+    tasks, so that rows of a frequent group are never hashed into one task;
+    more go through a shuffled join, whose skewed partitions adaptive execution
+    splits.
+    """
+    groups = written(groups)
+    return rows.join(F.broadcast(groups) if groups.count() <= most_groups else groups, list(on), how)
+
+
 def global_row_number(df: DataFrame, order_cols: Sequence[str | Column], out: str = "row_number") -> DataFrame:
     """Add ``out`` = 1-based position of each row in the total order given by
     ``order_cols`` (which must not tie, or ties are split arbitrarily)."""
@@ -87,7 +99,7 @@ def running_totals(
         starts = glob.groupBy(*group_cols).agg(
             *[F.min_by(F.col(f"_g_{c}") - F.col(c), F.col("_mid")).alias(f"_start_{c}") for c in value_cols]
         )
-        glob = glob.join(starts, list(group_cols), "left").withColumns(
+        glob = join_per_group(glob, starts, group_cols, "left").withColumns(
             {f"{prefix}{c}": F.col(f"_g_{c}") - F.col(f"_start_{c}") for c in value_cols}
         )
     else:

@@ -183,6 +183,25 @@ def score_rfm(
     return scored.select(*cols)
 
 
+def _summary(rfm: DataFrame, quartiles: dict[str, list[F.Column]], places: int) -> DataFrame:
+    """One row per metric, all from a single aggregate; ``quartiles`` holds
+    each metric's three aggregate expressions."""
+    rows = []
+    for m in METRICS:
+        value = F.col(m).cast("double")
+        exact = m == "monetary" and "monetary_exact" in rfm.columns
+        stats = {
+            "mean": F.avg("monetary_exact").cast("double") if exact else F.avg(value),
+            "std": F.stddev_samp(value),
+            "min": F.min(value),
+            **dict(zip(("q25", "q50", "q75"), quartiles[m], strict=True)),
+            "max": F.max(value),
+        }
+        rounded = [round_half_even(c, places).alias(name) for name, c in stats.items()]
+        rows.append(F.struct(F.lit(m).alias("metric"), F.count(F.lit(1)).alias("count"), *rounded))
+    return rfm.agg(F.array(*rows).alias("metrics")).select(F.inline("metrics"))
+
+
 def rfm_describe(rfm_ranked: DataFrame, n: int | None = None, places: int = 2) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of each metric,
     rounded half to even.
@@ -193,73 +212,26 @@ def rfm_describe(rfm_ranked: DataFrame, n: int | None = None, places: int = 2) -
     """
     if n is None:
         n = rfm_ranked.count()
-    rows = []
-    for m in METRICS:
-        value = F.col(m).cast("double")
-        asc_pos = F.col(f"{m}_rank") if m == "recency" else F.lit(n + 1) - F.col(f"{m}_rank")
-        quarts = []
-        for p in (0.25, 0.5, 0.75):
-            h = p * (n - 1) if n > 0 else 0.0
-            lo = int(h) + 1
-            hi = min(lo + 1, n) if n > 0 else 1
-            frac = h - int(h)
-            v_lo = F.max(F.when(asc_pos == lo, value))
-            v_hi = F.max(F.when(asc_pos == hi, value))
-            quarts.append(v_lo + F.lit(frac) * (v_hi - v_lo))
-        mean = F.avg("monetary_exact").cast("double") if (m == "monetary" and "monetary_exact" in rfm_ranked.columns) else F.avg(value)
-        stats = rfm_ranked.agg(
-            F.count(F.lit(1)).alias("count"),
-            mean.alias("mean"),
-            F.stddev_samp(value).alias("std"),
-            F.min(value).alias("min"),
-            quarts[0].alias("q25"),
-            quarts[1].alias("q50"),
-            quarts[2].alias("q75"),
-            F.max(value).alias("max"),
-        ).select(F.lit(m).alias("metric"), "*")
-        rows.append(stats)
-    out = rows[0].unionByName(rows[1]).unionByName(rows[2])
-    return out.select(
-        "metric",
-        F.col("count").cast("bigint").alias("count"),
-        *[round_half_even(c, places).alias(c) for c in ("mean", "std", "min", "q25", "q50", "q75", "max")],
-    )
+
+    def quartile(m: str, p: float) -> F.Column:
+        position = F.col(f"{m}_rank") if m == "recency" else F.lit(n + 1) - F.col(f"{m}_rank")
+        at = p * max(n - 1, 0)
+        low = int(at) + 1
+        below, above = (F.max(F.when(position == i, F.col(m).cast("double"))) for i in (low, min(low + 1, max(n, 1))))
+        return below + F.lit(at - int(at)) * (above - below)
+
+    return _summary(rfm_ranked, {m: [quartile(m, p) for p in (0.25, 0.5, 0.75)] for m in METRICS}, places)
 
 
 def approx_rfm_describe(rfm: DataFrame, accuracy: int = 10_000, places: int = 2) -> DataFrame:
     """As ``rfm_describe`` but quartiles come from ``percentile_approx``
     (bounded memory, no sort); every other statistic is exact."""
-    rows = []
-    for m in METRICS:
-        value = F.col(m).cast("double")
-        q = F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy)
-        mean = F.avg("monetary_exact").cast("double") if (m == "monetary" and "monetary_exact" in rfm.columns) else F.avg(value)
-        rows.append(
-            rfm.agg(
-                F.count(F.lit(1)).alias("count"),
-                mean.alias("mean"),
-                F.stddev_samp(value).alias("std"),
-                F.min(value).alias("min"),
-                q.alias("q"),
-                F.max(value).alias("max"),
-            ).select(
-                F.lit(m).alias("metric"),
-                "count",
-                "mean",
-                "std",
-                "min",
-                F.col("q")[0].alias("q25"),
-                F.col("q")[1].alias("q50"),
-                F.col("q")[2].alias("q75"),
-                "max",
-            )
-        )
-    out = rows[0].unionByName(rows[1]).unionByName(rows[2])
-    return out.select(
-        "metric",
-        F.col("count").cast("bigint").alias("count"),
-        *[round_half_even(c, places).alias(c) for c in ("mean", "std", "min", "q25", "q50", "q75", "max")],
-    )
+
+    def quartiles(m: str) -> list[F.Column]:
+        found = F.percentile_approx(F.col(m).cast("double"), [0.25, 0.5, 0.75], accuracy)
+        return [found[i] for i in range(3)]
+
+    return _summary(rfm, {m: quartiles(m) for m in METRICS}, places)
 
 
 def standardize(df: DataFrame, cols: list[str], suffix: str = "_z", fit_on: DataFrame | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ operators of ``basketlens.operators``; any writing of tables is left to
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,8 @@ from basketlens.operators import baskets, cleaning, dashboard, features, history
 from basketlens.operators import churn as churn_models
 from basketlens.operators.mart import customer_mart as build_mart
 from basketlens.operators.mart import standin_churn_probability
-from basketlens.session import prepare_session, reliable_checkpoint, written
+from basketlens.plans import refresh
+from basketlens.session import checkpoint_dir, prepare_session, reliable_checkpoint, written
 from basketlens.sources import (
     read_customer_mart,
     read_importances,
@@ -161,8 +164,8 @@ def approx_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def standardize_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, _, scores = _scores(spark, base_dir)
-    return rfm.standardize_rfm(scores)
+    values, _ = _rfm_values(spark, base_dir)
+    return rfm.standardize_rfm(values)
 
 
 def rfm_segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -289,25 +292,29 @@ def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, feature string, importance double")
 
 
-def churn_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    from basketlens.plans.refresh import compare_models
+def _output_folder(spark: SparkSession, job: str) -> str:
+    """A new folder of the session's checkpoint area."""
+    return os.path.join(checkpoint_dir(spark), f"{job}-{uuid.uuid4().hex}")
 
-    feats, split = _split(spark, base_dir)
-    result = compare_models(feats, split)
+
+def churn_model_comparison(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, params: dict | None = None
+) -> DataFrame:
+    """One row per model. The scored test rows, the tree models' feature
+    importances and the classification reports are written under ``out_dir``
+    (default: a new folder of the checkpoint area)."""
+    result = refresh.compare_models(*_split(spark, base_dir), params)
+    out_dir = out_dir or _output_folder(spark, "comparison")
+    for name in ("scored", "importances", "reports"):
+        refresh.write_table(result[name], out_dir, name)
     return result["comparison"]
 
 
 def end_to_end_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """The scheduled refresh, writing every table under a new folder of the
     session's checkpoint area; returns the manifest of written tables."""
-    import os
-    import uuid
-
-    from basketlens.plans.refresh import end_to_end_refresh as refresh
-    from basketlens.session import checkpoint_dir
-
-    out = os.path.join(checkpoint_dir(spark), f"refresh-{uuid.uuid4().hex}")
-    return refresh(spark, base_dir, out)
+    prepare_session(spark)
+    return refresh.end_to_end_refresh(spark, base_dir, _output_folder(spark, "refresh"))
 
 
 # --- segmentation -----------------------------------------------------------------
@@ -359,9 +366,8 @@ def segment_churn_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kmeans_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, _, scores = _scores(spark, base_dir)
-    z = rfm.standardize_rfm(scores)
-    return segmentation.kmeans_k_sweep(z)
+    values, _ = _rfm_values(spark, base_dir)
+    return segmentation.kmeans_k_sweep(rfm.standardize_rfm(values))
 
 
 def rfm_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -434,11 +440,9 @@ def export_file_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     _, _, scores = _scores(spark, base_dir)
-    standin = scores.withColumn("segment", segmentation.standin_segment())
-    labels = segmentation.label_segments(standin.select("customer_id", "segment", "monetary"))
-    probs = scores.select("customer_id", standin_churn_probability().alias("churn_probability"))
+    standin = scores.withColumns({"segment": segmentation.standin_segment(), "churn_probability": standin_churn_probability()})
     countries = cleaning.latest_countries(raw_lines(spark, base_dir))
-    return build_mart(scores, labels, probs, countries=countries)
+    return build_mart(segmentation.label_segments(standin), countries=countries)
 
 
 # --- dashboard over the mart ------------------------------------------------------

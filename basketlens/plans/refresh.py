@@ -72,28 +72,31 @@ def compare_models(feats: DataFrame, split: DataFrame, params: dict | None = Non
     }
 
 
-def _write(df: DataFrame, out_dir: str, name: str) -> DataFrame:
+def write_table(df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Write a table under ``out_dir``, never over existing data; read it back."""
     path = os.path.join(out_dir, name)
-    # The refresh writes into a new folder and never replaces existing data.
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def end_to_end_refresh(spark: SparkSession, base_dir: str, out_dir: str, params: dict | None = None) -> DataFrame:
     """Run the whole pipeline over ``base_dir`` and write every table under
-    ``out_dir``. Returns a small manifest: table name and row count."""
+    ``out_dir``. Returns a small manifest: each table's name, path and
+    row count."""
     prepare_session(spark)
     raw = read_invoice_lines(spark, table_path(base_dir, "invoice_lines"))
     legacy = read_legacy_export(spark, table_path(base_dir, "legacy_invoice_lines"))
-    written: list[tuple[str, int]] = []
+    written: list[tuple[str, str, int]] = []
 
     def put(df: DataFrame, name: str) -> DataFrame:
-        stored = _write(df, out_dir, name)
-        written.append((name, stored.count()))
+        stored = write_table(df, out_dir, name)
+        written.append((name, os.path.join(out_dir, name), stored.count()))
         return stored
 
+    put(cleaning.raw_profile(raw), "raw_profile")
     put(cleaning.rejected_lines(raw), "quarantine")
     clean = put(cleaning.clean_transactions(raw), "clean_lines")
+    put(cleaning.clean_profile(clean), "clean_profile")
     put(cleaning.combine_with_legacy(clean, cleaning.clean_legacy_lines(legacy)), "combined_clean_lines")
     ref = rfm.reference_time(clean)
     scores = put(rfm.rfm_scores(clean, ref, keep_exact=True), "customer_rfm")
@@ -121,14 +124,11 @@ def end_to_end_refresh(spark: SparkSession, base_dir: str, out_dir: str, params:
     scored_customers = put(
         churn_models._score(result["models"]["logistic_regression"], every, "logistic_regression"), "scored_customers"
     )
-    mart = customer_mart(
-        scores,
-        segmented.select("customer_id", "segment_label"),
-        scored_customers.select("customer_id", F.col("probability").alias("churn_probability")),
-        clean,
-    )
+    customers = segmented.join(scored_customers.select("customer_id", F.col("probability").alias("churn_probability")), "customer_id", "left")
+    mart = customer_mart(customers, clean)
     mart = put(mart, "customer_mart")
     put(dashboard.campaign_target_list(mart), "campaign_targets")
-    put(dashboard.segment_playbook(mart), "segment_playbook")
+    selected, _ = dashboard.default_selection(mart)
+    put(dashboard.dashboard_panels(selected), "dashboard_panels")
     put(dashboard.dashboard_refresh(mart), "dashboard_headline")
-    return spark.createDataFrame(written, "table string, rows bigint")
+    return spark.createDataFrame(written, "table string, path string, rows bigint")

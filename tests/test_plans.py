@@ -41,3 +41,14 @@ def test_rank_windows_are_partitioned(spark, data_dir):
     df = jobs.rfm_ranks(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(df)
     assert "row_number()" not in plan
+
+
+@pytest.mark.parametrize("name", ["segment_box_stats", "revenue_outliers", "roc_auc", "precision_recall_curve", "approx_roc_auc"])
+def test_rows_arent_shuffled_on_their_label_or_model(spark, data_dir, name):
+    # So low a threshold makes small tables plan like large ones.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    try:
+        plan = _plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
