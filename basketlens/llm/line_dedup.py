@@ -56,6 +56,7 @@ def drop_repeated_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     most_filter_bits: int = 1 << 31,
+    most_sent: int = 500_000,
 ) -> DataFrame:
     """Remove lines of ``least_chars`` or more characters that ``least_docs``
     or more documents hold, except in the document with the largest id.
@@ -65,7 +66,9 @@ def drop_repeated_lines(
     names. A null or empty text is one empty line and comes back empty. Ids
     name documents: rows that repeat one count as one document.
     ``most_filter_bits`` bounds the broadcast filter; a fuller filter suspects
-    more lines, which costs shuffled rows but never changes the result.
+    more lines, which costs shuffled rows but never changes the result. Up to
+    ``most_sent`` different repeated lines are sent to all tasks; with more,
+    each document's own are joined to it, which shuffles the texts.
     """
     spark = docs.sparkSession
     blocks = blocks_for(64 * docs.count(), most_filter_bits)
@@ -85,24 +88,31 @@ def drop_repeated_lines(
     found = stored(map_texts(docs, (id_col, text_col), suspects, f"{id_col} {kind}, key binary"))
     repeated = found.groupBy("key").agg(F.count_distinct(id_col).alias("n"), F.max(id_col).alias("keeper"))
     repeated = stored(repeated.where(F.col("n") >= least_docs).select("key", "keeper"))
-    dropped = found.join(repeated, "key").where(F.col(id_col) != F.col("keeper")).select(F.col(id_col).alias("of"), "key")
-    dropped = stored(dropped.groupBy("of").agg(F.collect_set("key").alias("dropped_keys")))
-
+    sent = repeated.count() <= most_sent
+    few = repeated.select("key", F.col("keeper").cast("binary") if kind == "string" else "keeper")  # ids as tasks see them
+    keepers = spark.sparkContext.broadcast({bytes(k): d for k, d in few.toLocalIterator()} if sent else {})
     old = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    joined = docs.select(*old).join(dropped, F.col(id_col) == F.col("of"), "left").drop("of")
+    fields = ", ".join(f"`{c}` {t}" for c, t in docs.select(*old).dtypes)
 
     def rewrite(batches):
         for batch in batches:
             texts, n_lines, n_dropped = [], [], []
-            for text, gone in zip(batch[text_col].to_pylist(), batch["dropped_keys"].to_pylist(), strict=True):
+            own = [None] * len(batch[id_col]) if sent else batch["dropped_keys"].to_pylist()
+            for doc, text, gone in zip(batch[id_col].to_pylist(), batch[text_col].to_pylist(), own, strict=True):
                 lines = (text or b"").split(b"\n")
-                if gone:
-                    gone = set(gone)
-                    lines = [x for x, k in zip(lines, long_keys(text, least_chars), strict=True) if k not in gone]
-                n_lines.append((text or b"").count(b"\n") + 1)
+                n_lines.append(len(lines))
+                if sent or gone:
+                    gone, keeper = set(gone or ()), keepers.value.get
+                    lines = [x for x, k in zip(lines, long_keys(text, least_chars), strict=True) if k not in gone and (doc is None or keeper(k, doc) == doc)]
                 n_dropped.append(n_lines[-1] - len(lines))
                 texts.append(b"\n".join(lines))
-            yield {**batch, text_col: texts, "n_lines": n_lines, "n_dropped": n_dropped}
+            yield {**{c: batch[c] for c in old}, text_col: texts, "n_lines": n_lines, "n_dropped": n_dropped}
 
-    fields = ", ".join(f"`{c}` {t}" for c, t in docs.select(*old).dtypes)
-    return map_texts(joined, joined.columns, rewrite, f"{fields}, n_lines long, n_dropped long", lists=False)
+    schema = f"{fields}, n_lines long, n_dropped long"
+    if sent:
+        return map_texts(docs, old, rewrite, schema, lists=False)
+    dropped = found.join(repeated, "key").where(F.col(id_col) != F.col("keeper")).select(F.col(id_col).alias("of"), "key")
+    dropped = stored(dropped.groupBy("of").agg(F.collect_set("key").alias("dropped_keys")))
+
+    joined = docs.select(*old).join(dropped, F.col(id_col) == F.col("of"), "left").drop("of")
+    return map_texts(joined, joined.columns, rewrite, schema, lists=False)

@@ -3,7 +3,9 @@
 import re
 from collections import defaultdict
 
+import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from basketlens.llm.exact_dedup import exact_groups
 from basketlens.llm.graph import connected_components
@@ -102,3 +104,13 @@ def test_repeated_passages(docs, texts, no_docs):
     assert found == want
     assert want[47][2] == 70 and want[61][2] == len(words[61])
     assert remove_repeated_passages(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("id_type", ["long", "string"])
+def test_repeated_lines_sent_or_joined_give_the_same(spark, id_type):
+    line = "A line of more than forty characters that documents share"
+    rows = [(i, f"own {i}\n  {line}\n{line.upper()}", i) for i in range(8)] + [(8, None, 0), (9, "", 0), (9, line, 1), (None, line, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_lines long").withColumn("doc_id", F.col("doc_id").cast(id_type))
+    sent, joined = (sorted(map(str, drop_repeated_lines(docs, most_sent=n).collect())) for n in (100, 0))
+    assert sent == joined
+    assert sum(line in row for row in sent) == 2  # the last document's and the one without an id
