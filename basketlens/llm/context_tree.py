@@ -7,8 +7,13 @@ context's own estimate counts against those of its longer contexts follows
 from how well either would have coded the training text: the two are mixed
 with even prior odds at every node of the tree.
 
-Only the contexts that the caller passes are in the tree; whatever else follows
-in a context is coded by one estimate that its other continuations share.
+``ContextTree`` holds a whole tree in memory. ``BranchedTree`` gives the same
+probabilities for a tree of any size: contexts that end in the same ``ROOT``
+bytes are one branch, which is weighed apart from all others, and only the
+contexts shorter than that are held in one place.
+
+Only the contexts that the caller passes are in a ``ContextTree``; whatever else
+follows in a context is coded by one estimate that its other continuations share.
 """
 
 from __future__ import annotations
@@ -21,6 +26,10 @@ import numpy as np
 #: Bytes of context. A context and the next byte together fit a 64-bit number.
 DEPTH = 6
 _PAD = b"\n" * DEPTH
+#: Last bytes that the contexts of one branch share.
+ROOT = 3
+#: Numbers in a table of contexts by decisions; larger ones are done in parts.
+_CELLS = 1_000_000
 
 
 def gram_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +109,16 @@ class _Code:
         return logs[:, : self.symbols]
 
 
-class _Places:
+def _symbols(of_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray, _Code]:
+    """Bytes that occur, the symbol of every byte, and the symbols' code."""
+    seen = np.flatnonzero(of_byte)
+    # Bytes that never occur share one symbol more.
+    symbol = np.full(256, len(seen))
+    symbol[seen] = np.arange(len(seen))
+    return seen, symbol, _Code([*of_byte[seen].tolist(), 0][: len(seen) + (len(seen) < 256)])
+
+
+class Places:
     """Finds numbers' places in a list of distinct ones. Each table of slots
     takes the numbers that hash to a free slot, the next table the rest."""
 
@@ -143,12 +161,8 @@ class ContextTree:
         """``levels[d]``: for contexts of ``d`` bytes, (context and next byte
         as a number, count). Every context's parent must be there as well."""
         of_byte = np.bincount((levels[0][0] & np.uint64(255)).astype(int), levels[0][1], minlength=256)
-        seen = np.flatnonzero(of_byte)
-        # Bytes that never occur share one symbol more.
-        self.symbol = np.full(256, len(seen))
-        self.symbol[seen] = np.arange(len(seen))
-        symbols = len(seen) + (len(seen) < 256)
-        code = _Code([*of_byte[seen].tolist(), 0][:symbols])
+        seen, self.symbol, code = _symbols(of_byte)
+        symbols = code.symbols
         self.contexts, counts = [], []
         for d, (grams, n) in enumerate(levels):
             contexts, row = np.unique(grams >> np.uint64(8), return_inverse=True)
@@ -190,8 +204,8 @@ class ContextTree:
         return tables
 
     @cached_property
-    def places(self) -> list[_Places]:
-        return [_Places(c) for c in self.contexts]
+    def places(self) -> list[Places]:
+        return [Places(c) for c in self.contexts]
 
     def log10(self, texts: list[bytes]) -> np.ndarray:
         """Log10 probability of each text."""
@@ -211,3 +225,112 @@ class ContextTree:
         total = np.concatenate(([0.0], values.cumsum()))
         ends = sizes.cumsum()
         return total[ends] - total[ends - sizes]
+
+
+class _Branch:
+    """Counts and weights of the contexts of ``first`` to ``last`` bytes, for
+    some of the decisions. ``ends`` are the contexts of the grams, last byte
+    first and in rising order; ``longer`` is the log probability of what
+    follows contexts of ``last`` bytes under their longer ones, if there are any."""
+
+    def __init__(self, ends: np.ndarray, low: np.ndarray, high: np.ndarray, first: int, last: int, longer: np.ndarray | None = None) -> None:
+        self.depths = range(first, last + 1)
+        self.starts, self.ones, self.own = {}, {}, {}
+        at = None
+        for d in reversed(self.depths):
+            shared = ends >> np.uint64(64 - 8 * d) if d else np.zeros_like(ends)
+            self.starts[d] = np.flatnonzero(np.append(True, shared[1:] != shared[:-1]))
+            at = self.starts[d] if d == last else np.searchsorted(self.starts[d + 1], self.starts[d])
+            low, high = np.add.reduceat(low, at), np.add.reduceat(high, at)
+            if d < last:
+                longer = np.add.reduceat(self.below, at)
+            estimate = _kt(low, high)
+            self.below = estimate if longer is None else np.log(0.5) + np.logaddexp(estimate, longer)
+            self.own[d] = 1.0 if longer is None else np.exp(np.log(0.5) + estimate - self.below)
+            self.ones[d] = (high + 0.5) / (low + high + 1)
+
+    def mix(self, mixed: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of the high sides at ``last`` bytes and the weight left
+        for longer contexts, given both from above."""
+        for d in self.depths:
+            if d > self.depths[0]:
+                parent = np.searchsorted(self.starts[d - 1], self.starts[d], "right") - 1
+                mixed, left = mixed[parent], left[parent]
+            share = left * self.own[d]
+            mixed, left = mixed + share * self.ones[d], left - share
+        return mixed, left
+
+
+class BranchedTree:
+    """A tree of all contexts, whose branches are weighed one after another.
+
+    First ``weigh`` every branch, then ``join`` the sums, then ask for
+    ``log10``. A gram is a context and the next byte, as ``gram_codes`` numbers
+    them. Grams to be scored that the training texts don't hold count 0 times.
+    """
+
+    def __init__(self, grams: np.ndarray, n: np.ndarray) -> None:
+        """``grams`` are cut to ``ROOT - 1`` bytes of context."""
+        of_byte = np.bincount((grams & np.uint64(255)).astype(int), n, minlength=256)
+        seen, self.symbol, code = _symbols(of_byte)
+        self.unseen = 256 - len(seen)
+        # Which symbols lie on either side of each decision.
+        self.low, self.high = code.decisions(np.eye(code.symbols, dtype=np.int64))
+        self.short = self._sorted(grams, n)
+
+    def _sorted(self, grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        ends = (grams >> np.uint64(8)).byteswap()
+        order = np.argsort(ends, kind="stable")
+        return ends[order], self.symbol[(grams[order] & np.uint64(255)).astype(int)], n[order], order
+
+    def _parts(self, size: int):
+        width = max(1, _CELLS // max(1, size))
+        return (slice(k, k + width) for k in range(0, self.low.shape[1], width))
+
+    def _branch(self, ends, symbol, n, part: slice, *depths, **longer) -> _Branch:
+        return _Branch(ends, self.low[symbol, part] * n[:, None], self.high[symbol, part] * n[:, None], *depths, **longer)
+
+    def weigh(self, grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log probabilities of whole branches, summed by what they join on:
+        the context of ``ROOT - 1`` bytes, the decision and the sum."""
+        ends, symbol, n, _ = self._sorted(grams, n)
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for part in self._parts(len(ends)):
+            branch = self._branch(ends, symbol, n, part, ROOT, DEPTH)
+            short = ends[branch.starts[ROOT]] >> np.uint64(72 - 8 * ROOT)
+            starts = np.flatnonzero(np.append(True, short[1:] != short[:-1]))
+            sums = np.add.reduceat(branch.below, starts)
+            row, decision = np.nonzero(sums)
+            found.append((short[starts][row].astype(np.int64), decision + part.start, sums[row, decision]))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+    def join(self, context: np.ndarray, decision: np.ndarray, total: np.ndarray) -> None:
+        """Weigh the short contexts, given the branches' sums."""
+        ends, symbol, n, _ = self.short
+        short = ends >> np.uint64(72 - 8 * ROOT)
+        self.contexts = np.unique(short)
+        longer = np.zeros((len(self.contexts), self.low.shape[1]))
+        np.add.at(longer, (np.searchsorted(self.contexts, context.astype(np.uint64)), decision), total)
+        self.mixed, self.left = np.zeros(longer.shape), np.zeros(longer.shape)
+        for part in self._parts(len(ends)):
+            branch = self._branch(ends, symbol, n, part, 0, ROOT - 1, longer=longer[:, part])
+            one = np.ones((1, longer[:, part].shape[1]))
+            self.mixed[:, part], self.left[:, part] = branch.mix(0 * one, one)
+        self.short = None
+
+    def log10(self, grams: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Log10 probability of each gram's last byte; takes whole branches."""
+        ends, symbol, n, order = self._sorted(grams, n)
+        logs = np.where(symbol == len(self.low) - 1, -np.log10(max(1, self.unseen)), 0.0) if self.unseen else np.zeros(len(ends))
+        for part in self._parts(len(ends)):
+            branch = self._branch(ends, symbol, n, part, ROOT, DEPTH)
+            above = np.searchsorted(self.contexts, ends[branch.starts[ROOT]] >> np.uint64(72 - 8 * ROOT))
+            high, _ = branch.mix(self.mixed[above, part], self.left[above, part])
+            row, decision = np.nonzero((self.low + self.high)[symbol, part])
+            context = np.searchsorted(branch.starts[DEPTH], row, "right") - 1
+            chance = high[context, decision].clip(1e-7, 1 - 1e-7)
+            taken = self.high[symbol[row], decision + part.start] > 0
+            logs += np.bincount(row, np.log10(np.where(taken, chance, 1 - chance)), len(ends))
+        out = np.empty(len(ends))
+        out[order] = logs
+        return out

@@ -1,23 +1,27 @@
 """Scores documents with a language model learned from the corpus itself.
 
 The model is a context tree over the bytes of a text's words, joined by single
-spaces and closed by a newline. A unigram word model with add-one smoothing
+spaces and closed by a newline. It holds every context of the training texts, so
+it grows with them: it stays a table, weighed a branch at a time, and never has
+to fit in one place. A unigram word model with add-one smoothing
 gives the score to compare it with. Both learn from all training texts.
 """
 
 from __future__ import annotations
 
 import math
-import pickle
 from collections import Counter
+from collections.abc import Iterable
+from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.common import map_texts, spaced_words, stored
-from basketlens.llm.context_tree import DEPTH, ContextTree, gram_codes
+from basketlens.llm.context_tree import ROOT, BranchedTree, Places, gram_codes
 
 #: Ends every text, as a token of its own; no word can hold it.
 END = b"\n"
@@ -27,13 +31,17 @@ COMMON_WORDS, COMMON_BYTES = 1 << 17, 64
 CHUNK_BYTES = 1_500_000
 #: Distinct contexts with their next byte that a task counts before it sends them.
 KEPT_GRAMS = 1_000_000
+#: Bytes of text whose contexts are looked up together; each is asked for once.
+BLOCK_BYTES = 16_000_000
+#: Contexts with their next byte that are weighed together, or one branch if that has more.
+BRANCH_GRAMS = 12_000
 
 
 def _tokens(text: bytes | None) -> list[bytes]:
     return [*spaced_words(text.lower() if text else None), END]
 
 
-def _chunks(texts: list[bytes]):
+def _chunks(texts: Iterable[bytes]):
     """Lists of texts of about ``CHUNK_BYTES``."""
     chunk, size = [], 0
     for t in texts:
@@ -50,55 +58,108 @@ def _joined(tokens: list[bytes]) -> bytes:
     return b" ".join(tokens[:-1]) + END
 
 
-def learn_contexts(training: DataFrame, most_contexts: int = 1 << 16, text_col: str = "text") -> bytes:
-    """The context tree of all training texts, pickled.
+def _count_grams(texts, most: int = KEPT_GRAMS):
+    """Distinct contexts with their next byte and their counts, in rising
+    order, from lists of texts. Starts anew after ``most``."""
+    grams, n = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for some in texts:
+        for chunk in _chunks(some):
+            found, times = np.unique(gram_codes(chunk)[0], return_counts=True)
+            grams, n = np.append(grams, found), np.append(n, times)
+            order = np.argsort(grams, kind="stable")
+            grams, n = grams[order], n[order]
+            starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+            grams, n = grams[starts], np.add.reduceat(n, starts)
+            if len(grams) > most:
+                yield grams.astype(np.int64), n
+                grams, n = grams[:0], n[:0]
+    if len(grams):
+        yield grams.astype(np.int64), n
+
+
+def _branches(batches):
+    """Arrays of grams and counts that hold whole branches, from sorted rows."""
+    kept = np.empty(0, np.int64), np.empty(0, np.int64)
+    for batch in batches:
+        kept = np.append(kept[0], batch["gram"]), np.append(kept[1], batch["n"])
+        if len(kept[0]) > BRANCH_GRAMS:
+            branch = (kept[0] >> 8) & ((1 << (8 * ROOT)) - 1)
+            edges = np.append(np.flatnonzero(branch[1:] != branch[:-1]) + 1, 0)
+            start, last = 0, edges[:-1].max(initial=0)
+            while start < last:  # as many branches as fit, one at least
+                ahead = edges[:-1][edges[:-1] > start]
+                end = ahead[max(0, np.searchsorted(ahead, start + BRANCH_GRAMS, "right") - 1)]
+                yield kept[0][start:end].astype(np.uint64), kept[1][start:end]
+                start = end
+            kept = kept[0][last:], kept[1][last:]
+    if len(kept[0]):
+        yield kept[0].astype(np.uint64), kept[1]
+
+
+def score_grams(grams: DataFrame) -> DataFrame:
+    """``gram, log``: log10 probability of every gram's last byte under the tree
+    of all contexts in ``grams`` (``gram, n``; distinct, 0 times if only to be
+    scored)."""
+    spark = grams.sparkSession
+    short = F.col("gram").bitwiseAND(F.lit((1 << (8 * ROOT)) - 1))
+    top = grams.groupBy(short.alias("gram")).agg(F.sum("n").alias("n")).toPandas()
+    tree = BranchedTree(top["gram"].to_numpy(np.uint64), top["n"].to_numpy(np.int64))
+    branch = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << (8 * ROOT)) - 1))
+    dealt = grams.withColumn("branch", branch).repartition("branch").sortWithinPartitions("branch")
+    learned = spark.sparkContext.broadcast(tree)
+
+    def weigh(batches):
+        for found in _branches(batches):
+            yield dict(zip(("context", "decision", "total"), learned.value.weigh(*found), strict=True))
+
+    sums = map_texts(dealt, ("gram", "n"), weigh, "context long, decision long, total double", lists=False)
+    sums = sums.groupBy("context", "decision").agg(F.sum("total").alias("total")).toPandas()
+    tree.join(*(sums[c].to_numpy() for c in ("context", "decision", "total")))
+    joined = spark.sparkContext.broadcast(tree)
 
-    All contexts are counted. The tree keeps those seen at least ``t`` times,
-    ``t`` being the smallest power of two that leaves ``most_contexts`` or
-    fewer; what follows rarer ones is pooled in the context above them.
+    def score(batches):
+        for found in _branches(batches):
+            yield {"gram": found[0].astype(np.int64), "log": joined.value.log10(*found)}
+
+    return map_texts(dealt, ("gram", "n"), score, "gram long, log float", lists=False)
+
+
+def score_contexts(texts: DataFrame, training: DataFrame, text_col: str = "text") -> DataFrame:
+    """``of, score``: log10 probability of every text of ``texts`` (``block,
+    row, joined``) under the context tree of all training texts.
+
+    A block's distinct contexts are looked up in the tree's table; only they
+    and the texts themselves are shuffled.
     """
 
     def count(batches):
-        grams, n = np.empty(0, np.uint64), np.empty(0, np.int64)
-        for batch in batches:
-            for chunk in _chunks([_joined(_tokens(t)) for t in batch[text_col]]):
-                found, times = np.unique(gram_codes(chunk)[0], return_counts=True)
-                grams, n = np.append(grams, found), np.append(n, times)
-                order = np.argsort(grams, kind="stable")
-                grams, n = grams[order], n[order]
-                starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-                grams, n = grams[starts], np.add.reduceat(n, starts)
-                if len(grams) > KEPT_GRAMS:
-                    yield {"gram": grams.astype(np.int64), "n": n}
-                    grams, n = grams[:0], n[:0]
-        yield {"gram": grams.astype(np.int64), "n": n}
-
-    grams = map_texts(training, (text_col,), count, "gram long, n long")
-    levels = None
-    for depth in range(DEPTH, -1, -1):
-        shorter = F.col("gram").bitwiseAND(F.lit((1 << (8 * (depth + 1))) - 1))
-        grams = stored(grams.groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n")))
-        level = grams.select(F.lit(depth).alias("depth"), F.shiftright("gram", 8).alias("context"), "gram", "n")
-        levels = level if levels is None else levels.union(level)
-    seen = levels.groupBy("depth", "context").agg(F.floor(F.log2(F.sum("n"))).cast("int").alias("size"))
-    seen = stored(seen)
-    least, kept = 64, 0
-    for row in seen.groupBy("size").count().orderBy(F.desc("size")).collect():
-        kept += row["count"]
-        if kept > most_contexts:
-            break
-        least = row["size"]
-    rows = levels.join(seen.where(F.col("size") >= least), ["depth", "context"], "left_semi")
-
-    def build(batches):
-        # One task builds the tree: ``most_contexts`` bounds what it reads.
-        rows = [np.concatenate([np.empty(0, np.int64), *c]) for c in zip(*((b["depth"], b["gram"], b["n"]) for b in batches), strict=True)]
-        depth, gram, n = rows or [np.empty(0, np.int64)] * 3
-        yield {"tree": [pickle.dumps(ContextTree([(gram[depth == d].astype(np.uint64), n[depth == d]) for d in range(DEPTH + 1)]))]}
-
-    built = map_texts(stored(rows).coalesce(1), ("depth", "gram", "n"), build, "tree binary", lists=False)
-    found = built.first()
-    return bytes(found["tree"]) if found else pickle.dumps(ContextTree([(np.empty(0, np.uint64), np.empty(0, np.int64))] * (DEPTH + 1)))
+        for grams, n in _count_grams([_joined(_tokens(t)) for t in b[text_col]] for b in batches):
+            yield {"gram": grams, "n": n}
+
+    def ask(batches):
+        pairs = ((block, t) for b in batches for block, t in zip(b["block"], b["joined"], strict=True))
+        for block, own in groupby(pairs, key=lambda p: p[0]):
+            for grams, _ in _count_grams(_chunks(t for _, t in own), BLOCK_BYTES):
+                yield {"block": np.full(len(grams), block), "gram": grams}
+
+    asked = stored(map_texts(texts, ("block", "joined"), ask, "block long, gram long"))
+    counted = map_texts(training, (text_col,), count, "gram long, n long")
+    grams = counted.union(asked.select("gram", F.lit(0).cast("long")))
+    logs = stored(score_grams(stored(grams.groupBy("gram").agg(F.sum("n").alias("n")))))
+
+    def add_up(own: pa.Table, found: pa.Table) -> pa.Table:
+        grams, first = np.unique(found["gram"].to_numpy().astype(np.uint64), return_index=True)
+        logs, places, scores = found["log"].to_numpy()[first].astype(float), Places(grams), []
+        for chunk in _chunks(own["joined"].to_pylist()):
+            codes, sizes = gram_codes(chunk)
+            total = np.concatenate(([0.0], logs[places.find(codes)].cumsum()))
+            ends = sizes.cumsum()
+            scores.append(total[ends] - total[ends - sizes])
+        return pa.table({"of": own["row"], "score": np.concatenate(scores)})
+
+    found = asked.join(logs, "gram").select("block", "gram", "log")
+    own = texts.select("block", "row", "joined")
+    return own.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(add_up, "of long, score double")
 
 
 def learn_words(training: DataFrame, text_col: str = "text") -> DataFrame:
@@ -127,18 +188,22 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     n_all, n_distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     top = words.where(F.length("word") <= COMMON_BYTES).orderBy(F.desc("c"), "word").limit(COMMON_WORDS)
     common = spark.sparkContext.broadcast({bytes(w): c for w, c in top.toPandas().itertuples(index=False)})
-    pickled = spark.sparkContext.broadcast(learn_contexts(training, text_col=text_col))
 
     def score(batches):
-        tree, first = pickle.loads(pickled.value), TaskContext.get().partitionId() << 33
+        first = TaskContext.get().partitionId() << 33
+        block, filled = first, 0
         for batch in batches:
             size = len(batch[id_col])
             out = {id_col: batch[id_col], "row": range(first, first + size), "n_tokens": [], "known": [], "logs": [], "rare": []}
-            first += size
-            joined = []
-            for text in batch[text_col]:
+            out |= {"block": [], "joined": []}
+            for row, text in enumerate(batch[text_col], first):
                 own = _tokens(text)
-                joined.append(_joined(own))
+                joined = _joined(own)
+                if filled + len(joined) > BLOCK_BYTES:
+                    block, filled = row, 0
+                filled += len(joined)
+                out["block"].append(block)
+                out["joined"].append(joined)
                 out["n_tokens"].append(len(own))
                 known, logs, rare = 0, 0.0, []
                 for word, n in Counter(own).items():
@@ -150,11 +215,11 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                 out["known"].append(known)
                 out["logs"].append(logs)
                 out["rare"].append(rare)
-            scores = [tree.log10(chunk) for chunk in _chunks(joined)]
-            yield {**out, "n_bytes": [len(t) for t in joined], "score": np.concatenate(scores)}
+            first += size
+            yield {**out, "n_bytes": [len(t) for t in out["joined"]]}
 
     schema = (
-        f"{id_col} {dict(docs.dtypes)[id_col]}, row long, n_tokens long, n_bytes long, known long, logs double, score double, "
+        f"{id_col} {dict(docs.dtypes)[id_col]}, row long, n_tokens long, n_bytes long, known long, logs double, block long, joined binary, "
         "rare array<struct<word:binary,n:long>>"
     )
     scored = stored(map_texts(docs, (id_col, text_col), score, schema))
@@ -162,7 +227,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     rare = rare.groupBy("of").agg(F.sum("n").alias("more"), F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("more_logs"))
     # Every token, known or not, is divided by all tokens plus one per distinct one and for the unknown.
     norm = math.log10(n_all + n_distinct + 1)
-    return scored.join(rare, F.col("row") == F.col("of"), "left").select(
+    scores = stored(score_contexts(scored, training, text_col)).withColumnRenamed("of", "row")
+    return scored.drop("joined").join(scores, "row").join(rare, F.col("row") == F.col("of"), "left").select(
         id_col,
         "n_tokens",
         (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),

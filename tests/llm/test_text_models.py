@@ -144,6 +144,19 @@ def test_context_tree_is_a_distribution_and_learns():
     assert tree.log10([b"abcabcabcabd\n"] * 3) == pytest.approx([seen] * 3)
 
 
+def test_the_context_tree_keeps_every_context(spark):
+    rng = np.random.default_rng(3)
+    texts = ["".join(chr(97 + c) for c in rng.integers(0, 26, 300)) for _ in range(110)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    lines = [t.encode() + b"\n" for t in texts]
+    codes, _ = gram_codes(lines[:100])
+    levels = [np.unique(codes & np.uint64((1 << (8 * (d + 1))) - 1), return_counts=True) for d in range(DEPTH + 1)]
+    tree = ContextTree(levels)
+    assert sum(map(len, tree.contexts)) > 1 << 16
+    found = rows(score_texts(docs, docs.where("doc_id < 100")), "score")
+    assert [found[i][0] for i in range(110)] == pytest.approx(tree.log10(lines).tolist(), rel=1e-3)
+
+
 def test_scores_of_known_and_unknown_words(spark, docs, texts, no_docs):
     training = docs.where("doc_id < 40")
     split = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), "\n"]
