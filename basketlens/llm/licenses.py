@@ -99,31 +99,34 @@ class LicenseScanner:
         cover: dict[str, float] = {}
         spans = []
         for k, found in pieces.items():
-            share, span = self._chain(found, self.sizes[k])
-            if share >= self.least_cover:
-                label = self.labels[k]
-                cover[label] = max(share, cover.get(label, 0.0))
-                spans.append((*span, label))
+            taken: list[tuple[int, int]] = []
+            for share, start, end in self._chains(found, self.sizes[k]):
+                if all(end <= a or b <= start for a, b in taken):
+                    label = self.labels[k]
+                    cover[label] = max(share, cover.get(label, 0.0))
+                    taken.append((start, end))
+                    spans.append((start, end, label))
         return sorted(phrases), cover, sorted(spans)
 
-    def _chain(self, found: list[tuple[int, int, int]], size: int) -> tuple[float, tuple[int, int]]:
-        """Largest share of one notice that runs in rising order cover within
-        twice its length, and the words from the first to the last of them.
-        ``found`` holds (last word in the text, last word in the notice,
-        length), in text order."""
-        best, best_span = 0, (0, 0)
+    def _chains(self, found: list[tuple[int, int, int]], size: int) -> list[tuple[float, int, int]]:
+        """Shares of one notice that runs in rising order cover within twice its
+        length, if large enough, with the words from the first to the last of
+        them; the largest share first, then the shortest stretch. ``found``
+        holds (last word in the text, last word in the notice, length), in text
+        order."""
+        whole = []
         chains: list[tuple[int, int, int, int]] = []  # end in text, end in notice, words covered, start in text
         for end, there, length in found:
             chains = [c for c in chains if end - c[3] < 2 * size]
             covered, start = length, end - length + 1
             for c in chains:
                 new = min(length, there - c[1], end - c[0])
-                if there > c[1] and c[2] + new > covered:
+                if there > c[1] and (c[2] + new, c[3]) > (covered, start):
                     covered, start = c[2] + new, c[3]
             chains.append((end, there, covered, start))
-            if covered > best:
-                best, best_span = covered, (start, end + 1)
-        return best / size, best_span
+            if covered >= self.least_cover * size:
+                whole.append((covered / size, start, end + 1))
+        return sorted(whole, key=lambda c: (-c[0], c[2] - c[1], c[1]))
 
 
 @lru_cache(maxsize=4)

@@ -105,6 +105,14 @@ def test_license_phrases_and_edited_notices(spark, docs):
     assert LicenseScanner(PHRASES, {}).scan(words)[0] == [(0, "cc-by-nc")]
 
 
+def test_every_copy_of_a_notice_has_a_span():
+    notice = next(iter(NOTICES)).encode().split()
+    edited = [*notice[:12], b"really", *notice[13:]]
+    _, cover, spans = LicenseScanner(PHRASES, NOTICES).scan([*notice, b"x", *edited, *edited, b"y", *notice])
+    n = len(notice)
+    assert spans == [(a, a + n, "mit") for a in (0, n + 1, 2 * n + 1, 3 * n + 2)] and cover == {"mit": 1.0}
+
+
 def test_benchmark_windows(spark, texts, docs):
     split = lambda t: re.findall(r"[0-9a-z\u0080-\U0010FFFF]+", (t or "").lower())
     long, other = split(texts[30]), split(texts[46])
