@@ -5,11 +5,13 @@ stream through it, which gives at every word the longest run of notice words
 that ends there. Long runs are placed in the notices they come from; runs of
 one notice that follow each other in order are chained, so that a notice with
 edits, gaps or line marks inside still counts by the share of it that is
-covered.
+covered. Notices of different licenses can be nearly the same; one counts only
+where the words stand that set it apart from the others.
 """
 
 from __future__ import annotations
 
+from difflib import SequenceMatcher
 from functools import lru_cache
 
 import numpy as np
@@ -41,6 +43,28 @@ NOTICES = {
     "the free software foundation": "gpl",
     "you can redistribute it and or modify it under the terms of the gnu lesser general public license as "
     "published by the free software foundation": "lgpl",
+    "you can redistribute it and or modify it under the terms of the gnu library general public license as "
+    "published by the free software foundation": "lgpl",
+    "you can redistribute it and or modify it under the terms of the gnu affero general public license as "
+    "published by the free software foundation": "agpl",
+    "is licensed under the gnu lesser general public license version 3": "lgpl-3",
+    "is licensed under the gnu affero general public license version 3": "agpl-3",
+    "permission is granted to copy distribute and or modify this document under the terms of the gnu free "
+    "documentation license": "gfdl",
+    "permission is granted to anyone to use this software for any purpose including commercial applications and to "
+    "alter it and redistribute it freely subject to the following restrictions": "zlib",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and "
+    "accompanying documentation covered by this license": "boost",
+    "distributed under the boost software license version 1 0": "boost",
+    "this program and the accompanying materials are made available under the terms of the eclipse public license": "epl",
+    "the contents of this file are subject to the terms of the common development and distribution license": "cddl",
+    "the contents of this file are subject to the mozilla public license version 1 1": "mpl-1.1",
+    "to the extent possible under law the author s have dedicated all copyright and related and neighboring rights to "
+    "this software to the public domain worldwide": "cc0",
+    "has waived all copyright and related or neighboring rights to this work": "cc0",
+    "everyone is permitted to copy and distribute verbatim or modified copies of this license document and changing it "
+    "is allowed as long as the name is changed": "wtfpl",
+    "this font software is licensed under the sil open font license version 1 1": "ofl",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2",
     "this is free and unencumbered software released into the public domain": "unlicense",
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
@@ -68,8 +92,23 @@ class LicenseScanner:
         self.places = [list(x) for x in automaton.ends]
         for state in sorted(range(1, len(automaton.link)), key=lambda s: -automaton.length[s]):
             self.places[automaton.link[state]] += self.places[state]
+        self.apart = {k: self._differences(k, texts) for k in range(self.n_phrases, len(texts))}
         self.shortest = min([*self.sizes[: self.n_phrases], least_run])
 
+    def _differences(self, k: int, texts: list[list[bytes]]) -> list[list[bytes]]:
+        """For each other license's notice that would pass for notice ``k``: the
+        stretches of ``k``, with a word on either side, where the two differ."""
+        own, out = texts[k], []
+        for j in range(self.n_phrases, len(texts)):
+            if self.labels[j] != self.labels[k]:
+                match = SequenceMatcher(None, own, texts[j], autojunk=False)
+                same = sum(b.size for b in match.get_matching_blocks() if b.size >= self.least_run)
+                if same + self.least_run > self.least_cover * len(own):
+                    steps = [(a, b) for kind, a, b, _, _ in match.get_opcodes() if kind != "equal" and (a < b or 0 < a < len(own))]
+                    if steps:
+                        out.append([b" %b " % b" ".join(own[max(0, a - 1) : b + 1]) for a, b in steps])
+        return out
+
     def runs(self, words: list[bytes]) -> list[tuple[int, list[int]]]:
         """Stretches of notice vocabulary long enough to matter: start, ids."""
         ids = np.fromiter(map(self.ids.get, words, [0] * len(words)), np.int32, len(words))
@@ -101,7 +140,8 @@ class LicenseScanner:
         for k, found in pieces.items():
             taken: list[tuple[int, int]] = []
             for share, start, end in self._chains(found, self.sizes[k]):
-                if all(end <= a or b <= start for a, b in taken):
+                text = b" %b " % b" ".join(words[start:end])
+                if all(end <= a or b <= start for a, b in taken) and all(any(x in text for x in near) for near in self.apart[k]):
                     label = self.labels[k]
                     cover[label] = max(share, cover.get(label, 0.0))
                     taken.append((start, end))

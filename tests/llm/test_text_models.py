@@ -113,6 +113,15 @@ def test_every_copy_of_a_notice_has_a_span():
     assert spans == [(a, a + n, "mit") for a in (0, n + 1, 2 * n + 1, 3 * n + 2)] and cover == {"mit": 1.0}
 
 
+def test_each_notice_shows_its_own_license_only():
+    scanner = LicenseScanner(PHRASES, NOTICES)
+    for notice, label in NOTICES.items():
+        assert set(scanner.scan(notice.encode().split())[1]) == {label}, notice
+    gnu = "redistribute it and or modify it under the terms of the gnu %sgeneral public license as published by the free software foundation"
+    both = f"you can {gnu % 'affero '} or you can {gnu % ''}".encode().split()
+    assert set(scanner.scan(both)[1]) == {"agpl", "gpl"}
+
+
 def test_benchmark_windows(spark, texts, docs):
     split = lambda t: re.findall(r"[0-9a-z\u0080-\U0010FFFF]+", (t or "").lower())
     long, other = split(texts[30]), split(texts[46])
