@@ -1,4 +1,5 @@
-"""Jobs over a folder of corpus tables (``documents``, ``benchmark``).
+"""Jobs over a folder of corpus tables (``documents``, ``benchmark``,
+``embeddings``).
 
 Each job takes ``(spark, tables_folder)`` and returns the whole result of one
 operator with its production settings. Tokenizer files come from the folder
@@ -12,6 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.llm.alignment import align_tokenizers
 from basketlens.llm.byte_bpe import decode_ids, encode_texts
 from basketlens.llm.common import table
 from basketlens.llm.decontaminate import find_benchmark_items, is_contaminated
@@ -21,8 +23,10 @@ from basketlens.llm.licenses import scan_licenses
 from basketlens.llm.line_dedup import drop_repeated_lines
 from basketlens.llm.lm_scoring import score_texts
 from basketlens.llm.passage_dedup import remove_repeated_passages
+from basketlens.llm.sharding import shuffle_into_shards
 from basketlens.llm.simhash import near_duplicates
 from basketlens.llm.token_counts import token_counts
+from basketlens.llm.whitening import whiten
 from basketlens.session import prepare_session
 
 
@@ -126,3 +130,30 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words that every document loses because an earlier one holds the passage."""
     kept = remove_repeated_passages(_documents(spark, folder).select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in up to 32 uncorrelated directions of unit variance,
+    one row per vector and direction."""
+    found = whiten(table(prepare_session(spark), folder, "embeddings"))
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c")
+    return found.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error"
+    )
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document in a reproducible shuffle into eight
+    shards of equal row counts."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = _documents(spark, folder).select("doc_id", (F.length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return shuffle_into_shards(docs, ["doc_id", "size", "text_crc32"]).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model
+    correspond in every document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return align_tokenizers(_documents(spark, folder), *files, digests=True).withColumnRenamed("groups", "groups_sha256")
