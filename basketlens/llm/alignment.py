@@ -35,7 +35,7 @@ from basketlens.llm.byte_bpe import SPLIT_PATTERN
 from basketlens.llm.common import map_texts, stored
 
 #: Bytes of text in a block (one text may have more).
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 #: Tokens of A in a lane.
 LANE = 256
 
@@ -87,15 +87,14 @@ class TokenizerPair:
         or empty, or that a tokenizer doesn't give back byte for byte, have
         none."""
         found = []
-        whole = [t.decode() if t else "" for t in texts]
-        for text, raw, b in zip(whole, texts, self.b.encode(whole, num_threads=1), strict=True):
-            expected = b" " + raw if raw else b""
-            a = self.a.encode_ordinary(" " + text) if raw else []
+        for raw in texts:
+            text, expected = (raw or b"").decode(), b" " + raw if raw else b""
+            a, b = (self.a.encode_ordinary(" " + text), self.b.encode(text)) if raw else ([], [])
             same = expected == b"".join(map(self.a_bytes.__getitem__, a)) and expected == b"".join(map(self.b_bytes.__getitem__, b))
-            found.append((a, b) if same else ([], []))
+            found.append((np.array(a if same else [], np.int32), np.array(b if same else [], np.int32)))
         out = []
         for lists, lengths in zip(zip(*found, strict=True), self.lengths, strict=True):
-            ids = np.concatenate([np.array(x, np.int32) for x in lists])
+            ids = np.concatenate(lists)
             out.append(Tokens(ids, np.cumsum(lengths[ids]), np.array([len(x) for x in lists])))
         return out[0], out[1]
 

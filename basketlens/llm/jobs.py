@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.alignment import align_tokenizers
-from basketlens.llm.byte_bpe import decode_ids, encode_texts
+from basketlens.llm.byte_bpe import encode_texts
 from basketlens.llm.common import table
 from basketlens.llm.decontaminate import find_benchmark_items, is_contaminated
 from basketlens.llm.exact_dedup import exact_groups
@@ -70,7 +70,7 @@ def license_signs(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    return decode_ids(encode_texts(_documents(spark, folder), ranks), ranks).select(
+    return encode_texts(_documents(spark, folder), ranks, decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
