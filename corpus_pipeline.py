@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.byte_bpe import decode_ids, encode_texts
+from basketlens.llm.byte_bpe import encode_texts
 from basketlens.llm.common import stored, table
 from basketlens.llm.decontaminate import find_benchmark_items, is_contaminated
 from basketlens.llm.jobs import tokenizer_file
@@ -51,8 +51,7 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with the text they decode to."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    found = decode_ids(encode_texts(docs, ranks), ranks)
+    found = encode_texts(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"), decode=True)
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 
