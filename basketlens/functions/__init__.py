@@ -15,6 +15,7 @@ from basketlens.functions.columns import (
     round_half_even,
     safe_divide,
     seeded_order_key,
+    whole_number,
 )
 
 __all__ = [
@@ -32,4 +33,5 @@ __all__ = [
     "round_half_even",
     "safe_divide",
     "seeded_order_key",
+    "whole_number",
 ]

@@ -30,11 +30,15 @@ def _col(c: str | Column) -> Column:
 
 
 def customer_id_from_text(c: str | Column) -> Column:
-    """Customer number from its text form.
+    """Customer number from its text form; null is a missing customer."""
+    return whole_number(c)
+
+
+def whole_number(c: str | Column) -> Column:
+    """Whole number from its text form.
 
     The text is trimmed; ``'14530'`` and ``'14530.0'`` both give 14530.
-    Null, blank, non-numeric or fractional text gives null (a missing
-    customer).
+    Null, blank, non-numeric or fractional text gives null.
     """
     txt = F.trim(_col(c))
     dec = txt.try_cast("decimal(38,6)")

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import customer_id_from_text, parse_invoice_ts
+from basketlens.functions.columns import MONEY_SUM, customer_id_from_text, parse_invoice_ts
 from basketlens.operators.cleaning import flag_redelivered, has_bad_price, is_cancelled, is_non_positive
 from basketlens.operators.rfm import exact_revenue
 from basketlens.session import written
@@ -139,3 +139,22 @@ def cancellation_matches(raw: DataFrame) -> DataFrame:
         "cancellation string, customer_id bigint, stock_code string, cancelled_quantity bigint, cancelled_value double, "
         "sale_invoice string, sale_value double, days_after bigint",
     )
+
+
+def remaining_sales(clean: DataFrame, matches: DataFrame) -> DataFrame:
+    """Sold items that customers kept, a row per invoice, customer and
+    product: ``revenue`` is what is left of its value and ``invoice_ts`` its
+    latest sale time.
+
+    An item loses the quantity and value of every cancellation that reverses it
+    (``cancellation_matches``), and is gone if no quantity is left.
+    """
+    key = ["invoice_no", "customer_id", "stock_code"]
+    items = clean.groupBy(*key).agg(
+        F.sum("quantity").alias("_sold"), F.sum(exact_revenue()).alias("_value"), F.max("invoice_ts").alias("invoice_ts")
+    )
+    returned = matches.filter(F.col("sale_invoice").isNotNull()).groupBy(F.col("sale_invoice").alias("invoice_no"), "customer_id", "stock_code")
+    back = written(returned.agg(F.sum("cancelled_quantity").alias("_back"), F.sum(F.col("cancelled_value").cast(MONEY_SUM)).alias("_back_value")))
+    left = items.join(back, key, "left").filter(F.col("_sold") > F.coalesce("_back", F.lit(0)))
+    value = F.greatest(F.col("_value") - F.coalesce("_back_value", F.lit(0)), F.lit(0))
+    return left.select(*key, "invoice_ts", value.cast(MONEY_SUM).alias("revenue"))

@@ -121,7 +121,8 @@ def flag_redelivered(raw: DataFrame, out: str = "redelivered") -> DataFrame:
     loads = (F.min("loaded_at").alias("_first_load"), F.max("loaded_at").alias("_last_load"))
     again = F.col("_first_load") < F.col("_last_load")
     invoices = written(raw.groupBy("invoice").agg(*loads).filter(again).select("invoice"))
-    sales = raw.join(invoices, "invoice", "left_semi").groupBy(*SALE_COLUMNS).agg(*loads).filter(again)
+    invoices = invoices.withColumnRenamed("invoice", "_again")
+    sales = raw.join(invoices, F.col("invoice").eqNullSafe(F.col("_again")), "left_semi").groupBy(*SALE_COLUMNS).agg(*loads).filter(again)
     resent = written(sales.select(*[F.col(c).alias(f"_sale_{c}") for c in SALE_COLUMNS], "_first_load"))
     cond = None
     for c in SALE_COLUMNS:

@@ -176,6 +176,25 @@ def customer_landscape(mart: DataFrame) -> DataFrame:
     return mart.select("customer_id", "segment_label", "recency", "frequency", "monetary", "avg_order_value")
 
 
+def landscape_density(mart: DataFrame) -> DataFrame:
+    """Both scatter charts as a bounded number of weighted points.
+
+    A value's cell is its whole part with every digit after the first replaced
+    by 0, so cells widen with the value and their number grows with its digits,
+    not with the customers. Every customer counts in each chart.
+    """
+
+    def cell(column: str) -> F.Column:
+        x = F.col(column).cast("double")
+        whole = F.when(~F.isnan(x) & (F.abs(x) < float("inf")), x).cast("bigint")
+        unit = F.pow(F.lit(10.0), F.length(F.abs(whole).cast("string")) - 1).cast("bigint")
+        return whole - whole % unit
+
+    points = F.array(*[F.struct(F.lit(c).alias("chart"), cell(c).alias("x"), cell("monetary").alias("y")) for c in ("recency", "frequency")])
+    cells = mart.select("segment_label", F.inline(points))
+    return cells.groupBy("chart", "segment_label", "x", "y").agg(F.count(F.lit(1)).alias("customers"))
+
+
 def segment_distribution(mart: DataFrame) -> DataFrame:
     """Customers and percent per non-null label; ``position`` is 1 for the
     largest (equal ones by label)."""

@@ -96,6 +96,17 @@ def rfm_table_and_reference(clean: DataFrame) -> tuple[DataFrame, dt.datetime |
     return _rfm_columns(agg, reference_ts), reference_ts
 
 
+def rfm_of_items(items: DataFrame, reference_ts: dt.datetime) -> DataFrame:
+    """The RFM table of items (a row per invoice and product, with the exact
+    ``revenue`` that counts) instead of lines."""
+    totals = items.groupBy("customer_id").agg(
+        F.max("invoice_ts").alias("_last"),
+        F.count_distinct("invoice_no").alias("frequency"),
+        F.sum("revenue").alias("monetary_exact"),
+    )
+    return _rfm_columns(totals, reference_ts)
+
+
 def _metric_keys(rfm: DataFrame) -> DataFrame:
     """One row per (customer, metric) with a sort value in which smaller is
     better: recency ascending, frequency and monetary descending."""

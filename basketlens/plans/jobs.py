@@ -2,8 +2,8 @@
 tables (``<name>.parquet``) and returns the job's result as a DataFrame.
 
 These are the entry points a scheduler or notebook calls. They compose the
-operators of ``basketlens.operators``; any writing of tables is left to
-``basketlens.plans.refresh`` so that a job can also be inspected lazily.
+operators of ``basketlens.operators``. Jobs that take ``out_dir`` also write their tables
+and reports there.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from basketlens.plans import refresh
 from basketlens.session import checkpoint_dir, prepare_session, reliable_checkpoint, written
 from basketlens.sources import (
     read_customer_mart,
+    read_export_records,
     read_importances,
     read_invoice_lines,
     read_legacy_export,
@@ -61,6 +63,22 @@ def scored_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_scored_rows(spark, table_path(base_dir, "holdout_scores"))
 
 
+def _output_folder(spark: SparkSession, job: str) -> str:
+    """A new folder of the session's checkpoint area."""
+    return os.path.join(checkpoint_dir(spark), f"{job}-{uuid.uuid4().hex}")
+
+
+def _put(result: DataFrame, out_dir: str | None, job: str, **reports: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write a job's result under ``out_dir`` (default: a new folder of the
+    checkpoint area) as the table ``job``, and each report made from it;
+    return the written result."""
+    out_dir = out_dir or _output_folder(result.sparkSession, job)
+    result = refresh.write_table(result, out_dir, job)
+    for name, report in reports.items():
+        refresh.write_table(report(result), out_dir, name)
+    return result
+
+
 # --- cleaning ---------------------------------------------------------------------
 
 
@@ -292,11 +310,6 @@ def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, feature string, importance double")
 
 
-def _output_folder(spark: SparkSession, job: str) -> str:
-    """A new folder of the session's checkpoint area."""
-    return os.path.join(checkpoint_dir(spark), f"{job}-{uuid.uuid4().hex}")
-
-
 def churn_model_comparison(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, params: dict | None = None
 ) -> DataFrame:
@@ -409,30 +422,118 @@ def churn_feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.feature_drift(history.features_as_of(clean, ref - HALF_YEAR), history.features_as_of(clean, ref))
 
 
-def churn_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.churn_forecast(written(clean_lines(spark, base_dir)), _reference(spark, base_dir))
+def churn_forecast(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the forecast and how good the backtest was."""
+    forecast = history.churn_forecast(written(clean_lines(spark, base_dir)), _reference(spark, base_dir))
+    return _put(forecast, out_dir, "churn_forecast", backtest=history.forecast_quality)
+
+
+def churn_reasons(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes what each feature adds to every customer's churn forecast."""
+    reasons = history.forecast_reasons(written(clean_lines(spark, base_dir)), _reference(spark, base_dir))
+    return _put(reasons, out_dir, "churn_reasons")
+
+
+def spend_forecast(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes each customer's expected spend and how good the backtest was."""
+    forecast = history.spend_forecast(written(clean_lines(spark, base_dir)), _reference(spark, base_dir))
+    return _put(forecast, out_dir, "spend_forecast", backtest=history.spend_forecast_quality)
+
+
+def reach_by_span(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes one summary of customers per month and answers every span of
+    months from these."""
+    return history.reach_by_span(_put(history.monthly_reach(clean_lines(spark, base_dir)), out_dir, "monthly_reach"))
+
+
+def repurchase_reminders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the mailing list of products that customers soon need again."""
+    reminders = history.repurchase_reminders(clean_lines(spark, base_dir), _reference(spark, base_dir))
+    return _put(reminders, out_dir, "repurchase_reminders")
 
 
 def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     return baskets.bought_together(clean_lines(spark, base_dir))
 
 
-def cross_sell_offers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Offers for the customers of the Loyal segment."""
+def cross_sell_offers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes offers for the customers of the Loyal segment."""
     clean = written(clean_lines(spark, base_dir).select("invoice_no", "customer_id", "stock_code"))
     loyal = mart_table(spark, base_dir).filter(F.col("segment_label") == "Loyal")
-    return baskets.cross_sell_offers(clean, loyal, baskets.bought_together(clean))
+    return _put(baskets.cross_sell_offers(clean, loyal, baskets.bought_together(clean)), out_dir, "cross_sell_offers")
 
 
 def cancellation_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     return baskets.cancellation_matches(raw_lines(spark, base_dir))
 
 
+def rfm_after_returns(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes customers' RFM scores over the sales they kept. The reference
+    time is that of all clean lines, returned ones included."""
+    clean = written(clean_lines(spark, base_dir).select("invoice_no", "customer_id", "stock_code", "invoice_ts", "quantity", "unit_price"))
+    items = baskets.remaining_sales(clean, baskets.cancellation_matches(raw_lines(spark, base_dir)))
+    return _put(rfm.score_rfm(rfm.rfm_of_items(items, _reference(spark, base_dir))), out_dir, "rfm_after_returns")
+
+
+# --- one export on its own --------------------------------------------------------
+
+
+def export_rfm(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Clean one eight-column export (CSV with a header row, or Parquet) and
+    score its customers. Writes the scores, the profiles of the export before
+    and after cleaning, and summary statistics of the three metrics."""
+    prepare_session(spark)
+    raw = read_legacy_export(spark, path)
+    lines = written(cleaning.clean_legacy_lines(raw))
+    scores = rfm.score_rfm(rfm.rfm_table_and_reference(lines)[0], keep_exact=True, checkpoint=False)
+    reports = {
+        "raw_profile": lambda _: cleaning.raw_profile(raw),
+        "clean_profile": lambda _: cleaning.clean_profile(lines),
+        "rfm_summary": rfm.rfm_describe,
+    }
+    scored = _put(scores, out_dir, "customer_rfm", **reports)
+    return scored.drop("monetary_exact", "recency_rank", "frequency_rank", "monetary_rank")
+
+
 def export_file_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
-    """RFM scores from one eight-column export alone."""
+    """RFM scores from the previous year's export alone."""
+    return export_rfm(spark, table_path(base_dir, "legacy_invoice_lines"))
+
+
+def quoted_export(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Every record of a CSV export. Writes the records, those that can't be
+    read as the table ``quarantine``, and how many there are of both."""
     prepare_session(spark)
-    lines = cleaning.clean_legacy_lines(read_legacy_export(spark, table_path(base_dir, "legacy_invoice_lines")))
-    return rfm.score_rfm(rfm.rfm_table_and_reference(lines)[0], checkpoint=False)
+    counts = [F.count(F.lit(1)).alias("records"), F.count("unreadable").alias("quarantined")]
+    return _put(
+        read_export_records(spark, path),
+        out_dir,
+        "records",
+        quarantine=lambda r: r.filter(F.col("unreadable").isNotNull()),
+        read_report=lambda r: r.agg(*counts),
+    )
+
+
+def score_with_saved_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit a churn model to the customers of the previous year's export, save
+    it, load it and score today's customers. Writes the model as
+    ``churn_model`` and the scores; nothing is fitted to today's customers."""
+    from pyspark.ml import PipelineModel
+
+    prepare_session(spark)
+    out_dir = out_dir or _output_folder(spark, "saved-model")
+    lines = written(cleaning.clean_legacy_lines(read_legacy_export(spark, table_path(base_dir, "legacy_invoice_lines"))))
+    ref = rfm.reference_time(lines)
+    model = None
+    if ref is not None:
+        train = reliable_checkpoint(churn_models.model_frame(history.features_as_of(lines, ref)).sort("customer_id"))
+        model = churn_models.fit_churn_pipeline(train)
+    if model is not None:
+        path = os.path.join(out_dir, "churn_model")
+        model.save(path)
+        model = PipelineModel.load(path)
+    customers = churn_models.model_frame(_features(spark, base_dir))
+    return _put(churn_models.score_with_pipeline(model, customers), out_dir, "scored_customers")
 
 
 # --- customer mart ----------------------------------------------------------------
@@ -489,6 +590,10 @@ def customer_landscape(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.customer_landscape(mart_table(spark, base_dir))
 
 
+def landscape_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.landscape_density(mart_table(spark, base_dir))
+
+
 def segment_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.segment_distribution(mart_table(spark, base_dir))
 

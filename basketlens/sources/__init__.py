@@ -4,6 +4,7 @@ from basketlens.sources.readers import (
     MissingColumnsError,
     conform,
     read_customer_mart,
+    read_export_records,
     read_importances,
     read_invoice_lines,
     read_legacy_export,
@@ -15,6 +16,7 @@ __all__ = [
     "MissingColumnsError",
     "conform",
     "read_customer_mart",
+    "read_export_records",
     "read_importances",
     "read_invoice_lines",
     "read_legacy_export",

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketlens.functions.columns import whole_number
 from basketlens.sources import schemas
 
 
@@ -48,6 +49,7 @@ def _read_any(spark: SparkSession, path: str, fmt: str | None) -> DataFrame:
             spark.read.option("header", True)
             .option("encoding", "UTF-8")
             .option("escape", '"')
+            .option("multiLine", True)
             .option("inferSchema", False)
             .csv(path)
         )
@@ -63,24 +65,46 @@ def read_invoice_lines(spark: SparkSession, path: str, fmt: str | None = None) -
 def read_legacy_export(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """The previous year's export, accepting either header set."""
     raw = _read_any(spark, path, fmt)
-    aliases = {
-        "invoice": "invoice_no",
-        "Invoice": "invoice_no",
-        "InvoiceNo": "invoice_no",
-        "StockCode": "stock_code",
-        "Description": "description",
-        "Quantity": "quantity",
-        "InvoiceDate": "invoice_date",
-        "price": "unit_price",
-        "Price": "unit_price",
-        "UnitPrice": "unit_price",
-        "Customer ID": "customer_id",
-        "CustomerID": "customer_id",
-        "Country": "country",
-    }
-    if "customer_id" in raw.columns and isinstance(raw.schema["customer_id"].dataType, T.StringType):
-        raw = raw.withColumn("customer_id", F.col("customer_id").try_cast("double"))
-    return conform(raw, schemas.LEGACY_INVOICE_LINES, aliases, "legacy export")
+    texts = [f.name for f in raw.schema if isinstance(f.dataType, T.StringType) and schemas.EXPORT_ALIASES.get(f.name, f.name) == "customer_id"]
+    raw = raw.withColumns({c: F.col(f"`{c}`").try_cast("double") for c in texts})  # a text such as TEST names no customer
+    return conform(raw, schemas.LEGACY_INVOICE_LINES, schemas.EXPORT_ALIASES, "legacy export")
+
+
+def read_export_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of a UTF-8 CSV export with a header row, none lost.
+
+    Fields may hold commas, quotes and line breaks if they are quoted, inner
+    quotes doubled. Texts stay as they are (but where lines end with CR LF, those inside
+    texts read as LF); an empty field is null. A quantity
+    or customer that is no whole number is null (``14530.0`` is one).
+    ``unreadable`` says why a record can't be used: the quantity's text, or the
+    record itself if it has too few or too many fields; else it is null.
+
+    A record may span lines, so each file is read by one task: a large export
+    should come as many files.
+    """
+    options = {"header": True, "encoding": "UTF-8", "escape": '"', "multiLine": True}
+    header = spark.read.options(**options).csv(path).columns
+    fields = T.StructType([T.StructField(c, T.StringType()) for c in [*header, "_malformed"]])
+    raw = spark.read.options(**options, columnNameOfCorruptRecord="_malformed").schema(fields).csv(path)
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schemas.LEGACY_INVOICE_LINES])
+    named = raw.withColumnsRenamed({c: schemas.EXPORT_ALIASES[c] for c in header if c in schemas.EXPORT_ALIASES})
+    missing = [f.name for f in texts if f.name not in named.columns]
+    if missing:
+        raise MissingColumnsError(f"export is missing column(s): {', '.join(missing)}")
+    text = {f.name: F.nullif(F.col(f.name), F.lit("")) for f in texts}
+    quantity = whole_number(text["quantity"])
+    return named.select(
+        text["invoice_no"].alias("invoice_no"),
+        text["stock_code"].alias("stock_code"),
+        text["description"].alias("description"),
+        quantity.alias("quantity"),
+        text["invoice_date"].alias("invoice_date"),
+        text["unit_price"].try_cast("double").alias("unit_price"),
+        whole_number(text["customer_id"]).alias("customer_id"),
+        text["country"].alias("country"),
+        F.coalesce("_malformed", F.when(quantity.isNull(), text["quantity"])).alias("unreadable"),
+    )
 
 
 def table_path(base_dir: str, name: str) -> str:

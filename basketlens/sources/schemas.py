@@ -70,6 +70,13 @@ HEADER_ALIASES = {
     "Country": "country",
 }
 
+# The same spellings, mapped to the column names of the export.
+EXPORT_ALIASES = {
+    header: {"invoice": "invoice_no", "price": "unit_price"}.get(name, name)
+    for header, name in {**HEADER_ALIASES, "invoice": "invoice", "price": "price"}.items()
+    if header not in ("invoice_no", "unit_price")
+}
+
 # Clean sale lines, the common input of every customer-level job.
 CLEAN_LINES = T.StructType(
     [
