@@ -107,10 +107,19 @@ def test_repeated_passages(docs, texts, no_docs):
 
 
 @pytest.mark.parametrize("id_type", ["long", "string"])
-def test_repeated_lines_sent_or_joined_give_the_same(spark, id_type):
+def test_repeated_lines_of_odd_tables(spark, id_type):
     line = "A line of more than forty characters that documents share"
     rows = [(i, f"own {i}\n  {line}\n{line.upper()}", i) for i in range(8)] + [(8, None, 0), (9, "", 0), (9, line, 1), (None, line, 2)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_lines long").withColumn("doc_id", F.col("doc_id").cast(id_type))
-    sent, joined = (sorted(map(str, drop_repeated_lines(docs, most_sent=n).collect())) for n in (100, 0))
-    assert sent == joined
-    assert sum(line in row for row in sent) == 2  # the last document's and the one without an id
+    for clash in ("of", "key", "keeper"):
+        found = drop_repeated_lines(docs.withColumn(clash, F.col("n_lines"))).collect()
+        assert len(found) == len(rows) and all(r[clash] is not None for r in found)
+        assert sum(line in r["text"] for r in found) == 2  # the last document's and the one without an id
+        assert sorted((r["n_lines"], r["n_dropped"]) for r in found) == [(1, 0)] * 4 + [(3, 2)] * 8
+
+
+def test_many_different_repeated_lines(spark):
+    lines = spark.range(30_000).selectExpr("id % 6 AS doc_id", "concat('line number ', id div 6, ' ', repeat('x', 40)) AS line")
+    docs = lines.groupBy("doc_id").agg(F.array_join(F.sort_array(F.collect_list("line")), "\n").alias("text"))
+    found = {r["doc_id"]: (r["n_lines"], r["n_dropped"]) for r in drop_repeated_lines(docs).collect()}
+    assert found == {i: (5000, 5000 if i < 5 else 0) for i in range(6)}
