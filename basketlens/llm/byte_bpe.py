@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import sys
 from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import duckdb
 import numpy as np
@@ -28,9 +28,9 @@ from basketlens.llm.common import map_texts
 #: Split pattern of the GPT-2 family of byte-level tokenizers.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Bytes of encoded pieces kept per Python worker, in two halves: the older half goes
+#: Bytes of encoded pieces kept per task, in two halves: the older half goes
 #: when the newer one is full, so that common pieces stay.
-CACHE_BYTES = 96_000_000
+CACHE_BYTES = 80_000_000
 #: What an entry takes beside its piece and ids.
 ENTRY_BYTES = 180
 #: Bytes of text split at a time, pieces in one encoding query and tokens in
@@ -152,13 +152,6 @@ class ByteBpe:
         return ["".join(x).encode("latin-1") for x in out]
 
 
-@lru_cache(maxsize=1)
-def tokenizer(ranks_file: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
-    """The tokenizer of a rank file. A Python worker keeps one, for the tasks
-    that follow."""
-    return ByteBpe(ranks_file, pattern)
-
-
 def encoded_batches(bpe: ByteBpe, batches: Iterable[dict], id_col: str, text_col: str) -> Iterator[dict]:
     """``id, ids`` of a bounded number of bytes of text at a time."""
     for batch in batches:
@@ -188,10 +181,13 @@ def encode_texts(
     """``doc_id, ids`` (token ids) of every document, and with ``decode`` also
     ``decoded``, the bytes the ids stand for. Null and empty texts have no
     ids. Other columns are ignored.
+
+    Each task makes its own tokenizer: Python workers are used again, and its
+    tables shouldn't stay in memory while they do other work.
     """
 
     def encode(batches):
-        bpe = tokenizer(ranks_file, pattern)
+        bpe = ByteBpe(ranks_file, pattern)
         for out in encoded_batches(bpe, batches, id_col, text_col):
             yield {**out, "decoded": decoded(bpe, out["ids"])} if decode else out
 
@@ -204,8 +200,9 @@ def decode_ids(encoded: DataFrame, ranks_file: str, id_col: str = "doc_id", ids_
     null list decodes to no bytes."""
 
     def decode(batches):
+        bpe = ByteBpe(ranks_file, SPLIT_PATTERN)
         for batch in batches:
-            yield {**batch, "decoded": decoded(tokenizer(ranks_file), batch[ids_col])}
+            yield {**batch, "decoded": decoded(bpe, batch[ids_col])}
 
     kind = dict(encoded.dtypes)[id_col]
     schema = f"{id_col} {kind}, {ids_col} array<int>, decoded binary"

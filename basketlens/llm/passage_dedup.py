@@ -156,10 +156,11 @@ def remove_repeated_passages(
     again = windows.groupBy("h1", "h2").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     again = stored(again.where("last > first").select("h1", "h2", "first"))
     single = windows.join(again, ["h1", "h2"]).where("id > first").select("id", "start", F.lit(1).alias("n"))
-    marks = copies.union(single).groupBy(F.col("id").alias("of")).agg(F.collect_list(F.struct("start", "n")).alias("repeated_windows"))
+    marks = copies.union(single).groupBy(F.col("id").alias("id of the document"))
+    marks = marks.agg(F.collect_list(F.struct("start", "n")).alias("repeated_windows"))
 
     old = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    joined = docs.select(*old).join(stored(marks), F.col(id_col) == F.col("of"), "left").drop("of")
+    joined = docs.select(*old).join(stored(marks), F.col(id_col) == F.col("id of the document"), "left").drop("id of the document")
 
     def rewrite(batches):
         for batch in batches:

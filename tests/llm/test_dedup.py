@@ -100,7 +100,7 @@ def test_repeated_passages(docs, texts, no_docs):
     for i, own in words.items():
         gone = {k + j for k in range(len(own) - 49) if first[tuple(own[k : k + 50])] < i for j in range(50)}
         want[i] = (" ".join(w for k, w in enumerate(own) if k not in gone), len(own), len(gone))
-    found = by_id(remove_repeated_passages(docs), "text", "n_words", "n_removed")
+    found = by_id(remove_repeated_passages(docs.withColumn("of", F.lit(1))), "text", "n_words", "n_removed")
     assert found == want
     assert want[47][2] == 70 and want[61][2] == len(words[61])
     assert remove_repeated_passages(no_docs).count() == 0
