@@ -5,21 +5,17 @@ all context depths. A byte is coded as a series of binary decisions, and every
 context keeps a Krichevsky-Trofimov estimate for each decision. How much a
 context's own estimate counts against those of its longer contexts follows
 from how well either would have coded the training text: the two are mixed
-with even prior odds at every node of the tree.
+with even prior odds at every node of the tree. A context in which the training
+text never met a decision has no say in it; the shorter ones share its weight.
 
-``ContextTree`` holds a whole tree in memory. ``BranchedTree`` gives the same
-probabilities for a tree of any size: contexts that end in the same ``ROOT``
-bytes are one branch, which is weighed apart from all others, and only the
-contexts shorter than that are held in one place.
-
-Only the contexts that the caller passes are in a ``ContextTree``; whatever else
-follows in a context is coded by one estimate that its other continuations share.
+The tree may have any size: contexts that end in the same ``ROOT`` bytes are one
+branch, which is weighed apart from all others, and only the contexts shorter
+than that are held in one place.
 """
 
 from __future__ import annotations
 
 import heapq
-from functools import cached_property
 
 import numpy as np
 
@@ -28,17 +24,18 @@ DEPTH = 6
 _PAD = b"\n" * DEPTH
 #: Last bytes that the contexts of one branch share.
 ROOT = 3
-#: Numbers in a table of contexts by decisions; larger ones are done in parts.
-_CELLS = 1_000_000
+#: Counts whose log gamma values are looked up.
+_SMALL = 1 << 12
 
 
 def gram_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """One number per byte: its context of ``DEPTH`` bytes and itself in the
-    lowest byte; and the number of bytes per text. Texts start after newlines."""
+    """One number per byte: its context of ``DEPTH`` bytes, the last one first,
+    and itself in the lowest byte; and the number of bytes per text. Texts start
+    after newlines."""
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     flat = np.frombuffer(b"".join(x for t in texts for x in (_PAD, t)), np.uint8)
     codes = np.zeros(max(0, len(flat) - DEPTH), np.uint64)
-    for back in range(DEPTH, -1, -1):
+    for back in (*range(1, DEPTH + 1), 0):
         codes <<= np.uint64(8)
         codes |= flat[DEPTH - back : len(flat) - back]
     if len(texts) > 1:  # the padding between two texts isn't coded
@@ -47,6 +44,16 @@ def gram_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return codes, sizes
 
 
+def branch_of(grams: np.ndarray) -> np.ndarray:
+    """The last ``ROOT`` bytes of every gram's context, as a number."""
+    return grams >> np.uint64(8 * (DEPTH - ROOT + 1))
+
+
+def starts(numbers: np.ndarray) -> np.ndarray:
+    """Where each run of equal numbers starts."""
+    return np.flatnonzero(np.append(True, numbers[1:] != numbers[:-1])[: len(numbers)])
+
+
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for x >= 0.5 (Stirling's series)."""
     y = x + 4
@@ -54,68 +61,31 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(x * (x + 1) * (x + 2) * (x + 3))
 
 
-def _kt(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Log probability the estimator gives to ``a`` zeros and ``b`` ones."""
-    out = np.zeros(a.shape)
-    seen = np.nonzero(a + b)
-    a, b = a[seen].astype(float), b[seen].astype(float)
-    out[seen] = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - np.log(np.pi)
-    return out
-
+_HALVES, _WHOLES = _log_gamma(np.arange(_SMALL) + 0.5), _log_gamma(np.arange(_SMALL) + 1.0)
 
-class _Code:
-    """A Huffman tree over symbols: frequent ones take few decisions.
-
-    Nodes are numbered with the symbols first and every node after its two
-    children ``low`` and ``high``.
-    """
 
-    def __init__(self, weights: list[int]) -> None:
-        heap = [(w, i) for i, w in enumerate(weights)]
-        heapq.heapify(heap)
-        self.symbols, self.low, self.high = len(weights), [], []
-        while len(heap) > 1:
-            (a, low), (b, high) = heapq.heappop(heap), heapq.heappop(heap)
-            self.low.append(low)
-            self.high.append(high)
-            heapq.heappush(heap, (a + b, self.symbols + len(self.low) - 1))
-        self.low, self.high = np.array(self.low, np.int64), np.array(self.high, np.int64)
-
-    def decisions(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often each context took either side of each decision."""
-        sums = np.concatenate([counts, np.zeros((len(counts), len(self.low)), counts.dtype)], axis=1)
-        for k, (low, high) in enumerate(zip(self.low, self.high, strict=True), self.symbols):
-            sums[:, k] = sums[:, low] + sums[:, high]
-        return sums[:, self.low], sums[:, self.high]
-
-    def estimates(self, counts: np.ndarray) -> np.ndarray:
-        """The estimator's log probability of each decision's outcomes."""
-        parts = [_kt(*self.decisions(counts[i : i + 4096])) for i in range(0, len(counts), 4096)]
-        return np.concatenate(parts) if parts else np.zeros((0, len(self.low)))
-
-    def ones(self, counts: np.ndarray) -> np.ndarray:
-        """Estimated probability of the high side of each decision."""
-        low, high = self.decisions(counts)
-        return ((high + 0.5) / (low + high + 1)).astype(np.float32)
-
-    def log10_symbols(self, ones: np.ndarray) -> np.ndarray:
-        """Log10 probability of each symbol, given each decision's."""
-        ones = ones.clip(1e-7, 1 - 1e-7)  # sure sides would round to 1
-        logs = np.zeros((len(ones), self.symbols + len(self.low)), np.float32)
-        for k in range(len(self.low) - 1, -1, -1):
-            above = logs[:, self.symbols + k]
-            logs[:, self.low[k]] = above + np.log10(1 - ones[:, k])
-            logs[:, self.high[k]] = above + np.log10(ones[:, k])
-        return logs[:, : self.symbols]
-
-
-def _symbols(of_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray, _Code]:
-    """Bytes that occur, the symbol of every byte, and the symbols' code."""
-    seen = np.flatnonzero(of_byte)
-    # Bytes that never occur share one symbol more.
-    symbol = np.full(256, len(seen))
-    symbol[seen] = np.arange(len(seen))
-    return seen, symbol, _Code([*of_byte[seen].tolist(), 0][: len(seen) + (len(seen) < 256)])
+def _kt(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Log probability the estimator gives to ``a`` zeros and ``b`` ones."""
+    n = a + b
+    out = _HALVES[np.minimum(a, _SMALL - 1)] + _HALVES[np.minimum(b, _SMALL - 1)] - _WHOLES[np.minimum(n, _SMALL - 1)]
+    large = np.flatnonzero(n >= _SMALL)
+    out[large] = _log_gamma(a[large] + 0.5) + _log_gamma(b[large] + 0.5) - _log_gamma(n[large] + 1.0)
+    return out - np.log(np.pi)
+
+
+def huffman_paths(weights: list[int]) -> list[list[tuple[int, int]]]:
+    """The decisions, each with the side taken, that lead to every symbol;
+    frequent symbols take few."""
+    paths: list[list[tuple[int, int]]] = [[] for _ in weights]
+    heap = [(w, [i]) for i, w in enumerate(weights)]
+    heapq.heapify(heap)
+    for decision in range(len(weights) - 1):
+        sides = heapq.heappop(heap), heapq.heappop(heap)
+        for side, (_, symbols) in enumerate(sides):
+            for s in symbols:
+                paths[s].append((decision, side))
+        heapq.heappush(heap, (sides[0][0] + sides[1][0], sides[0][1] + sides[1][1]))
+    return paths
 
 
 class Places:
@@ -153,105 +123,32 @@ class Places:
         return out
 
 
-class ContextTree:
-    """The trained model: a table of log10 probabilities, one row per kept
-    context and one column per byte value."""
-
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        """``levels[d]``: for contexts of ``d`` bytes, (context and next byte
-        as a number, count). Every context's parent must be there as well."""
-        of_byte = np.bincount((levels[0][0] & np.uint64(255)).astype(int), levels[0][1], minlength=256)
-        seen, self.symbol, code = _symbols(of_byte)
-        symbols = code.symbols
-        self.contexts, counts = [], []
-        for d, (grams, n) in enumerate(levels):
-            contexts, row = np.unique(grams >> np.uint64(8), return_inverse=True)
-            contexts = contexts if d else np.zeros(1, np.uint64)  # also without any text
-            table = np.zeros((len(contexts), symbols), np.int64)
-            np.add.at(table, (row, self.symbol[(grams & np.uint64(255)).astype(int)]), n)
-            self.contexts.append(contexts)
-            counts.append(table)
-        parents = [np.zeros(len(c), np.int64) for c in self.contexts[:1]]
-        for d in range(1, len(levels)):
-            shorter = self.contexts[d] & np.uint64((1 << (8 * (d - 1))) - 1)
-            parents.append(np.searchsorted(self.contexts[d - 1], shorter))
-        self.rows = np.concatenate(self._weigh(code, counts, parents))
-        if len(seen) < 256:
-            self.rows[:, len(seen)] -= np.float32(np.log10(256 - len(seen)))
-        self.rows = self.rows.astype(np.float16)  # within one part in 2,000; halves what is sent
-        self.first_row = np.cumsum([0, *map(len, self.contexts)])
-
-    def _weigh(self, code: _Code, counts: list[np.ndarray], parents: list[np.ndarray]) -> list[np.ndarray]:
-        """Per depth, the log10 probability of each symbol in each context."""
-        depth = len(counts) - 1
-        own, rest = [np.empty(0)] * (depth + 1), [np.empty(0)] * depth
-        own[depth] = np.ones((len(counts[depth]), len(code.low)), np.float32)
-        below = code.estimates(counts[depth])  # log probability of a context's text under the tree from it on
-        for d in range(depth - 1, -1, -1):
-            rest[d] = counts[d].copy()
-            np.subtract.at(rest[d], parents[d + 1], counts[d + 1])
-            longer = code.estimates(rest[d])
-            np.add.at(longer, parents[d + 1], below)
-            estimate = code.estimates(counts[d])
-            below = np.log(0.5) + np.logaddexp(estimate, longer)
-            own[d] = np.exp(np.log(0.5) + estimate - below).astype(np.float32)
-        tables = []
-        mixed, left = np.zeros((1, len(code.low)), np.float32), np.ones((1, len(code.low)), np.float32)
-        for d in range(depth + 1):
-            mixed, left = mixed[parents[d]], left[parents[d]]
-            mixed, left = mixed + left * own[d] * code.ones(counts[d]), left * (1 - own[d])
-            tables.append(code.log10_symbols(mixed + left * code.ones(rest[d]) if d < depth else mixed))
-        return tables
-
-    @cached_property
-    def places(self) -> list[Places]:
-        return [Places(c) for c in self.contexts]
-
-    def log10(self, texts: list[bytes]) -> np.ndarray:
-        """Log10 probability of each text."""
-        codes, sizes = gram_codes(texts)
-        before = codes >> np.uint64(8)
-        row, open_ = np.zeros(len(codes), np.int64), None
-        for d in range(len(self.places) - 1, 0, -1):
-            wanted = (before if open_ is None else before[open_]) & np.uint64((1 << (8 * d)) - 1)
-            place = self.places[d].find(wanted)
-            if open_ is None:
-                row = np.where(place >= 0, place + self.first_row[d], 0)
-                open_ = np.flatnonzero(place < 0)
-            else:
-                row[open_[place >= 0]] = place[place >= 0] + self.first_row[d]
-                open_ = open_[place < 0]
-        values = self.rows[row, self.symbol[(codes & np.uint64(255)).astype(np.int64)]].astype(float)
-        total = np.concatenate(([0.0], values.cumsum()))
-        ends = sizes.cumsum()
-        return total[ends] - total[ends - sizes]
-
-
 class _Branch:
-    """Counts and weights of the contexts of ``first`` to ``last`` bytes, for
-    some of the decisions. ``ends`` are the contexts of the grams, last byte
-    first and in rising order; ``longer`` is the log probability of what
-    follows contexts of ``last`` bytes under their longer ones, if there are any."""
+    """Counts and weights of the contexts of ``first`` to ``last`` bytes, one
+    decision after another. ``nodes`` are decisions with contexts of ``DEPTH``
+    bytes, in rising order; ``longer`` is the log probability of what follows
+    contexts of ``last`` bytes under their longer ones, if there are any."""
 
-    def __init__(self, ends: np.ndarray, low: np.ndarray, high: np.ndarray, first: int, last: int, longer: np.ndarray | None = None) -> None:
+    def __init__(self, nodes: np.ndarray, low: np.ndarray, high: np.ndarray, first: int, last: int, longer: np.ndarray | None = None) -> None:
         self.depths = range(first, last + 1)
         self.starts, self.ones, self.own = {}, {}, {}
-        at = None
         for d in reversed(self.depths):
-            shared = ends >> np.uint64(64 - 8 * d) if d else np.zeros_like(ends)
-            self.starts[d] = np.flatnonzero(np.append(True, shared[1:] != shared[:-1]))
+            self.starts[d] = starts(nodes >> np.uint64(8 * (DEPTH - d)))
             at = self.starts[d] if d == last else np.searchsorted(self.starts[d + 1], self.starts[d])
             low, high = np.add.reduceat(low, at), np.add.reduceat(high, at)
             if d < last:
                 longer = np.add.reduceat(self.below, at)
             estimate = _kt(low, high)
             self.below = estimate if longer is None else np.log(0.5) + np.logaddexp(estimate, longer)
-            self.own[d] = 1.0 if longer is None else np.exp(np.log(0.5) + estimate - self.below)
+            own = 1.0 if longer is None else np.exp(np.log(0.5) + estimate - self.below)
+            self.own[d] = np.where(low + high > 0, own, 0.0)
             self.ones[d] = (high + 0.5) / (low + high + 1)
+            if d == first:
+                self.low, self.high = low, high
 
     def mix(self, mixed: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probability of the high sides at ``last`` bytes and the weight left
-        for longer contexts, given both from above."""
+        """Weighted probability of the high sides at ``last`` bytes and the
+        weight left for longer contexts, given both from above."""
         for d in self.depths:
             if d > self.depths[0]:
                 parent = np.searchsorted(self.starts[d - 1], self.starts[d], "right") - 1
@@ -261,76 +158,74 @@ class _Branch:
         return mixed, left
 
 
-class BranchedTree:
+class ContextTree:
     """A tree of all contexts, whose branches are weighed one after another.
 
     First ``weigh`` every branch, then ``join`` the sums, then ask for
     ``log10``. A gram is a context and the next byte, as ``gram_codes`` numbers
-    them. Grams to be scored that the training texts don't hold count 0 times.
+    them; both methods take distinct ones in rising order, and whole branches.
+    Grams to be scored that the training texts don't hold count 0 times.
     """
 
-    def __init__(self, grams: np.ndarray, n: np.ndarray) -> None:
-        """``grams`` are cut to ``ROOT - 1`` bytes of context."""
-        of_byte = np.bincount((grams & np.uint64(255)).astype(int), n, minlength=256)
-        seen, self.symbol, code = _symbols(of_byte)
+    def __init__(self, of_byte: np.ndarray) -> None:
+        """``of_byte``: how often each byte value stands in the training texts."""
+        seen = np.flatnonzero(of_byte)
         self.unseen = 256 - len(seen)
-        # Which symbols lie on either side of each decision.
-        self.low, self.high = code.decisions(np.eye(code.symbols, dtype=np.int64))
-        self.short = self._sorted(grams, n)
-
-    def _sorted(self, grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        ends = (grams >> np.uint64(8)).byteswap()
-        order = np.argsort(ends, kind="stable")
-        return ends[order], self.symbol[(grams[order] & np.uint64(255)).astype(int)], n[order], order
-
-    def _parts(self, size: int):
-        width = max(1, _CELLS // max(1, size))
-        return (slice(k, k + width) for k in range(0, self.low.shape[1], width))
-
-    def _branch(self, ends, symbol, n, part: slice, *depths, **longer) -> _Branch:
-        return _Branch(ends, self.low[symbol, part] * n[:, None], self.high[symbol, part] * n[:, None], *depths, **longer)
-
-    def weigh(self, grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log probabilities of whole branches, summed by what they join on:
-        the context of ``ROOT - 1`` bytes, the decision and the sum."""
-        ends, symbol, n, _ = self._sorted(grams, n)
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for part in self._parts(len(ends)):
-            branch = self._branch(ends, symbol, n, part, ROOT, DEPTH)
-            short = ends[branch.starts[ROOT]] >> np.uint64(72 - 8 * ROOT)
-            starts = np.flatnonzero(np.append(True, short[1:] != short[:-1]))
-            sums = np.add.reduceat(branch.below, starts)
-            row, decision = np.nonzero(sums)
-            found.append((short[starts][row].astype(np.int64), decision + part.start, sums[row, decision]))
-        return tuple(map(np.concatenate, zip(*found, strict=True)))
-
-    def join(self, context: np.ndarray, decision: np.ndarray, total: np.ndarray) -> None:
-        """Weigh the short contexts, given the branches' sums."""
-        ends, symbol, n, _ = self.short
-        short = ends >> np.uint64(72 - 8 * ROOT)
-        self.contexts = np.unique(short)
-        longer = np.zeros((len(self.contexts), self.low.shape[1]))
-        np.add.at(longer, (np.searchsorted(self.contexts, context.astype(np.uint64)), decision), total)
-        self.mixed, self.left = np.zeros(longer.shape), np.zeros(longer.shape)
-        for part in self._parts(len(ends)):
-            branch = self._branch(ends, symbol, n, part, 0, ROOT - 1, longer=longer[:, part])
-            one = np.ones((1, longer[:, part].shape[1]))
-            self.mixed[:, part], self.left[:, part] = branch.mix(0 * one, one)
-        self.short = None
+        # Bytes that never occur share one symbol more.
+        symbol = np.full(256, len(seen))
+        symbol[seen] = np.arange(len(seen))
+        self.paths = huffman_paths([*of_byte[seen].tolist(), 0][: len(seen) + (self.unseen > 0)])
+        self.paths = [self.paths[s] for s in symbol]
+        self.foreign = np.where(of_byte > 0, 0.0, -np.log10(max(1, self.unseen)))
+        self.size = np.fromiter(map(len, self.paths), np.int64, 256)
+        flat = np.array([x for p in self.paths for x in p], np.int64).reshape(-1, 2)
+        self.decision, self.side = flat[:, 0].astype(np.uint8), flat[:, 1]
+
+    def _decisions(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every decision of every gram with its context, in rising order; the
+        side taken; and the gram's place."""
+        byte = (grams & np.uint64(255)).astype(np.int64)
+        size = self.size[byte]
+        place = np.repeat(np.arange(len(grams)), size)
+        at = np.arange(len(place)) + np.repeat((self.size.cumsum() - self.size)[byte] - (size.cumsum() - size), size)
+        order = np.argsort(self.decision[at], kind="stable")
+        place, at = place[order], at[order]
+        return (self.decision[at].astype(np.uint64) << np.uint64(8 * DEPTH)) | (grams >> np.uint64(8))[place], self.side[at], place
+
+    def weigh(self, grams: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
+        """What ``join`` needs of some branches. For each ``node``, a decision
+        and a context of ``ROOT - 1`` bytes: how often either side was taken
+        (``low``, ``high``) and the log probability of that (``total``). Those
+        of several calls add up."""
+        nodes, side, place = self._decisions(grams)
+        if not len(nodes):
+            return {"node": np.empty(0, np.int64), "low": place, "high": place, "total": np.empty(0)}
+        branch = _Branch(nodes, n[place] * (1 - side), n[place] * side, ROOT, DEPTH)
+        short = nodes[branch.starts[ROOT]] >> np.uint64(8 * (DEPTH - ROOT + 1))
+        at = starts(short)
+        sums = {"low": branch.low, "high": branch.high, "total": branch.below}
+        return {"node": short[at].astype(np.int64), **{k: np.add.reduceat(v, at) for k, v in sums.items()}}
+
+    def join(self, node: np.ndarray, low: np.ndarray, high: np.ndarray, total: np.ndarray) -> None:
+        """Weigh the short contexts, given the sums of all branches."""
+        order = np.argsort(node)
+        self.nodes = node[order].astype(np.uint64)
+        if len(order):
+            whole = self.nodes << np.uint64(8 * (DEPTH - ROOT + 1))
+            branch = _Branch(whole, low[order], high[order], 0, ROOT - 1, longer=total[order])
+            top = len(branch.starts[0])
+            self.mixed, self.left = branch.mix(np.zeros(top), np.ones(top))
 
     def log10(self, grams: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """Log10 probability of each gram's last byte; takes whole branches."""
-        ends, symbol, n, order = self._sorted(grams, n)
-        logs = np.where(symbol == len(self.low) - 1, -np.log10(max(1, self.unseen)), 0.0) if self.unseen else np.zeros(len(ends))
-        for part in self._parts(len(ends)):
-            branch = self._branch(ends, symbol, n, part, ROOT, DEPTH)
-            above = np.searchsorted(self.contexts, ends[branch.starts[ROOT]] >> np.uint64(72 - 8 * ROOT))
-            high, _ = branch.mix(self.mixed[above, part], self.left[above, part])
-            row, decision = np.nonzero((self.low + self.high)[symbol, part])
-            context = np.searchsorted(branch.starts[DEPTH], row, "right") - 1
-            chance = high[context, decision].clip(1e-7, 1 - 1e-7)
-            taken = self.high[symbol[row], decision + part.start] > 0
-            logs += np.bincount(row, np.log10(np.where(taken, chance, 1 - chance)), len(ends))
-        out = np.empty(len(ends))
-        out[order] = logs
-        return out
+        """Log10 probability of each gram's last byte."""
+        logs = self.foreign[(grams & np.uint64(255)).astype(np.int64)]
+        nodes, side, place = self._decisions(grams)
+        if not len(nodes):
+            return logs
+        branch = _Branch(nodes, n[place] * (1 - side), n[place] * side, ROOT, DEPTH)
+        above = np.searchsorted(self.nodes, nodes[branch.starts[ROOT]] >> np.uint64(8 * (DEPTH - ROOT + 1)))
+        high, left = branch.mix(self.mixed[above], self.left[above])
+        # What no context has a say in is even; sure sides would round to 1.
+        high = np.where(left < 1, high / np.where(left < 1, 1 - left, 1), 0.5).clip(1e-7, 1 - 1e-7)
+        chance = np.repeat(high, np.diff(np.append(branch.starts[DEPTH], len(nodes))))
+        return logs + np.bincount(place, np.log10(np.where(side == 1, chance, 1 - chance)), len(grams))

@@ -102,7 +102,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every text under models learned from the six sevenths
     of the documents that are not held out."""
     docs = _documents(spark, folder)
-    return score_texts(docs, docs.where(~held_out(7, 2))).select(
+    return score_texts(docs, ~held_out(7, 2)).select(
         "doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
 

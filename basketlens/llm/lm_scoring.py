@@ -5,23 +5,26 @@ spaces and closed by a newline. It holds every context of the training texts, so
 it grows with them: it stays a table, weighed a branch at a time, and never has
 to fit in one place. A unigram word model with add-one smoothing
 gives the score to compare it with. Both learn from all training texts.
+
+Texts are read in blocks. A block's distinct contexts travel as one compressed
+list per sector, a fixed share of all branches, and their probabilities come back
+the same way, in the same order.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable
-from itertools import groupby
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.common import map_texts, spaced_words, stored
-from basketlens.llm.context_tree import ROOT, BranchedTree, Places, gram_codes
+from basketlens.llm.context_tree import ContextTree, Places, branch_of, gram_codes, starts
 
 #: Ends every text, as a token of its own; no word can hold it.
 END = b"\n"
@@ -29,19 +32,19 @@ END = b"\n"
 COMMON_WORDS, COMMON_BYTES = 1 << 17, 64
 #: Bytes of text turned into numbers at a time.
 CHUNK_BYTES = 1_500_000
-#: Distinct contexts with their next byte that a task counts before it sends them.
-KEPT_GRAMS = 1_000_000
 #: Bytes of text whose contexts are looked up together; each is asked for once.
 BLOCK_BYTES = 16_000_000
-#: Contexts with their next byte that are weighed together, or one branch if that has more.
-BRANCH_GRAMS = 12_000
+#: Parts that the tree's branches are dealt to.
+SECTORS = 1 << 10
+#: Grams that are weighed together, or one branch if that has more.
+BRANCH_GRAMS = 200_000
 
 
 def _tokens(text: bytes | None) -> list[bytes]:
     return [*spaced_words(text.lower() if text else None), END]
 
 
-def _chunks(texts: Iterable[bytes]):
+def _chunks(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
     """Lists of texts of about ``CHUNK_BYTES``."""
     chunk, size = [], 0
     for t in texts:
@@ -58,108 +61,163 @@ def _joined(tokens: list[bytes]) -> bytes:
     return b" ".join(tokens[:-1]) + END
 
 
-def _count_grams(texts, most: int = KEPT_GRAMS):
-    """Distinct contexts with their next byte and their counts, in rising
-    order, from lists of texts. Starts anew after ``most``."""
+def _merged(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams in rising order, with the sums of their counts."""
+    order = np.argsort(grams, kind="stable")
+    grams, n = grams[order], n[order]
+    at = starts(grams)
+    return grams[at], np.add.reduceat(n, at) if len(at) else n
+
+
+def _by_sector(texts: list[bytes], learned: list[bool]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct grams, how often the texts to learn from hold each,
+    and where each sector's grams start. They are ordered by sector."""
     grams, n = np.empty(0, np.uint64), np.empty(0, np.int64)
-    for some in texts:
-        for chunk in _chunks(some):
-            found, times = np.unique(gram_codes(chunk)[0], return_counts=True)
-            grams, n = np.append(grams, found), np.append(n, times)
-            order = np.argsort(grams, kind="stable")
-            grams, n = grams[order], n[order]
-            starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-            grams, n = grams[starts], np.add.reduceat(n, starts)
-            if len(grams) > most:
-                yield grams.astype(np.int64), n
-                grams, n = grams[:0], n[:0]
-    if len(grams):
-        yield grams.astype(np.int64), n
-
-
-def _branches(batches):
-    """Arrays of grams and counts that hold whole branches, from sorted rows."""
-    kept = np.empty(0, np.int64), np.empty(0, np.int64)
-    for batch in batches:
-        kept = np.append(kept[0], batch["gram"]), np.append(kept[1], batch["n"])
-        if len(kept[0]) > BRANCH_GRAMS:
-            branch = (kept[0] >> 8) & ((1 << (8 * ROOT)) - 1)
-            edges = np.append(np.flatnonzero(branch[1:] != branch[:-1]) + 1, 0)
-            start, last = 0, edges[:-1].max(initial=0)
-            while start < last:  # as many branches as fit, one at least
-                ahead = edges[:-1][edges[:-1] > start]
-                end = ahead[max(0, np.searchsorted(ahead, start + BRANCH_GRAMS, "right") - 1)]
-                yield kept[0][start:end].astype(np.uint64), kept[1][start:end]
-                start = end
-            kept = kept[0][last:], kept[1][last:]
-    if len(kept[0]):
-        yield kept[0].astype(np.uint64), kept[1]
-
-
-def score_grams(grams: DataFrame) -> DataFrame:
-    """``gram, log``: log10 probability of every gram's last byte under the tree
-    of all contexts in ``grams`` (``gram, n``; distinct, 0 times if only to be
-    scored)."""
-    spark = grams.sparkSession
-    short = F.col("gram").bitwiseAND(F.lit((1 << (8 * ROOT)) - 1))
-    top = grams.groupBy(short.alias("gram")).agg(F.sum("n").alias("n")).toPandas()
-    tree = BranchedTree(top["gram"].to_numpy(np.uint64), top["n"].to_numpy(np.int64))
-    branch = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << (8 * ROOT)) - 1))
-    dealt = grams.withColumn("branch", branch).repartition("branch").sortWithinPartitions("branch")
-    learned = spark.sparkContext.broadcast(tree)
+    flags = iter(learned)
+    for chunk in _chunks(texts):
+        codes, sizes = gram_codes(chunk)
+        codes <<= np.uint64(1)
+        codes |= np.repeat(np.fromiter(flags, np.uint64, len(chunk)), sizes)
+        codes.sort()
+        at = starts(codes >> np.uint64(1))
+        times = np.add.reduceat((codes & np.uint64(1)).astype(np.int64), at)
+        grams, n = _merged(np.append(grams, codes[at] >> np.uint64(1)), np.append(n, times))
+    sector = (((branch_of(grams) * np.uint64(2654435761)) & np.uint64(0xFFFFFFFF)) >> np.uint64(22)).astype(np.uint16)
+    order = np.argsort(sector, kind="stable")
+    return grams[order], n[order], np.searchsorted(sector[order], np.arange(SECTORS + 1))
 
-    def weigh(batches):
-        for found in _branches(batches):
-            yield dict(zip(("context", "decision", "total"), learned.value.weigh(*found), strict=True))
 
-    sums = map_texts(dealt, ("gram", "n"), weigh, "context long, decision long, total double", lists=False)
-    sums = sums.groupBy("context", "decision").agg(F.sum("total").alias("total")).toPandas()
-    tree.join(*(sums[c].to_numpy() for c in ("context", "decision", "total")))
-    joined = spark.sparkContext.broadcast(tree)
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compressed numbers; like bytes of all of them lie side by side."""
+    planes = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T
+    return pa.compress(np.ascontiguousarray(planes), "zstd", asbytes=True)
 
-    def score(batches):
-        for found in _branches(batches):
-            yield {"gram": found[0].astype(np.int64), "log": joined.value.log10(*found)}
 
-    return map_texts(dealt, ("gram", "n"), score, "gram long, log float", lists=False)
+def _unpack(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
 
 
-def score_contexts(texts: DataFrame, training: DataFrame, text_col: str = "text") -> DataFrame:
-    """``of, score``: log10 probability of every text of ``texts`` (``block,
-    row, joined``) under the context tree of all training texts.
+def _pack_grams(grams: np.ndarray) -> bytes:
+    return _pack(np.diff(grams, prepend=np.uint64(0)))
+
+
+def _unpack_grams(data: bytes, size: int) -> np.ndarray:
+    return _unpack(data, size, np.uint64).cumsum(dtype=np.uint64)
+
+
+def _branches(grams: np.ndarray) -> Iterator[slice]:
+    """Slices that hold whole branches, of up to ``BRANCH_GRAMS`` or one branch."""
+    edges, start = np.append(starts(branch_of(grams)), len(grams)), 0
+    while start < len(grams):
+        last = np.searchsorted(edges, start + BRANCH_GRAMS, "right") - 1
+        end = int(edges[max(last, np.searchsorted(edges, start, "right"))])
+        yield slice(start, end)
+        start = end
 
-    A block's distinct contexts are looked up in the tree's table; only they
-    and the texts themselves are shuffled.
-    """
+
+def _rows(batches: Iterator[dict]) -> Iterator[dict]:
+    for batch in batches:
+        for values in zip(*batch.values(), strict=True):
+            yield dict(zip(batch, values, strict=True))
+
+
+def _byte_counts(lists: DataFrame) -> np.ndarray:
+    """How often each byte value stands in the training texts."""
 
     def count(batches):
-        for grams, n in _count_grams([_joined(_tokens(t)) for t in b[text_col]] for b in batches):
-            yield {"gram": grams, "n": n}
+        total = np.zeros(256, np.int64)
+        for row in _rows(batches):
+            byte = (_unpack_grams(row["grams"], row["size"]) & np.uint64(255)).astype(np.int64)
+            total += np.bincount(byte, _unpack(row["n"], row["size"], np.int64), 256).astype(np.int64)
+        yield {"byte": range(256), "n": total}
+
+    sums = map_texts(lists, ("size", "grams", "n"), count, "byte int, n long").groupBy("byte").agg(F.sum("n").alias("n"))
+    of_byte = np.zeros(256, np.int64)
+    for byte, n in sums.collect():
+        of_byte[byte] = n
+    return of_byte
+
+
+def _weigh_grams(lists: DataFrame, tree: ContextTree) -> DataFrame:
+    """Merge the blocks' lists of every sector (``sector, size, grams, n``) and
+    weigh their branches."""
+    shared = lists.sparkSession.sparkContext.broadcast(tree)
+
+    def whole(sector: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> dict:
+        grams, n = _merged(*map(np.concatenate, zip(*parts, strict=True)))
+        found = [shared.value.weigh(grams[s], n[s]) for s in _branches(grams)]
+        sums = {k: [np.concatenate([f[k] for f in found])] for k in found[0]}
+        return {"sector": [sector], "size": [len(grams)], "grams": [_pack_grams(grams)], "n": [_pack(n)], **sums}
+
+    def weigh(batches):
+        sector, parts, held, least = None, [], 0, 2_000_000
+        for row in _rows(batches):
+            if parts and row["sector"] != sector:
+                yield whole(sector, parts)
+                parts, held, least = [], 0, 2_000_000
+            sector = row["sector"]
+            parts.append((_unpack_grams(row["grams"], row["size"]), _unpack(row["n"], row["size"], np.int64)))
+            held += row["size"]
+            if held > least:  # copies of a gram in many blocks don't pile up
+                parts = [_merged(*map(np.concatenate, zip(*parts, strict=True)))]
+                held = len(parts[0][0])
+                least = max(least, 2 * held)
+        if parts:
+            yield whole(sector, parts)
+
+    dealt = lists.repartition("sector").sortWithinPartitions("sector")
+    schema = "sector int, size int, grams binary, n binary, node array<long>, low array<long>, high array<long>, total array<double>"
+    return stored(map_texts(dealt, ("sector", "size", "grams", "n"), weigh, schema))
+
+
+def gram_logs(lists: DataFrame) -> DataFrame:
+    """``block, sector, logs``: log10 probabilities of the last bytes of the
+    grams in every list of ``lists`` (``block, sector, size, grams, n``), under
+    the tree of all contexts in them."""
+    tree = ContextTree(_byte_counts(lists))
+    weighed = _weigh_grams(lists, tree)
+    sums = weighed.select(F.inline(F.arrays_zip("node", "low", "high", "total"))).groupBy("node")
+    sums = sums.agg(*(F.sum(c).alias(c) for c in ("low", "high", "total"))).toPandas()
+    tree.join(*(sums[c].to_numpy() for c in ("node", "low", "high", "total")))
+    shared = lists.sparkSession.sparkContext.broadcast(tree)
+
+    def score(batches):
+        for row in _rows(batches):
+            own = _unpack_grams(row["grams"], row["size"])
+            if row["block"] < 0:  # the merged list comes before those of the blocks
+                grams, n = own, _unpack(row["n"], row["size"], np.int64)
+                logs = np.concatenate([shared.value.log10(grams[s], n[s]) for s in _branches(grams)]).astype(np.float32)
+            else:
+                yield {"block": [row["block"]], "sector": [row["sector"]], "logs": [_pack(logs[np.searchsorted(grams, own)])]}
 
-    def ask(batches):
-        pairs = ((block, t) for b in batches for block, t in zip(b["block"], b["joined"], strict=True))
-        for block, own in groupby(pairs, key=lambda p: p[0]):
-            for grams, _ in _count_grams(_chunks(t for _, t in own), BLOCK_BYTES):
-                yield {"block": np.full(len(grams), block), "gram": grams}
+    columns = "block", "sector", "size", "grams", "n"
+    both = weighed.withColumn("block", F.lit(-1).cast("long")).select(*columns).union(lists.withColumn("n", F.lit(None).cast("binary")).select(*columns))
+    dealt = both.repartition("sector").sortWithinPartitions("sector", "block")
+    return map_texts(dealt, columns, score, "block long, sector int, logs binary")
 
-    asked = stored(map_texts(texts, ("block", "joined"), ask, "block long, gram long"))
-    counted = map_texts(training, (text_col,), count, "gram long, n long")
-    grams = counted.union(asked.select("gram", F.lit(0).cast("long")))
-    logs = stored(score_grams(stored(grams.groupBy("gram").agg(F.sum("n").alias("n")))))
+
+def score_blocks(texts: DataFrame, logs: DataFrame) -> DataFrame:
+    """``of, score``: log10 probability of every text (``block, row, joined``),
+    given those of its block's grams."""
 
     def add_up(own: pa.Table, found: pa.Table) -> pa.Table:
-        grams, first = np.unique(found["gram"].to_numpy().astype(np.uint64), return_index=True)
-        logs, places, scores = found["log"].to_numpy()[first].astype(float), Places(grams), []
-        for chunk in _chunks(own["joined"].to_pylist()):
+        joined, scores = own["joined"].to_pylist(), []
+        grams, _, at = _by_sector(joined, [False] * len(joined))
+        values = np.empty(len(grams))
+        for sector, packed in zip(found["sector"].to_pylist(), found["logs"].to_pylist(), strict=True):
+            start, end = at[sector], at[sector + 1]
+            values[start:end] = _unpack(packed, end - start, np.float32)
+        places = Places(grams)
+        for chunk in _chunks(joined):
             codes, sizes = gram_codes(chunk)
-            total = np.concatenate(([0.0], logs[places.find(codes)].cumsum()))
+            total = np.concatenate(([0.0], values[places.find(codes)].cumsum()))
             ends = sizes.cumsum()
             scores.append(total[ends] - total[ends - sizes])
         return pa.table({"of": own["row"], "score": np.concatenate(scores)})
 
-    found = asked.join(logs, "gram").select("block", "gram", "log")
-    own = texts.select("block", "row", "joined")
-    return own.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(add_up, "of long, score double")
+    return texts.groupBy("block").cogroup(logs.groupBy("block")).applyInArrow(add_up, "of long, score double")
 
 
 def learn_words(training: DataFrame, text_col: str = "text") -> DataFrame:
@@ -173,8 +231,9 @@ def learn_words(training: DataFrame, text_col: str = "text") -> DataFrame:
     return stored(map_texts(training, (text_col,), count, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c")))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score every text of ``docs`` by models learned from ``training``.
+def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Score every text of ``docs`` by models learned from those rows of it for
+    which ``learn`` is true.
 
     Returns ``n_tokens`` (words and the end), ``n_known`` (those the training
     texts hold), ``train_tokens``, ``base_score`` (log10 probability under the
@@ -184,27 +243,34 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     training texts every byte is equally likely.
     """
     spark = docs.sparkSession
-    words = learn_words(training, text_col)
+    words = learn_words(docs.where(learn), text_col)
     n_all, n_distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     top = words.where(F.length("word") <= COMMON_BYTES).orderBy(F.desc("c"), "word").limit(COMMON_WORDS)
     common = spark.sparkContext.broadcast({bytes(w): c for w, c in top.toPandas().itertuples(index=False)})
+    of_text = "id", "row", "n_tokens", "n_bytes", "known", "logs", "rare", "joined"
+    of_list = "sector", "size", "grams", "n"
+
+    def lists(block: int, texts: list[bytes], learned: list[bool]) -> dict:
+        grams, n, at = _by_sector(texts, learned)
+        held = np.flatnonzero(np.diff(at))
+        parts = [slice(at[s], at[s + 1]) for s in held]
+        out = {"sector": held, "size": np.diff(at)[held], "grams": [_pack_grams(grams[p]) for p in parts], "n": [_pack(n[p]) for p in parts]}
+        return {"block": [block] * len(held), **out, **{c: [None] * len(held) for c in of_text}}
 
     def score(batches):
-        first = TaskContext.get().partitionId() << 33
-        block, filled = first, 0
+        block = row = TaskContext.get().partitionId() << 33
+        texts, learned, filled = [], [], 0
         for batch in batches:
-            size = len(batch[id_col])
-            out = {id_col: batch[id_col], "row": range(first, first + size), "n_tokens": [], "known": [], "logs": [], "rare": []}
-            out |= {"block": [], "joined": []}
-            for row, text in enumerate(batch[text_col], first):
+            out = {c: [] for c in ("block", *of_text)}
+            for key, text, learns in zip(batch["id"], batch["text"], batch["learn"], strict=True):
                 own = _tokens(text)
                 joined = _joined(own)
-                if filled + len(joined) > BLOCK_BYTES:
-                    block, filled = row, 0
+                if texts and filled + len(joined) > BLOCK_BYTES:
+                    yield lists(block, texts, learned)
+                    block, texts, learned, filled = row, [], [], 0
+                texts.append(joined)
+                learned.append(bool(learns))
                 filled += len(joined)
-                out["block"].append(block)
-                out["joined"].append(joined)
-                out["n_tokens"].append(len(own))
                 known, logs, rare = 0, 0.0, []
                 for word, n in Counter(own).items():
                     if c := common.value.get(word):
@@ -212,24 +278,28 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                         logs += n * math.log10(c + 1)
                     else:
                         rare.append({"word": word, "n": n})
-                out["known"].append(known)
-                out["logs"].append(logs)
-                out["rare"].append(rare)
-            first += size
-            yield {**out, "n_bytes": [len(t) for t in out["joined"]]}
+                for name, value in zip(out, (block, key, row, len(own), len(joined), known, logs, rare, joined), strict=True):
+                    out[name].append(value)
+                row += 1
+            yield {**out, **{c: [None] * len(out["block"]) for c in of_list}}
+        if texts:
+            yield lists(block, texts, learned)
 
     schema = (
-        f"{id_col} {dict(docs.dtypes)[id_col]}, row long, n_tokens long, n_bytes long, known long, logs double, block long, joined binary, "
-        "rare array<struct<word:binary,n:long>>"
+        f"block long, id {dict(docs.dtypes)[id_col]}, row long, n_tokens long, n_bytes long, known long, logs double, "
+        "rare array<struct<word:binary,n:long>>, joined binary, sector int, size int, grams binary, n binary"
     )
-    scored = stored(map_texts(docs, (id_col, text_col), score, schema))
+    given = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), learn.alias("learn"))
+    both = stored(map_texts(given, ("id", "text", "learn"), score, schema))
+    scored = both.where(F.col("row").isNotNull()).select("block", *of_text)
     rare = scored.select(F.col("row").alias("of"), F.inline("rare")).join(words, "word")
     rare = rare.groupBy("of").agg(F.sum("n").alias("more"), F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("more_logs"))
     # Every token, known or not, is divided by all tokens plus one per distinct one and for the unknown.
     norm = math.log10(n_all + n_distinct + 1)
-    scores = stored(score_contexts(scored, training, text_col)).withColumnRenamed("of", "row")
+    logs = gram_logs(both.where(F.col("sector").isNotNull()).select("block", *of_list))
+    scores = stored(score_blocks(scored.select("block", "row", "joined"), logs)).withColumnRenamed("of", "row")
     return scored.drop("joined").join(scores, "row").join(rare, F.col("row") == F.col("of"), "left").select(
-        id_col,
+        F.col("id").alias(id_col),
         "n_tokens",
         (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(n_all).cast("long").alias("train_tokens"),

@@ -4,7 +4,8 @@ import base64
 import math
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -146,36 +147,73 @@ def test_benchmark_windows(spark, texts, docs):
     assert find_benchmark_items(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
-def test_context_tree_is_a_distribution_and_learns():
-    texts = [b"abcabcabcabd" * 5 + b"\n"] * 9
-    codes, _ = gram_codes(texts)
-    levels = []
-    for d in range(DEPTH + 1):
-        grams, n = np.unique(codes & np.uint64((1 << (8 * (d + 1))) - 1), return_counts=True)
-        levels.append((grams, n))
-    tree = ContextTree(levels)
-    every = tree.rows[:, tree.symbol].astype(float)
-    assert np.allclose((10**every).sum(axis=1), 1, atol=5e-3)
-    seen, foreign = tree.log10([b"abcabcabcabd\n", b"dcbadcbadcba\n"])
-    assert seen > foreign + 5
-    assert tree.log10([b"abcabcabcabd\n"] * 3) == pytest.approx([seen] * 3)
-
-
-def test_the_context_tree_keeps_every_context(spark):
+def weighted_by_definition(training, texts):
+    """Log10 probabilities of texts under the context tree, node by node. Only
+    the decisions that lead to a byte are taken from the library."""
+    grams = lambda ts: [(bytes([10] * DEPTH) + t)[i : i + DEPTH + 1] for t in ts for i in range(len(t))]
+    paths = ContextTree(np.bincount(np.frombuffer(b"".join(training), np.uint8), minlength=256)).paths
+    counts = defaultdict(lambda: [0, 0])
+    longer = defaultdict(set)
+    for g in grams(training):
+        for decision, side in paths[g[-1]]:
+            for d in range(DEPTH + 1):
+                counts[decision, g[DEPTH - d : DEPTH]][side] += 1
+                if d:
+                    longer[decision, g[DEPTH - d + 1 : DEPTH]].add((decision, g[DEPTH - d : DEPTH]))
+
+    def estimate(node):
+        low, high = counts[node]
+        return math.lgamma(low + 0.5) + math.lgamma(high + 0.5) - math.lgamma(low + high + 1) - math.log(math.pi)
+
+    @cache
+    def weighted(node):
+        if len(node[1]) == DEPTH:
+            return estimate(node)
+        return math.log(0.5) + np.logaddexp(estimate(node), sum(map(weighted, longer[node])))
+
+    def chance_of_high(decision, context):
+        mixed, left = 0.0, 1.0
+        for d in range(DEPTH + 1):
+            node = decision, context[DEPTH - d :]
+            if node in counts:
+                share = left * (1 if d == DEPTH else 0.5 * math.exp(estimate(node) - weighted(node)))
+                mixed, left = mixed + share * (counts[node][1] + 0.5) / (sum(counts[node]) + 1), left - share
+        return mixed / (1 - left) if left < 1 else 0.5
+
+    seen = {b for t in training for b in t}
+    scores = []
+    for t in texts:
+        sides = [(chance_of_high(k, g[:-1]), side) for g in grams([t]) for k, side in paths[g[-1]]]
+        foreign = sum(b not in seen for b in t) * math.log10(256 - len(seen))
+        scores.append(sum(math.log10(p if side else 1 - p) for p, side in sides) - foreign)
+    return scores
+
+
+def test_scores_follow_the_definition_of_the_context_tree(spark, monkeypatch):
+    monkeypatch.setattr("basketlens.llm.lm_scoring.BRANCH_GRAMS", 50)
     rng = np.random.default_rng(3)
-    texts = ["".join(chr(97 + c) for c in rng.integers(0, 26, 300)) for _ in range(110)]
+    texts = ["".join(chr(97 + int(c)) for c in rng.geometric(0.3, 90).clip(1, 20)) for _ in range(40)]
+    texts += [texts[0] * 3, texts[1][:30] + "zzz 0 zz", "é", "b" * 200]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     lines = [t.encode() + b"\n" for t in texts]
-    codes, _ = gram_codes(lines[:100])
-    levels = [np.unique(codes & np.uint64((1 << (8 * (d + 1))) - 1), return_counts=True) for d in range(DEPTH + 1)]
-    tree = ContextTree(levels)
-    assert sum(map(len, tree.contexts)) > 1 << 16
-    found = rows(score_texts(docs, docs.where("doc_id < 100")), "score")
-    assert [found[i][0] for i in range(110)] == pytest.approx(tree.log10(lines).tolist(), rel=1e-3)
+    found = rows(score_texts(docs, F.col("doc_id") < 30), "score")
+    assert [found[i][0] for i in range(len(texts))] == pytest.approx(weighted_by_definition(lines[:30], lines), rel=1e-5)
+
+
+def test_chances_of_all_next_bytes_add_up_to_one():
+    of_byte = np.bincount(np.frombuffer(b"abcabcabcabd\n", np.uint8), minlength=256)
+    tree = ContextTree(of_byte)
+    grams, n = np.unique(gram_codes([b"abcabcabcabd\n"] * 9)[0], return_counts=True)
+    contexts = np.unique(grams >> np.uint64(8))
+    every = (contexts[:, None] << np.uint64(8) | np.arange(256, dtype=np.uint64)).ravel()
+    times = np.zeros(len(every), np.int64)
+    times[np.searchsorted(every, grams)] = n
+    tree.join(*tree.weigh(every, times).values())
+    assert np.allclose((10 ** tree.log10(every, times)).reshape(-1, 256).sum(axis=1), 1)
 
 
 def test_scores_of_known_and_unknown_words(spark, docs, texts, no_docs):
-    training = docs.where("doc_id < 40")
+    training = F.col("doc_id") < 40
     split = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), "\n"]
     counts = Counter(w for i, t in texts.items() if i < 40 for w in split(t))
     total = sum(counts.values())
@@ -186,7 +224,7 @@ def test_scores_of_known_and_unknown_words(spark, docs, texts, no_docs):
         assert found[i][:3] == (len(words), sum(w in counts for w in words), total)
         assert found[i][3] == pytest.approx(base) and found[i][4] < 0
     assert score_texts(no_docs, training).count() == 0
-    assert score_texts(docs, no_docs).where("score < 0").count() == len(texts)
+    assert score_texts(docs, F.lit(False)).where("score < 0").count() == len(texts)
 
 
 @needs_tokenizers
