@@ -37,7 +37,7 @@ BLOCK_BYTES = 16_000_000
 #: Parts that the tree's branches are dealt to.
 SECTORS = 1 << 10
 #: Grams that are weighed together, or one branch if that has more.
-BRANCH_GRAMS = 200_000
+BRANCH_GRAMS = 100_000
 
 
 def _tokens(text: bytes | None) -> list[bytes]:
@@ -99,6 +99,12 @@ def _unpack(data: bytes, size: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
 
 
+def _pack_logs(logs: np.ndarray) -> bytes:
+    """Three of the four bytes of every number: 16 significant bits."""
+    rounded = (logs.astype(np.float32).view(np.uint32) + np.uint32(128)) & np.uint32(0xFFFFFF00)
+    return _pack(rounded)
+
+
 def _pack_grams(grams: np.ndarray) -> bytes:
     return _pack(np.diff(grams, prepend=np.uint64(0)))
 
@@ -168,7 +174,7 @@ def _weigh_grams(lists: DataFrame, tree: ContextTree) -> DataFrame:
             yield whole(sector, parts)
 
     dealt = lists.repartition("sector").sortWithinPartitions("sector")
-    schema = "sector int, size int, grams binary, n binary, node array<long>, low array<long>, high array<long>, total array<double>"
+    schema = "sector int, size long, grams binary, n binary, node array<long>, low array<long>, high array<long>, total array<double>"
     return stored(map_texts(dealt, ("sector", "size", "grams", "n"), weigh, schema))
 
 
@@ -188,9 +194,9 @@ def gram_logs(lists: DataFrame) -> DataFrame:
             own = _unpack_grams(row["grams"], row["size"])
             if row["block"] < 0:  # the merged list comes before those of the blocks
                 grams, n = own, _unpack(row["n"], row["size"], np.int64)
-                logs = np.concatenate([shared.value.log10(grams[s], n[s]) for s in _branches(grams)]).astype(np.float32)
+                logs = np.concatenate([shared.value.log10(grams[s], n[s]) for s in _branches(grams)])
             else:
-                yield {"block": [row["block"]], "sector": [row["sector"]], "logs": [_pack(logs[np.searchsorted(grams, own)])]}
+                yield {"block": [row["block"]], "sector": [row["sector"]], "logs": [_pack_logs(logs[np.searchsorted(grams, own)])]}
 
     columns = "block", "sector", "size", "grams", "n"
     both = weighed.withColumn("block", F.lit(-1).cast("long")).select(*columns).union(lists.withColumn("n", F.lit(None).cast("binary")).select(*columns))
@@ -199,11 +205,13 @@ def gram_logs(lists: DataFrame) -> DataFrame:
 
 
 def score_blocks(texts: DataFrame, logs: DataFrame) -> DataFrame:
-    """``of, score``: log10 probability of every text (``block, row, joined``),
-    given those of its block's grams."""
+    """``of, score``: log10 probability of every text, given those of its
+    block's grams. ``texts`` has each block's texts as one compressed value
+    (``block, size, texts``); their rows are numbered from the block's on."""
 
     def add_up(own: pa.Table, found: pa.Table) -> pa.Table:
-        joined, scores = own["joined"].to_pylist(), []
+        whole = pa.decompress(own["texts"][0].as_py(), own["size"][0].as_py(), "zstd", asbytes=True)
+        joined, scores = [t + END for t in whole.split(END)[:-1]], []
         grams, _, at = _by_sector(joined, [False] * len(joined))
         values = np.empty(len(grams))
         for sector, packed in zip(found["sector"].to_pylist(), found["logs"].to_pylist(), strict=True):
@@ -215,7 +223,7 @@ def score_blocks(texts: DataFrame, logs: DataFrame) -> DataFrame:
             total = np.concatenate(([0.0], values[places.find(codes)].cumsum()))
             ends = sizes.cumsum()
             scores.append(total[ends] - total[ends - sizes])
-        return pa.table({"of": own["row"], "score": np.concatenate(scores)})
+        return pa.table({"of": own["block"][0].as_py() + np.arange(len(joined)), "score": np.concatenate(scores)})
 
     return texts.groupBy("block").cogroup(logs.groupBy("block")).applyInArrow(add_up, "of long, score double")
 
@@ -247,15 +255,23 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     n_all, n_distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     top = words.where(F.length("word") <= COMMON_BYTES).orderBy(F.desc("c"), "word").limit(COMMON_WORDS)
     common = spark.sparkContext.broadcast({bytes(w): c for w, c in top.toPandas().itertuples(index=False)})
-    of_text = "id", "row", "n_tokens", "n_bytes", "known", "logs", "rare", "joined"
-    of_list = "sector", "size", "grams", "n"
+    of_text = "id", "row", "n_tokens", "n_bytes", "known", "logs", "rare"
+    of_list = "sector", "size", "grams", "n", "texts"
 
     def lists(block: int, texts: list[bytes], learned: list[bool]) -> dict:
+        """A row for every sector, and one without a sector for the texts."""
         grams, n, at = _by_sector(texts, learned)
+        whole = b"".join(texts)
         held = np.flatnonzero(np.diff(at))
         parts = [slice(at[s], at[s + 1]) for s in held]
-        out = {"sector": held, "size": np.diff(at)[held], "grams": [_pack_grams(grams[p]) for p in parts], "n": [_pack(n[p]) for p in parts]}
-        return {"block": [block] * len(held), **out, **{c: [None] * len(held) for c in of_text}}
+        out = {
+            "sector": [None, *held.tolist()],
+            "size": [len(whole), *np.diff(at)[held].tolist()],
+            "grams": [None, *(_pack_grams(grams[p]) for p in parts)],
+            "n": [None, *(_pack(n[p]) for p in parts)],
+            "texts": [pa.compress(whole, "zstd", asbytes=True), *(None for _ in parts)],
+        }
+        return {"block": [block] * (len(parts) + 1), **out, **{c: [None] * (len(parts) + 1) for c in of_text}}
 
     def score(batches):
         block = row = TaskContext.get().partitionId() << 33
@@ -278,7 +294,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                         logs += n * math.log10(c + 1)
                     else:
                         rare.append({"word": word, "n": n})
-                for name, value in zip(out, (block, key, row, len(own), len(joined), known, logs, rare, joined), strict=True):
+                for name, value in zip(out, (block, key, row, len(own), len(joined), known, logs, rare), strict=True):
                     out[name].append(value)
                 row += 1
             yield {**out, **{c: [None] * len(out["block"]) for c in of_list}}
@@ -287,18 +303,18 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     schema = (
         f"block long, id {dict(docs.dtypes)[id_col]}, row long, n_tokens long, n_bytes long, known long, logs double, "
-        "rare array<struct<word:binary,n:long>>, joined binary, sector int, size int, grams binary, n binary"
+        "rare array<struct<word:binary,n:long>>, sector int, size long, grams binary, n binary, texts binary"
     )
     given = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), learn.alias("learn"))
     both = stored(map_texts(given, ("id", "text", "learn"), score, schema))
-    scored = both.where(F.col("row").isNotNull()).select("block", *of_text)
+    scored = both.where(F.col("row").isNotNull()).select(*of_text)
     rare = scored.select(F.col("row").alias("of"), F.inline("rare")).join(words, "word")
     rare = rare.groupBy("of").agg(F.sum("n").alias("more"), F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("more_logs"))
     # Every token, known or not, is divided by all tokens plus one per distinct one and for the unknown.
     norm = math.log10(n_all + n_distinct + 1)
-    logs = gram_logs(both.where(F.col("sector").isNotNull()).select("block", *of_list))
-    scores = stored(score_blocks(scored.select("block", "row", "joined"), logs)).withColumnRenamed("of", "row")
-    return scored.drop("joined").join(scores, "row").join(rare, F.col("row") == F.col("of"), "left").select(
+    logs = gram_logs(both.where(F.col("sector").isNotNull()).select("block", "sector", "size", "grams", "n"))
+    scores = stored(score_blocks(both.where(F.col("texts").isNotNull()).select("block", "size", "texts"), logs)).withColumnRenamed("of", "row")
+    return scored.join(scores, "row").join(rare, F.col("row") == F.col("of"), "left").select(
         F.col("id").alias(id_col),
         "n_tokens",
         (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
