@@ -11,6 +11,7 @@ where the words stand that set it apart from the others.
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from difflib import SequenceMatcher
 from functools import lru_cache
 
@@ -138,13 +139,16 @@ class LicenseScanner:
         cover: dict[str, float] = {}
         spans = []
         for k, found in pieces.items():
-            taken: list[tuple[int, int]] = []
+            taken: list[tuple[int, int]] = []  # in rising order, none overlaps another
             for share, start, end in self._chains(found, self.sizes[k]):
+                at = bisect_left(taken, (end,))
+                if at and taken[at - 1][1] > start:
+                    continue
                 text = b" %b " % b" ".join(words[start:end])
-                if all(end <= a or b <= start for a, b in taken) and all(any(x in text for x in near) for near in self.apart[k]):
+                if all(any(x in text for x in near) for near in self.apart[k]):
                     label = self.labels[k]
                     cover[label] = max(share, cover.get(label, 0.0))
-                    taken.append((start, end))
+                    insort(taken, (start, end))
                     spans.append((start, end, label))
         return sorted(phrases), cover, sorted(spans)
 
