@@ -102,8 +102,6 @@ def language_mixture(buckets: np.ndarray, log_table: np.ndarray, penalty: float
     kept = order[:1]
     shares, best = np.ones(1), float(counts @ np.log(likelihood[:, order[0]]))
     for k in range(2, len(order) + 1):
-        if share[order[k - 1]] < 0.02:
-            break
         more, reached = _mixture(counts, likelihood[:, order[:k]])
         if reached - best <= penalty * 0.5 * np.log(counts.sum() + 1):
             break

@@ -67,6 +67,8 @@ def test_language_of_mixed_short_and_foreign_texts(spark):
     found = rows(identify_languages(docs, model), "lang_pred", "languages", "score")
     assert {i: f[0] for i, f in found.items()} == {1: "aa", 2: "bb", 3: "und", 4: "und", 5: "cc", 6: "und"}
     assert found[5][1] == ["cc", "aa"] and 0.55 < found[5][2] < 0.8
+    long_text = spark.createDataFrame([(1, "fuso luso " * 5000 + "kala tala " * 60)], "doc_id long, text string")
+    assert rows(identify_languages(long_text, model), "languages")[1][0] == ["cc", "aa"]  # a share of 1.2% counts too
     nothing = learn_languages(spark.createDataFrame([], "text string, lang string"))
     assert {f[0] for f in rows(identify_languages(docs, nothing), "lang_pred").values()} == {"und"}
 
@@ -114,6 +116,12 @@ def test_every_copy_of_a_notice_has_a_span():
     assert spans == [(a, a + n, "mit") for a in (0, n + 1, 2 * n + 1, 3 * n + 2)] and cover == {"mit": 1.0}
 
 
+def test_many_copies_of_a_notice_in_one_long_text():
+    notice = next(t for t, label in NOTICES.items() if label == "isc").encode().split()
+    _, _, spans = LicenseScanner(PHRASES, NOTICES).scan((notice + [b"other", b"words"]) * 3000)
+    assert [s[0] for s in spans] == [i * (len(notice) + 2) for i in range(3000)]
+
+
 def test_each_notice_shows_its_own_license_only():
     scanner = LicenseScanner(PHRASES, NOTICES)
     for notice, label in NOTICES.items():
