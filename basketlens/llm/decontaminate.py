@@ -14,6 +14,8 @@ tasks and meets all documents, so neither side is ever paired or shuffled.
 
 from __future__ import annotations
 
+from itertools import chain, count, repeat
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,29 +24,51 @@ from basketlens.llm.common import map_texts, plain_words
 
 #: Bytes of benchmark text in one block.
 BLOCK_BYTES = 16_000_000
+#: Pairs of a text that are looked up in one go.
+PAIRS_AT_ONCE = 1 << 16
 
 
 class WindowIndex:
-    """The windows of a block of items, each under its rarest word pair."""
+    """The windows of a block of items, each under its rarest word pair.
+
+    All of it is NumPy arrays over the items' words, at a few bytes a word:
+    different windows are known by sorted hashes, each with the place of its
+    words, which decide whether a text really holds it.
+    """
 
     def __init__(self, items: list[tuple[object, bytes]], window: int) -> None:
-        texts = [(item, plain_words(text)) for item, text in items]
-        self.ids = {w: i for i, w in enumerate(dict.fromkeys(w for _, t in texts for w in t), 1)}
-        self.windows: dict[tuple[int, ...], set] = {}
-        for item, words in texts:
-            numbers = [self.ids[w] for w in words]
-            for i in range(max(1, len(numbers) - window + 1) if numbers else 0):
-                self.windows.setdefault(tuple(numbers[i : i + window]), set()).add(item)
+        self.ids: dict[bytes, int] = {}
+        numbers = [[self.ids.setdefault(w, len(self.ids) + 1) for w in plain_words(text)] for _, text in items]
+        self.names = sorted({item for item, _ in items if item is not None})
+        known = {item: i for i, item in enumerate(self.names)}
+        sizes = np.array([len(n) for n in numbers], np.int64)
+        self.words = np.fromiter(chain.from_iterable(numbers), np.int32, int(sizes.sum()))
+        left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(self.words))
+        length = np.repeat(np.minimum(sizes, window), sizes)
+        self._starts = np.flatnonzero(left >= length)
+        self._lengths = length[self._starts]
         # A one-word window has one pair, of its word and nothing.
-        self.pairs = np.unique([p for w in self.windows for p in self._pairs(w)]).astype(np.int64)
-        self.places: dict[int, list[tuple[int, tuple[int, ...]]]] = {}
-
-    def _pairs(self, window: tuple[int, ...]) -> list[int]:
-        return [(a << 32) | b for a, b in zip(window, window[1:], strict=False)] or [window[0] << 32]
+        self._codes = (self.words.astype(np.int64) << 32) | np.where((left > 1) & (length > 1), np.append(self.words[1:], 0), 0)
+        self.pairs = np.unique(self._codes[(left > 1) | (length == 1)])
+        owner = np.repeat([known.get(item, len(known)) for item, _ in items], sizes)[self._starts].astype(np.int64)
+        self._name_windows(owner)
+
+    def _name_windows(self, owner: np.ndarray) -> None:
+        """Sort the windows by hash, equal ones as one, with their items."""
+        for self.seed in count(1):
+            hashes = _hashes(self.words, self._starts, self._lengths, self.seed)
+            self.hashes, first, name = np.unique(hashes, return_index=True, return_inverse=True)
+            self.places, self.sizes = self._starts[first].astype(np.int32), self._lengths[first].astype(np.int32)
+            if _equal(self.words, self._starts, self._lengths, self.words, self.places[name], self.sizes[name]).all():
+                break  # no two different windows share a hash
+        held = np.unique(name.astype(np.int64) * (len(self.names) + 1) + owner)
+        window, item = np.divmod(held, len(self.names) + 1)
+        self.items = item.astype(np.int32)
+        self.first_item = np.searchsorted(window, np.arange(len(self.hashes) + 1)).astype(np.int32)
 
     def number(self, words: list[bytes]) -> np.ndarray:
         """The words' numbers, 0 for words that no item holds."""
-        return np.fromiter(map(self.ids.get, words, [0] * len(words)), np.int64, len(words))
+        return np.fromiter(map(self.ids.get, words, repeat(0)), np.int64, len(words))
 
     def found_pairs(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Position, and place in ``pairs``, of each indexed pair in a text."""
@@ -59,44 +83,90 @@ class WindowIndex:
         return np.append(known, known)[held], at[held]
 
     def rank(self, counts: np.ndarray) -> None:
-        """Put every window under its pair with the least count."""
-        count = dict(zip(self.pairs.tolist(), counts.tolist(), strict=True))
-        self.places = {}
-        for w in self.windows:
-            pairs = self._pairs(w)
-            offset = min(range(len(pairs)), key=lambda i: (count[pairs[i]], pairs[i]))
-            self.places.setdefault(pairs[offset], []).append((offset, w))
-
-    def find(self, words: list[bytes]) -> tuple[np.ndarray, set]:
+        """Put every window under its pair with the least count: what is kept
+        for a pair are the offsets in, and lengths of, windows it stands for."""
+        order = np.empty(len(counts), np.int64)
+        order[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+        pair = np.minimum(np.searchsorted(self.pairs, self._codes), max(0, len(self.pairs) - 1))
+        best, offset = pair[self._starts], np.zeros(len(self._starts), np.int64)
+        for k in range(1, int(self._lengths.max(initial=1)) - 1):
+            inside = np.flatnonzero(k < self._lengths - 1)
+            other = pair[self._starts[inside] + k]
+            rarer = order[other] < order[best[inside]]
+            best[inside[rarer]], offset[inside[rarer]] = other[rarer], k
+        base = int(self._lengths.max(initial=1)) + 1
+        rest, length = np.divmod(np.unique((best * base + offset) * base + self._lengths), base)
+        pair, offset = np.divmod(rest, base)
+        self.offsets, self.lengths = offset.astype(np.int32), length.astype(np.int32)
+        self.first_offset = np.searchsorted(pair, np.arange(len(self.pairs) + 1)).astype(np.int32)
+        del self._starts, self._lengths, self._codes
+
+    def find(self, words: list[bytes]) -> tuple[np.ndarray, list]:
         """Which words lie in an occurring window, and the items found."""
         numbers = self.number(words)
-        hit, items = np.zeros(len(words), bool), set()
+        edges, windows = np.zeros(len(words) + 1, np.int64), []
         positions, pairs = self.found_pairs(numbers)
-        as_list = None
-        for at, pair in zip(positions.tolist(), self.pairs[pairs].tolist(), strict=True):
-            for offset, window in self.places.get(pair, ()):
-                start, end = at - offset, at - offset + len(window)
-                if start < 0 or end > len(words):
-                    continue
-                as_list = as_list or tuple(numbers.tolist())
-                if as_list[start:end] == window:
-                    hit[start:end] = True
-                    items |= self.windows[window]
-        return hit, items
+        for a in range(0, len(positions), PAIRS_AT_ONCE):
+            starts, lengths, found = self._windows_at(numbers, positions[a : a + PAIRS_AT_ONCE], pairs[a : a + PAIRS_AT_ONCE])
+            np.add.at(edges, starts, 1)
+            np.add.at(edges, starts + lengths, -1)
+            windows.append(np.unique(found))
+        held = {i for w in np.unique(np.concatenate(windows)).tolist() for i in self._items_of(w)} if windows else ()
+        return np.cumsum(edges[:-1]) > 0, [self.names[i] for i in held if i < len(self.names)]
+
+    def _items_of(self, window: int) -> list[int]:
+        return self.items[self.first_item[window] : self.first_item[window + 1]].tolist()
+
+    def _windows_at(self, numbers: np.ndarray, positions: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Start, length and place in ``hashes`` of the windows that stand
+        around the given pairs of a text."""
+        first = self.first_offset[pairs].astype(np.int64)
+        many = self.first_offset[pairs + 1] - first
+        each = np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)
+        starts, lengths = np.repeat(positions, many) - self.offsets[each], self.lengths[each]
+        fits = (starts >= 0) & (starts + lengths <= len(numbers))
+        starts, lengths = starts[fits], lengths[fits]
+        hashes = _hashes(numbers, starts, lengths, self.seed)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        alike = self.hashes[at] == hashes
+        starts, lengths, at = starts[alike], lengths[alike], at[alike]
+        same = _equal(numbers, starts, lengths, self.words, self.places[at], self.sizes[at])
+        return starts[same], lengths[same], at[same]
+
+
+def _hashes(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``lengths`` words from ``starts`` on."""
+    out = np.full(len(starts), seed, np.uint64)
+    for k in range(int(lengths.max(initial=0))):
+        inside = np.flatnonzero(k < lengths)
+        mixed = (out[inside] ^ words[starts[inside] + k].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        out[inside] = mixed ^ (mixed >> np.uint64(32))
+    return out
+
+
+def _equal(
+    words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, others: np.ndarray, places: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """Whether each run of ``words`` is the same as the one of ``others``."""
+    same = lengths == sizes
+    for k in range(int(lengths.max(initial=0))):
+        inside = np.flatnonzero(same & (k < lengths))
+        same[inside] = words[starts[inside] + k] == others[places[inside] + k]
+    return same
 
 
 def _pair_counts(docs: DataFrame, index, size: int, text_col: str) -> np.ndarray:
     """How often the documents hold each pair of a block."""
 
-    def count(batches):
+    def count_pairs(batches):
         sums = np.zeros(size, np.int64)
         for batch in batches:
             for text in batch[text_col]:
-                sums += np.bincount(index.value.found_pairs(index.value.number(plain_words(text)))[1], minlength=size)
+                np.add.at(sums, index.value.found_pairs(index.value.number(plain_words(text)))[1], 1)
         held = np.flatnonzero(sums)
         yield {"pair": held, "n": sums[held]}
 
-    rows = map_texts(docs, (text_col,), count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    rows = map_texts(docs, (text_col,), count_pairs, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(size, np.int64)
     counts[rows["pair"]] = rows["n"]
     return counts
@@ -134,7 +204,7 @@ def find_benchmark_items(
                     edges = np.flatnonzero(np.diff(np.concatenate(([0], hit, [0])))).tolist()
                     out["n_words"].append(len(words))
                     out["spans"].append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2], strict=True)])
-                    out["items"].append([x for x in held if x is not None])
+                    out["items"].append(held)
                 yield out
 
         part = map_texts(docs, (id_col, text_col), scan, schema)
