@@ -6,7 +6,8 @@ that ends there. Long runs are placed in the notices they come from; runs of
 one notice that follow each other in order are chained, so that a notice with
 edits, gaps or line marks inside still counts by the share of it that is
 covered. Notices of different licenses can be nearly the same; one counts only
-where the words stand that set it apart from the others.
+where the words stand that set it apart from the others. Passages of whole
+license texts are found as well (``license_passages``).
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from basketlens.llm.common import map_texts, plain_words
+from basketlens.llm.license_passages import PassageScanner, license_texts
 from basketlens.llm.suffix_automaton import SuffixAutomaton
 
 #: Short phrases that name a license: each place where the words stand counts.
@@ -174,39 +176,44 @@ class LicenseScanner:
 
 
 @lru_cache(maxsize=4)
-def _scanner(phrases: tuple, notices: tuple) -> LicenseScanner:
-    return LicenseScanner(dict(phrases), dict(notices))
+def _scanners(phrases: tuple, notices: tuple, texts: tuple) -> tuple[LicenseScanner, PassageScanner]:
+    return LicenseScanner(dict(phrases), dict(notices)), PassageScanner(dict(texts))
 
 
 def scan_licenses(
     docs: DataFrame,
     phrases: dict[str, str] | None = None,
     notices: dict[str, str] | None = None,
+    texts: dict[str, str] | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """License signs of every document, as ``phrases`` (start word and label of
     each phrase place), ``spans`` (start, end and label of each covered
-    notice), ``n_words``, and ``cover`` (the largest share of a notice found,
-    1 if a phrase stands in the text).
+    notice and each passage of a license text), ``n_words``, and ``cover`` (the
+    largest share of a notice found, or of a passage's words that are the
+    license's; 1 if a phrase stands in the text).
 
-    ``phrases`` and ``notices`` map lower-case words to labels; they default to
-    ``PHRASES`` and ``NOTICES``. A null or empty text has no words and no
+    ``phrases`` and ``notices`` map lower-case words to labels, ``texts`` maps
+    labels to whole license texts; they default to ``PHRASES``, ``NOTICES`` and
+    the texts that come with the library. A null or empty text has no words and no
     signs. Other columns are ignored.
     """
-    wanted = tuple((phrases or PHRASES).items()), tuple((notices or NOTICES).items())
+    whole = license_texts() if texts is None else texts
+    wanted = tuple((phrases or PHRASES).items()), tuple((notices or NOTICES).items()), tuple(whole.items())
 
     def scan(batches):
-        scanner = _scanner(*wanted)
+        scanner, passages = _scanners(*wanted)
         for batch in batches:
             out = {id_col: batch[id_col], "n_words": [], "phrases": [], "spans": [], "cover": []}
             for text in batch[text_col]:
                 words = plain_words(text)
                 places, cover, spans = scanner.scan(words)
+                found = passages.scan(words)
                 out["n_words"].append(len(words))
                 out["phrases"].append([{"start": a, "label": x} for a, x in places])
-                out["spans"].append([{"start": a, "end": b, "label": x} for a, b, x in spans])
-                out["cover"].append(1.0 if places else max(cover.values(), default=0.0))
+                out["spans"].append([{"start": a, "end": b, "label": x} for a, b, x in sorted(spans + [f[:3] for f in found])])
+                out["cover"].append(1.0 if places else max([*cover.values(), *(f[3] for f in found)], default=0.0))
             yield out
 
     schema = (

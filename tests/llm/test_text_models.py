@@ -15,10 +15,11 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from basketlens.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts
-from basketlens.llm.common import table
+from basketlens.llm.common import plain_words, table
 from basketlens.llm.context_tree import DEPTH, ContextTree, gram_codes
 from basketlens.llm.decontaminate import find_benchmark_items
 from basketlens.llm.language_id import identify_languages, learn_languages
+from basketlens.llm.license_passages import PassageScanner, license_texts
 from basketlens.llm.licenses import NOTICES, PHRASES, LicenseScanner, scan_licenses
 from basketlens.llm.lm_scoring import score_texts
 from basketlens.llm.suffix_automaton import SuffixAutomaton
@@ -131,6 +132,28 @@ def test_each_notice_shows_its_own_license_only():
     assert set(scanner.scan(both)[1]) == {"agpl", "gpl"}
 
 
+def test_passages_of_license_texts(spark):
+    """A stretch from anywhere in a license shows that license or, where
+    others hold the same words, nothing; whole texts show themselves."""
+    texts = {label: plain_words(t.encode()) for label, t in license_texts().items()}
+    scanner = PassageScanner(license_texts())
+    joined = {label: b" %b " % b" ".join(words) for label, words in texts.items()}
+    for label, words in texts.items():
+        assert {s[2] for s in scanner.scan(words)} == {label}
+        for start in range(0, len(words) - 60, 97):
+            part = words[start : start + 60]
+            holders = [x for x, text in joined.items() if b" %b " % b" ".join(part) in text]
+            want = [(2, 62, label, 1.0)] if holders == [label] else []
+            assert scanner.scan([b"other", b"words", *part, b"end"]) == want
+    middle = texts["apache-2"][600:660]
+    edited = [*middle[:30], b"really", *middle[31:]]
+    assert scanner.scan(edited) == [(0, 60, "apache-2", 59 / 60)]
+    assert scanner.scan(middle[:39]) == scanner.scan([]) == PassageScanner({}).scan(middle) == []
+    docs = spark.createDataFrame([(1, b" ".join(edited).decode()), (2, None)], "doc_id long, text string")
+    found = rows(scan_licenses(docs), "spans", "cover")
+    assert [tuple(s) for s in found[1][0]] == [(0, 60, "apache-2")] and found[1][1] == 59 / 60 and found[2] == ([], 0.0)
+
+
 def test_benchmark_windows(spark, texts, docs):
     split = lambda t: re.findall(r"[0-9a-z\u0080-\U0010FFFF]+", (t or "").lower())
     long, other = split(texts[30]), split(texts[46])
