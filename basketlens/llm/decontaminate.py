@@ -14,6 +14,7 @@ tasks and meets all documents, so neither side is ever paired or shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import chain, count, repeat
 
 import numpy as np
@@ -26,6 +27,8 @@ from basketlens.llm.common import map_texts, plain_words
 BLOCK_BYTES = 16_000_000
 #: Pairs of a text that are looked up in one go.
 PAIRS_AT_ONCE = 1 << 16
+#: Words after which no more texts are taken into a group.
+WORDS_AT_ONCE = 100_000
 
 
 class WindowIndex:
@@ -66,9 +69,11 @@ class WindowIndex:
         self.items = item.astype(np.int32)
         self.first_item = np.searchsorted(window, np.arange(len(self.hashes) + 1)).astype(np.int32)
 
-    def number(self, words: list[bytes]) -> np.ndarray:
-        """The words' numbers, 0 for words that no item holds."""
-        return np.fromiter(map(self.ids.get, words, repeat(0)), np.int64, len(words))
+    def number_all(self, texts: list[list[bytes]]) -> np.ndarray:
+        """The numbers of all texts' words: 0 for words that no item holds and
+        after each text, so that nothing is found across two texts."""
+        words = chain.from_iterable(chain(t, (b"",)) for t in texts)
+        return np.fromiter(map(self.ids.get, words, repeat(0)), np.int64)
 
     def found_pairs(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Position, and place in ``pairs``, of each indexed pair in a text."""
@@ -101,21 +106,29 @@ class WindowIndex:
         self.first_offset = np.searchsorted(pair, np.arange(len(self.pairs) + 1)).astype(np.int32)
         del self._starts, self._lengths, self._codes
 
-    def find(self, words: list[bytes]) -> tuple[np.ndarray, list]:
-        """Which words lie in an occurring window, and the items found."""
-        numbers = self.number(words)
-        edges, windows = np.zeros(len(words) + 1, np.int64), []
+    def find(self, texts: list[list[bytes]]) -> list[tuple[list[dict], list]]:
+        """For each text, the stretches of words that lie in occurring windows,
+        and the items found. All texts go through the arrays as one."""
+        numbers = self.number_all(texts)
+        first = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        edges, windows = np.zeros(len(numbers) + 1, np.int64), [np.empty(0, np.int64)]
         positions, pairs = self.found_pairs(numbers)
         for a in range(0, len(positions), PAIRS_AT_ONCE):
             starts, lengths, found = self._windows_at(numbers, positions[a : a + PAIRS_AT_ONCE], pairs[a : a + PAIRS_AT_ONCE])
             np.add.at(edges, starts, 1)
             np.add.at(edges, starts + lengths, -1)
-            windows.append(np.unique(found))
-        held = {i for w in np.unique(np.concatenate(windows)).tolist() for i in self._items_of(w)} if windows else ()
-        return np.cumsum(edges[:-1]) > 0, [self.names[i] for i in held if i < len(self.names)]
-
-    def _items_of(self, window: int) -> list[int]:
-        return self.items[self.first_item[window] : self.first_item[window + 1]].tolist()
+            windows.append(np.unique((np.searchsorted(first, starts, "right") - 1) * len(self.hashes) + found))
+        out: list[tuple[list[dict], list]] = [([], []) for _ in texts]
+        turns = np.flatnonzero(np.diff(np.concatenate(([0], np.cumsum(edges[:-1]) > 0, [0]))))
+        for text, start, end in zip(np.searchsorted(first, turns[::2], "right") - 1, turns[::2], turns[1::2], strict=True):
+            out[text][0].append({"start": int(start - first[text]), "end": int(end - first[text])})
+        held: dict[int, set[int]] = {}
+        for at in np.unique(np.concatenate(windows)).tolist():
+            text, window = divmod(at, len(self.hashes))
+            held.setdefault(text, set()).update(self.items[self.first_item[window] : self.first_item[window + 1]].tolist())
+        for text, items in held.items():
+            out[text][1].extend(self.names[i] for i in items if i < len(self.names))
+        return out
 
     def _windows_at(self, numbers: np.ndarray, positions: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start, length and place in ``hashes`` of the windows that stand
@@ -155,14 +168,27 @@ def _equal(
     return same
 
 
+def _groups(texts: list[bytes | None]) -> Iterator[list[list[bytes]]]:
+    """The texts' words, some texts at a time."""
+    group, size = [], 0
+    for text in texts:
+        group.append(plain_words(text))
+        size += len(group[-1])
+        if size >= WORDS_AT_ONCE:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def _pair_counts(docs: DataFrame, index, size: int, text_col: str) -> np.ndarray:
     """How often the documents hold each pair of a block."""
 
     def count_pairs(batches):
         sums = np.zeros(size, np.int64)
         for batch in batches:
-            for text in batch[text_col]:
-                np.add.at(sums, index.value.found_pairs(index.value.number(plain_words(text)))[1], 1)
+            for texts in _groups(batch[text_col]):
+                np.add.at(sums, index.value.found_pairs(index.value.number_all(texts))[1], 1)
         held = np.flatnonzero(sums)
         yield {"pair": held, "n": sums[held]}
 
@@ -198,13 +224,11 @@ def find_benchmark_items(
         def scan(batches, shared=shared):
             for batch in batches:
                 out = {id_col: batch[id_col], "n_words": [], "spans": [], "items": []}
-                for text in batch[text_col]:
-                    words = plain_words(text)
-                    hit, held = shared.value.find(words)
-                    edges = np.flatnonzero(np.diff(np.concatenate(([0], hit, [0])))).tolist()
-                    out["n_words"].append(len(words))
-                    out["spans"].append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2], strict=True)])
-                    out["items"].append(held)
+                for texts in _groups(batch[text_col]):
+                    out["n_words"] += map(len, texts)
+                    for spans, held in shared.value.find(texts):
+                        out["spans"].append(spans)
+                        out["items"].append(held)
                 yield out
 
         part = map_texts(docs, (id_col, text_col), scan, schema)
