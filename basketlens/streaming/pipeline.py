@@ -23,6 +23,10 @@ customer activity) are kept merge-on-read: each batch writes its partial
 aggregate under its own batch id, and the current table is the
 re-aggregation of all parts. Distinct counts are kept exact by storing the
 parts at (group, invoice) or (group, customer) grain.
+
+Win-backs are reported as they happen: every batch writes the current list of
+win-backs of each customer it has purchases of, which replaces that customer's
+earlier list. So a late line can add, change or remove one.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ import os
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,13 +48,18 @@ SEEN = "seen_sales"
 INVOICE_PARTS = "invoice_parts"
 DAILY_PARTS = "daily_parts"
 ACTIVITY_PARTS = "activity_parts"
+MONTH_PARTS = "month_parts"
+WINBACKS = "winbacks"
+
+#: Whole days of silence after which a purchase counts as a win-back.
+SILENCE_DAYS = 90
 
 
 COMMITS = "_commits"
 
 
 def _paths(root: str) -> dict[str, str]:
-    return {name: os.path.join(root, name) for name in (CLEAN, SEEN, INVOICE_PARTS, DAILY_PARTS, ACTIVITY_PARTS)}
+    return {name: os.path.join(root, name) for name in (CLEAN, SEEN, INVOICE_PARTS, DAILY_PARTS, ACTIVITY_PARTS, MONTH_PARTS, WINBACKS)}
 
 
 def _new_attempt() -> str:
@@ -205,10 +214,50 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         batch_id,
         attempt,
     )
+    purchases = written.groupBy("customer_id", "invoice_ts").agg(F.sum(rev).alias("revenue"))
+    _write_batch(
+        purchases.groupBy("customer_id", F.trunc("invoice_ts", "month").alias("month")).agg(
+            F.min("invoice_ts").alias("first_ts"),
+            F.max("invoice_ts").alias("last_ts"),
+            F.min_by("revenue", "invoice_ts").alias("revenue"),
+        ),
+        paths[MONTH_PARTS],
+        batch_id,
+        attempt,
+    )
+    _write_batch(_report_winbacks(spark, root, batch_id, attempt), paths[WINBACKS], batch_id, attempt)
     cand.unpersist()
     _commit(root, batch_id, attempt)
 
 
+def _report_winbacks(spark: SparkSession, root: str, batch_id: int, attempt: str) -> DataFrame:
+    """All win-backs so far of every customer with purchases in this batch; one
+    row without a time for those who have none.
+
+    Two purchases of one month are never more than 30 whole days apart. So only
+    each month's first and last purchase matter, and a customer has as many
+    rows to go through as active months, however much they buy.
+    """
+    path = _paths(root)[MONTH_PARTS]
+    own = spark.read.parquet(path).filter((F.col("batch_id") == batch_id) & (F.col("attempt") == attempt))
+    touched, months = own.select("customer_id").distinct(), own.drop("batch_id", "attempt")
+    base = _latest_base(path)
+    if base is not None and base[0] >= batch_id:  # a replayed batch that the compacted table holds already
+        months = _committed(spark, root, MONTH_PARTS).drop("batch_id")
+    elif any(b < batch_id for b in committed_attempts(root)):
+        months = months.unionByName(_committed(spark, root, MONTH_PARTS, below=batch_id).drop("batch_id"))
+    months = _fold(months.join(touched, "customer_id", "left_semi"), MONTH_PARTS)
+    months = months.groupBy("customer_id", "month").agg(
+        F.min("first_ts").alias("returned_at"), F.max("last_ts").alias("last_ts"), F.min_by("revenue", "first_ts").alias("revenue")
+    )
+    before = F.lag("last_ts").over(Window.partitionBy("customer_id").orderBy("month"))
+    found = months.withColumn("previous_purchase", before).withColumn(
+        "silence_days", F.timestamp_diff("DAY", F.col("previous_purchase"), F.col("returned_at"))
+    )
+    found = found.filter(F.col("silence_days") > SILENCE_DAYS).drop("month", "last_ts")
+    return touched.join(found, "customer_id", "left")
+
+
 def start_clean_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -252,6 +301,8 @@ _PART_MERGE = {
         ("customer_id", "invoice_no"),
         {"first_ts": F.min, "last_ts": F.max, "revenue": F.sum, "lines": F.sum},
     ),
+    # Revenue of the month's first purchase: deliveries that hold the same one add up.
+    MONTH_PARTS: (("customer_id", "month", "first_ts"), {"last_ts": F.max, "revenue": F.sum}),
 }
 
 
@@ -278,11 +329,12 @@ def _fold(df: DataFrame, table: str) -> DataFrame:
     return df.groupBy(*keys).agg(*[fn(c).alias(c) for c, fn in merges.items()])
 
 
-def _committed(spark: SparkSession, root: str, table: str) -> DataFrame:
+def _committed(spark: SparkSession, root: str, table: str, below: int | None = None) -> DataFrame:
     """Current rows of a kept table: the newest compacted base (if any) plus
-    the committed batch attempts written after it."""
+    the committed batch attempts written after it (optionally only those of
+    batches before ``below``)."""
     path = _paths(root)[table]
-    parts = _read_committed(spark, path, root)
+    parts = _read_committed(spark, path, root, below)
     base = _latest_base(path)
     if base is None:
         if parts is None:
@@ -362,3 +414,15 @@ def customer_activity(spark: SparkSession, root: str) -> DataFrame:
         F.sum("revenue").cast("double").alias("monetary"),
         F.sum("lines").cast("bigint").alias("lines"),
     )
+
+
+def winbacks(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases that ended a customer's silence of more than 90 whole days,
+    by the latest report on each customer."""
+    reports = _committed(spark, root, WINBACKS)
+    latest = reports.groupBy("customer_id").agg(F.max("batch_id").alias("batch_id"))
+    return (
+        reports.filter(F.col("returned_at").isNotNull())
+        .join(latest, ["customer_id", "batch_id"], "left_semi")
+        .select("customer_id", "returned_at", "previous_purchase", "silence_days", F.col("revenue").cast("double").alias("revenue"))
+    )
