@@ -128,7 +128,7 @@ agg AS (
     FROM base GROUP BY customer_id
 )
 SELECT customer_id, sale_lines, cancelled_lines,
-    cancelled_lines / CAST(sale_lines + cancelled_lines AS DOUBLE) AS return_rate,
+    cancelled_lines / nullif(CAST(sale_lines + cancelled_lines AS DOUBLE), 0) AS return_rate,
     sold_value, returned_value,
     CASE WHEN sold_value > 0 THEN returned_value / sold_value END AS returned_value_share
 FROM agg

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import cleaning
 from basketlens.operators.features import churn_label, revenue_period, weekend_flag
+from basketlens.sources.schemas import INVOICE_LINES
 
 ROWS = [
     # invoice, quantity, price, customer text, loaded_at
@@ -54,6 +55,17 @@ def test_feature_steps(spark):
     assert [r.is_churned for r in labels] == [0, 1]
 
 
+def _sale_lines(spark, rows):
+    """Made-up lines of (invoice, quantity, customer text, load day)."""
+    lines = [(i, "A", "mug", q, "2024-01-01 10:00:00", 2.5, c, "France", dt.datetime(2024, 1, day), "f.csv") for i, q, c, day in rows]
+    return spark.createDataFrame(lines, INVOICE_LINES)
+
+
+def test_customers_without_sales_or_cancellations_have_no_return_rate(spark):
+    found = cleaning.customer_returns(_sale_lines(spark, [("1", 2, "10", 1), ("C2", -1, "10", 1), ("3", 0, "11", 1)])).collect()
+    assert {r.customer_id: (r.sale_lines, r.cancelled_lines, r.return_rate) for r in found} == {10: (1, 1, 0.5), 11: (0, 0, None)}
+
+
 def test_hot_group_of_copies(spark):
     """One sale repeated thousands of times at two load times (made-up
     rows), with nulls and NaN in the sale columns: only the earliest load's
