@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketlens.operators import cleaning
@@ -66,6 +67,31 @@ def test_customers_without_sales_or_cancellations_have_no_return_rate(spark):
     assert {r.customer_id: (r.sale_lines, r.cancelled_lines, r.return_rate) for r in found} == {10: (1, 1, 0.5), 11: (0, 0, None)}
 
 
+def _resent_invoice(spark, lines=3_000):
+    """Made-up lines, and one invoice of them with many different lines that
+    was loaded on two days."""
+    once = [(str(i), 1, "10", 1) for i in range(100, 200)]
+    first = [("1", q, "10", 1) for q in range(1, lines + 1)]
+    return _sale_lines(spark, once + first), _sale_lines(spark, [(*r[:3], 2) for r in first])
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """Joins send only tiny tables to all tasks, as if the others were large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4000")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_only_lines_sent_again_are_shuffled(spark, small_broadcasts):
+    first, second = _resent_invoice(spark)
+    flagged = cleaning.flag_redelivered(first.union(second))
+    assert "BroadcastHashJoin" in flagged._jdf.queryExecution().executedPlan().toString()
+    assert flagged.count() == 6_100
+    again = flagged.filter("redelivered").select("invoice", "loaded_at").distinct().collect()
+    assert again == [("1", dt.datetime(2024, 1, 2))] and flagged.filter("redelivered").count() == 3_000
+
+
 def test_hot_group_of_copies(spark):
     """One sale repeated thousands of times at two load times (made-up
     rows), with nulls and NaN in the sale columns: only the earliest load's
