@@ -40,7 +40,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlens.functions.columns import MONEY, customer_id_from_text, parse_invoice_ts
-from basketlens.operators.cleaning import CLEAN_COLUMNS, flag_redelivered, has_bad_price, is_cancelled, is_non_positive
+from basketlens.operators.cleaning import CLEAN_COLUMNS, flag_redelivered, has_bad_price, is_cancelled, is_non_positive, split_by_invoice
+from basketlens.session import written as stored
 from basketlens.sources.schemas import INVOICE_LINES, SALE_COLUMNS
 
 CLEAN = "clean_lines"
@@ -147,6 +148,17 @@ def _sale_key_match(left: str, right: str) -> F.Column:
     return cond & (F.col(f"{right}.first_loaded_at") < F.col(f"{left}.loaded_at"))
 
 
+def _unseen(lines: DataFrame, seen: DataFrame) -> DataFrame:
+    """Lines whose sale isn't among those ``seen`` earlier. Copies share their
+    invoice, and few invoices come in several batches: only lines of those are
+    compared, all others pass as they are."""
+    known, _ = split_by_invoice(lines.select("invoice").distinct(), seen.select("invoice").distinct())
+    known = stored(known)
+    aside, others = split_by_invoice(lines, known)
+    seen, _ = split_by_invoice(seen, known)
+    return others.unionByName(aside.alias("c").join(seen.alias("s"), _sale_key_match("c", "s"), "left_anti"))
+
+
 def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Clean one micro-batch and append its results under ``root`` as one
     attempt, published by a commit marker once everything is written."""
@@ -161,9 +173,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     earlier = _read_committed(spark, paths[SEEN], root, below=batch_id) if days else None
     if earlier is not None:
         seen = earlier.filter(F.col("sale_day").isin(days)).select(*SALE_COLUMNS, "sale_day", F.col("first_loaded_at"))
-        kept = cand.alias("c").join(seen.alias("s"), _sale_key_match("c", "s"), "left_anti")
-    new_keys = kept.groupBy(*SALE_COLUMNS, "sale_day").agg(F.min("loaded_at").alias("first_loaded_at"))
-    new_keys = new_keys.repartition("sale_day")  # one file per day and batch
+        kept = _unseen(cand, seen)
+    new_keys = kept.select(*SALE_COLUMNS, "sale_day", F.col("loaded_at").alias("first_loaded_at"))
     _write_batch(new_keys, paths[SEEN], batch_id, attempt, ("sale_day",))
     clean = kept.select(
         F.col("invoice").alias("invoice_no"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketlens.operators import cleaning
 from basketlens.operators.features import churn_label, revenue_period, weekend_flag
 from basketlens.sources.schemas import INVOICE_LINES
+from basketlens.streaming.pipeline import _unseen
 
 ROWS = [
     # invoice, quantity, price, customer text, loaded_at
@@ -92,6 +93,14 @@ def test_only_lines_sent_again_are_shuffled(spark, small_broadcasts):
     assert again == [("1", dt.datetime(2024, 1, 2))] and flagged.filter("redelivered").count() == 3_000
 
 
+def test_stream_compares_only_lines_of_known_invoices(spark, small_broadcasts):
+    first, second = (lines.withColumn("sale_day", F.lit("2024-01-01")) for lines in _resent_invoice(spark))
+    fresh = _sale_lines(spark, [("2", 1, "10", 2), ("1", 1, "11", 2)]).withColumn("sale_day", F.lit("2024-01-01"))
+    kept = _unseen(second.union(fresh), first.withColumnRenamed("loaded_at", "first_loaded_at").drop("source_file"))
+    assert "BroadcastHashJoin" in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.invoice, r.customer_id) for r in kept.collect()) == [("1", "11"), ("2", "10")]
+
+
 def test_hot_group_of_copies(spark):
     """One sale repeated thousands of times at two load times (made-up
     rows), with nulls and NaN in the sale columns: only the earliest load's
