@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.byte_bpe import SPLIT_PATTERN
 from basketlens.llm.common import map_texts, stored
+from basketlens.session import LONG_ROWS
 
 #: Bytes of text in a block (one text may have more).
 BLOCK_BYTES = 4_000_000
@@ -195,7 +196,7 @@ def _blocks(docs: DataFrame, a_file: str, b_file: str, digests: bool, id_col: st
         f"block string, ids array<{kind}>, n_a array<int>, n_b array<int>, n_groups array<int>, n_links array<int>, "
         "groups array<string>, n_pairs array<int>, place array<int>, times array<int>, pairs array<long>, totals array<long>"
     )
-    return stored(map_texts(docs, (id_col, text_col), align, schema))
+    return stored(map_texts(docs, (id_col, text_col), align, schema), **LONG_ROWS)
 
 
 def align_tokenizers(

@@ -5,12 +5,15 @@ import os
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from basketlens.llm.alignment import LANE, align_tokenizers
 from basketlens.llm.jobs import tokenizer_alignment, tokenizer_file
+from basketlens.session import LONG_ROWS, written
 
 FILES = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
 
@@ -90,3 +93,11 @@ def test_rejects_a_vocabulary_out_of_order(spark, docs, tmp_path):
     (tmp_path / "t.json").write_text(json.dumps(saved))
     with pytest.raises(Exception, match="order of token ids"):
         align_tokenizers(docs, str(tmp_path / "t.json"), FILES[1])
+
+
+def test_tables_of_long_rows_are_cut_into_small_parts(spark):
+    # Sixty rows of 2 MB by one task: neither writer nor reader may hold them all.
+    rows = spark.range(0, 60, 1, 1).select("id", F.transform(F.sequence(F.lit(1), F.lit(500_000)), lambda x: F.hash(x, "id")).alias("places"))
+    (file,) = written(rows, **LONG_ROWS).inputFiles()
+    parts = pq.ParquetFile(file.removeprefix("file://")).metadata
+    assert max(parts.row_group(i).total_byte_size for i in range(parts.num_row_groups)) < 24e6
