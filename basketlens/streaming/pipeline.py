@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlens.functions.columns import MONEY, customer_id_from_text, parse_invoice_ts
-from basketlens.operators.cleaning import CLEAN_COLUMNS, flag_redelivered, has_bad_price, is_cancelled, is_non_positive, split_by_invoice
+from basketlens.operators.cleaning import CLEAN_COLUMNS, flag_redelivered, has_bad_price, is_cancelled, is_non_positive, sent_to_tasks, split_by_invoice
 from basketlens.session import written as stored
 from basketlens.sources.schemas import INVOICE_LINES, SALE_COLUMNS
 
@@ -153,7 +153,7 @@ def _unseen(lines: DataFrame, seen: DataFrame) -> DataFrame:
     invoice, and few invoices come in several batches: only lines of those are
     compared, all others pass as they are."""
     known, _ = split_by_invoice(lines.select("invoice").distinct(), seen.select("invoice").distinct())
-    known = stored(known)
+    known = sent_to_tasks(stored(known))
     aside, others = split_by_invoice(lines, known)
     seen, _ = split_by_invoice(seen, known)
     return others.unionByName(aside.alias("c").join(seen.alias("s"), _sale_key_match("c", "s"), "left_anti"))

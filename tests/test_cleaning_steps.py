@@ -93,6 +93,15 @@ def test_only_lines_sent_again_are_shuffled(spark, small_broadcasts):
     assert again == [("1", dt.datetime(2024, 1, 2))] and flagged.filter("redelivered").count() == 3_000
 
 
+def test_many_invoices_sent_again_do_not_shuffle_all_lines(spark, small_broadcasts):
+    """The list of such invoices is over the session's limit for broadcasts."""
+    lines = [(str(i), 1, "10", day) for i in range(5_000) for day in (1, 2)] + [("x", 1, "10", 1)]
+    flagged = cleaning.flag_redelivered(_sale_lines(spark, lines))
+    others = flagged.filter(~F.col("redelivered"))._jdf.queryExecution().optimizedPlan().toString()
+    assert others.count("strategy=broadcast") == 1  # lines of other invoices; those sent again are stored apart
+    assert flagged.groupBy("redelivered").count().orderBy("redelivered").collect() == [(False, 5_001), (True, 5_000)]
+
+
 def test_stream_compares_only_lines_of_known_invoices(spark, small_broadcasts):
     first, second = (lines.withColumn("sale_day", F.lit("2024-01-01")) for lines in _resent_invoice(spark))
     fresh = _sale_lines(spark, [("2", 1, "10", 2), ("1", 1, "11", 2)]).withColumn("sale_day", F.lit("2024-01-01"))
