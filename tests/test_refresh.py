@@ -1,9 +1,13 @@
 """The scheduled refresh and the model comparison, with small models."""
 
 import os
+from threading import Barrier
 
 import pytest
+from pyspark.sql import functions as F
 
+from basketlens.operators import churn, sampling
+from basketlens.operators.features import FEATURES
 from basketlens.plans import jobs, refresh
 
 SMALL = {"random_forest": {"trees": 5, "depth": 4}, "boosted_trees": {"rounds": 3, "depth": 3}}
@@ -28,3 +32,20 @@ def test_comparison_keeps_scores_importances_and_reports(spark, data_dir, tmp_pa
     assert scored.count() == sum(r.test_rows for r in rows)
     assert spark.read.parquet(f"{out}/importances").count() == 36
     assert spark.read.parquet(f"{out}/reports").select("model").distinct().count() == 3
+
+
+def test_comparison_fits_its_boosted_trees_at_the_same_time(spark, monkeypatch):
+    values = {f: F.pmod(F.hash("customer_id", F.lit(f)), F.lit(100)).cast("double") for f in FEATURES}
+    customers = spark.range(300).withColumnRenamed("id", "customer_id").withColumns(values)
+    customers = customers.withColumn("is_churned", (F.col(FEATURES[0]) > 50).cast("int")).localCheckpoint()
+    all_there, fit = Barrier(6, timeout=120), churn.fit_boosted  # the whole training set and five folds
+
+    def fit_when_all_there(*args, **kwargs):
+        all_there.wait()
+        return fit(*args, **kwargs)
+
+    monkeypatch.setattr(churn, "fit_boosted", fit_when_all_there)
+    found = refresh.compare_models(customers, sampling.stratified_split(customers.select("customer_id", "is_churned")), SMALL)
+    rows = {r.model: r for r in found["comparison"].collect()}
+    assert set(rows) == set(churn.MODEL_NAMES)
+    assert all(r.test_rows == 75 and r.cv_auc_mean > 0.8 for r in rows.values())
