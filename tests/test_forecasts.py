@@ -9,6 +9,7 @@ import pytest
 
 from basketlens.operators import history
 from basketlens.plans import jobs
+from basketlens.sources.schemas import INVOICE_LINES
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -117,3 +118,15 @@ def test_without_any_sale(spark, data_dir):
     at = dt.datetime(2024, 1, 1)
     assert history.spend_forecast(none, at).collect() == history.forecast_reasons(none, at).collect() == []
     assert history.repurchase_reminders(none, at).collect() == history.churn_forecast(none, at).collect() == []
+
+
+def test_spend_forecast_goes_through_the_raw_lines_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs.cleaning, "latest_clean_sale", None)  # would read them again
+    line = {"stock_code": "10", "description": "MUG", "quantity": 2, "price": 1.5, "country": "France", "source_file": "a.csv"}
+    sales = [("1", "7", "2024-05-01 10:00:00"), ("2", "8", "2024-05-03 12:30:00"), ("C3", "8", "2024-05-09 09:00:00")]
+    rows = [{**line, "invoice": i, "customer_id": c, "invoice_date": at, "loaded_at": dt.datetime(2024, 5, 10)} for i, c, at in sales]
+    lines = spark.createDataFrame([tuple(r[f] for f in INVOICE_LINES.fieldNames()) for r in rows], INVOICE_LINES)
+    lines.write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    got = jobs.spend_forecast(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    # Nobody had bought two periods ago, so there is nothing to learn from.
+    assert {tuple(r) for r in got} == {(dt.datetime(2024, 5, 4, 12, 30), c, None, None) for c in (7, 8)}
