@@ -20,12 +20,14 @@ import json
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import pairwise
 from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
@@ -37,6 +39,8 @@ from basketlens.session import LONG_ROWS
 
 #: Bytes of text in a block (one text may have more).
 BLOCK_BYTES = 4_000_000
+#: Bytes of text whose tokens a task holds at a time (one text may have more).
+RUN_BYTES = 500_000
 #: Tokens of A in a lane.
 LANE = 256
 
@@ -147,56 +151,76 @@ def written_groups(pair: TokenizerPair, a: Tokens, b: Tokens, cuts: np.ndarray)
         yield out[start:end].tobytes().replace(b"\0", b"")[:-1]
 
 
+def _runs(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """Cut texts into runs of about so many bytes (one text may have more)."""
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // size, prepend=-1))
+    return pairwise([*starts.tolist(), len(texts)])
+
+
+def _aligned_texts(pair: TokenizerPair, texts: list[bytes | None], digests: bool) -> dict:
+    """Figures and groups of every text, and its distinct id pairs with the
+    times that each is linked."""
+    a, b = pair.tokens(texts)
+    links_a, links_b, cuts = merge_in_lockstep(a, b)
+    text_of = np.repeat(np.arange(len(texts)), a.counts)
+    linked = text_of[links_a]
+    codes, pairs = pd.factorize(a.ids[links_a].astype(np.int64) << 32 | b.ids[links_b])
+    own = codes + linked * len(pairs)
+    own.sort()
+    fresh = np.flatnonzero(np.diff(own, prepend=-1))
+    of_text, place = np.divmod(own[fresh], max(1, len(pairs)))
+    groups = written_groups(pair, a, b, cuts)
+    return {
+        "n_a": a.counts,
+        "n_b": b.counts,
+        "n_groups": np.bincount(text_of[cuts[0]], minlength=len(texts)),
+        "n_links": np.bincount(linked, minlength=len(texts)),
+        "n_pairs": np.bincount(of_text, minlength=len(texts)),
+        "pairs": pairs[place],
+        "times": np.diff(fresh, append=len(own)).astype(np.int32),
+        "groups": [(sha256(t).hexdigest() if digests else t.decode()) if t else "" for t in groups],
+    }
+
+
+def aligned_block(pair: TokenizerPair, texts: pa.Array, digests: bool) -> dict:
+    """A block's distinct id pairs with their links in all (``totals``), and for
+    each text its figures, its groups and its pairs as places in that list.
+
+    Tokens and links take some fifty times the memory of their text. So only a
+    run of texts has them at a time; what stays of it is far smaller.
+    """
+    parts = [_aligned_texts(pair, texts[start:end].to_pylist(), digests) for start, end in _runs(texts, RUN_BYTES)]
+    found = {c: np.concatenate([p[c] for p in parts]) for c in parts[0] if c != "groups"}
+    codes, pairs = pd.factorize(found["pairs"])
+    totals = np.bincount(codes, found["times"], len(pairs)).astype(np.int64)
+    # Common pairs get small numbers.
+    order = np.argsort(-totals, kind="stable")
+    number = np.empty(len(order), np.int64)
+    number[order] = np.arange(len(order))
+    place = number[codes]
+    by_text = np.argsort(place + np.repeat(np.arange(len(texts)), found["n_pairs"]) * len(pairs))
+    groups = [g for p in parts for g in p["groups"]]
+    return {**found, "groups": groups, "place": place[by_text], "times": found["times"][by_text], "pairs": pairs[order], "totals": totals[order]}
+
+
 def _blocks(docs: DataFrame, a_file: str, b_file: str, digests: bool, id_col: str, text_col: str) -> DataFrame:
-    """One row per block of documents: their own figures, the block's
-    distinct id pairs, and each document's links as places in that list."""
+    """One row per block of documents: their ids and what ``aligned_block``
+    tells of their texts."""
 
     def align(batches):
         pair = tokenizer_pair(a_file, b_file)
         for batch in batches:
-            sizes = np.cumsum([len(t or b"") for t in batch[text_col]])
-            starts = np.flatnonzero(np.diff(sizes // BLOCK_BYTES, prepend=-1)).tolist()
-            for start, end in zip(starts, [*starts[1:], len(sizes)], strict=True):
-                yield block(pair, batch[id_col][start:end], batch[text_col][start:end])
-
-    def block(pair: TokenizerPair, ids: list, texts: list[bytes | None]) -> dict:
-        a, b = pair.tokens(texts)
-        links_a, links_b, cuts = merge_in_lockstep(a, b)
-        doc_of = np.repeat(np.arange(len(ids)), a.counts)
-        doc = doc_of[links_a]
-        keys = a.ids[links_a].astype(np.int64) << 32 | b.ids[links_b]
-        codes, pairs = pd.factorize(keys)
-        totals = np.bincount(codes, minlength=len(pairs))
-        # Common pairs get small numbers, and a document names each of its pairs once.
-        order = np.argsort(-totals, kind="stable")
-        number = np.empty(len(order), np.int64)
-        number[order] = np.arange(len(order))
-        own = number[codes] + doc * len(pairs)
-        own.sort()
-        fresh = np.flatnonzero(np.diff(own, prepend=-1))
-        of_doc, place = np.divmod(own[fresh], max(1, len(pairs)))
-        texts_out = written_groups(pair, a, b, cuts)
-        return {
-            "block": [uuid4().hex],
-            "ids": [ids],
-            "n_a": [a.counts],
-            "n_b": [b.counts],
-            "n_groups": [np.bincount(doc_of[cuts[0]], minlength=len(ids))],
-            "n_links": [np.bincount(doc, minlength=len(ids))],
-            "groups": [[(sha256(t).hexdigest() if digests else t.decode()) if t else "" for t in texts_out]],
-            "n_pairs": [np.bincount(of_doc, minlength=len(ids))],
-            "place": [place],
-            "times": [np.diff(fresh, append=len(own))],
-            "pairs": [pairs[order]],
-            "totals": [totals[order]],
-        }
+            for start, end in _runs(batch[text_col], BLOCK_BYTES):
+                block = aligned_block(pair, batch[text_col][start:end], digests)
+                yield {"block": [uuid4().hex], "ids": [batch[id_col][start:end].to_pylist()], **{c: [values] for c, values in block.items()}}
 
     kind = dict(docs.dtypes)[id_col]
     schema = (
         f"block string, ids array<{kind}>, n_a array<int>, n_b array<int>, n_groups array<int>, n_links array<int>, "
         "groups array<string>, n_pairs array<int>, place array<int>, times array<int>, pairs array<long>, totals array<long>"
     )
-    return stored(map_texts(docs, (id_col, text_col), align, schema), **LONG_ROWS)
+    return stored(map_texts(docs, (id_col, text_col), align, schema, lists=False), **LONG_ROWS)
 
 
 def align_tokenizers(

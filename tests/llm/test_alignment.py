@@ -2,16 +2,18 @@
 
 import json
 import os
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketlens.llm.alignment import LANE, align_tokenizers
+from basketlens.llm.alignment import BLOCK_BYTES, LANE, align_tokenizers, aligned_block, tokenizer_pair
 from basketlens.llm.jobs import tokenizer_alignment, tokenizer_file
 from basketlens.session import LONG_ROWS, written
 
@@ -71,6 +73,17 @@ def test_long_and_repeated_texts(docs, no_docs):
     assert align_tokenizers(no_docs, *FILES).count() == 0
 
 
+def test_a_block_takes_little_memory():
+    text = " ".join(f"word{i}, {i * i}" for i in range(1000)).encode()
+    texts, pair = pa.array([text] * (BLOCK_BYTES // len(text))), tokenizer_pair(*FILES)
+    tracemalloc.start()
+    block = aligned_block(pair, texts, digests=True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(set(block["groups"])) == 1 and block["totals"].sum() == block["n_links"].sum()
+    assert peak < 20 * BLOCK_BYTES
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "odd"])
 def test_job(spark, data_dir, size):
     folder = os.path.join(data_dir, size)
