@@ -119,15 +119,15 @@ def committed_attempts(root: str) -> dict[int, str]:
 
 def _read_committed(spark: SparkSession, path: str, root: str, below: int | None = None) -> DataFrame | None:
     """Rows of committed attempts only (optionally of batches before
-    ``below``). The table of chosen attempts has one row per batch; the
-    join leaves it to adaptive execution whether to broadcast it."""
+    ``below``). The list of chosen attempts has one row per batch and goes to
+    every task. Joined by a shuffle, all rows of a batch would meet in one."""
     chosen = committed_attempts(root)
     if below is not None:
         chosen = {b: a for b, a in chosen.items() if b < below}
     if not chosen or not _exists(path):
         return None
     keys = spark.createDataFrame(sorted(chosen.items()), "batch_id bigint, attempt string")
-    return spark.read.parquet(path).join(keys, ["batch_id", "attempt"], "left_semi")
+    return spark.read.parquet(path).join(F.broadcast(keys), ["batch_id", "attempt"], "left_semi")
 
 
 def _candidates(batch: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Win-backs reported by the line stream, corrected by late lines."""
+"""Tables that the line stream keeps: win-backs, corrected by late lines."""
 
 import datetime as dt
 
@@ -47,3 +47,12 @@ def test_late_lines_correct_winbacks(spark, tmp_path):
     pipeline.compact(spark, root)
     pipeline.process_batch(more, 2, root)
     assert found(spark, root) == {(3, 200, 10, 190, 16.0)}
+
+
+def test_kept_rows_stay_in_place_when_read(spark, tmp_path):
+    root = str(tmp_path)
+    for batch in range(2):
+        pipeline.process_batch(lines(spark, 201 + batch, (1, batch, 1.0)), batch, root)
+    kept = pipeline.clean_lines_table(spark, root)
+    assert kept.count() == 2
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
